@@ -175,3 +175,33 @@ def build_clean_model(all_sessions: DataFrame, products: DataFrame, sales_by_sku
         products=build_products(products, all_sessions),
         sales=build_sales(sales_by_sku, sales_report),
     )
+
+
+# Reference SQL (DuckDB dialect) for the builders whose output is fully determined.
+
+BUILD_SALES_SQL = """SELECT s.productsku AS sku, s.total_ordered, r.sentimentscore, r.sentimentmagnitude
+FROM sales_by_sku s LEFT JOIN sales_report r
+  ON r.productsku = s.productsku AND r.total_ordered = s.total_ordered"""
+
+BUILD_PRODUCTS_SQL = f"""WITH {model.SKU_CATEGORY_CTE_SQL.strip()}
+SELECT p.sku, p.name, c.productcategory, p.orderedquantity, p.stocklevel, p.restockingleadtime
+FROM products p LEFT JOIN sku_category c ON c.productsku = p.sku"""
+
+BUILD_VISITORS_SQL = """SELECT fullvisitorid,
+       CASE WHEN count(DISTINCT c) = 1 THEN max(c) END AS country,
+       CASE WHEN count(DISTINCT ct) = 1 AND count(DISTINCT c) <= 1 THEN max(ct) END AS city,
+       CAST(sum(DISTINCT pageviews) AS BIGINT) AS totalviews
+FROM (SELECT fullvisitorid, pageviews,
+             CASE WHEN country <> '(not set)' THEN country END AS c,
+             CASE WHEN city NOT IN ('not available in demo dataset', '(not set)') THEN city END AS ct
+      FROM all_sessions WHERE fullvisitorid IS NOT NULL)
+GROUP BY fullvisitorid"""
+
+PRUNE_ANALYTICS_SQL = f"""SELECT visitid, date, fullvisitorid, channelgrouping,
+       TRY_CAST(units_sold AS INTEGER) AS units_sold, pageviews,
+       TRY_CAST(timeonsite AS INTEGER) AS timeonsite,
+       {model.sql_money('TRY_CAST(revenue AS DECIMAL(38,0))')} AS revenue,
+       {model.sql_money('unit_price')} AS unit_price
+FROM (SELECT DISTINCT visitnumber, visitid, date, fullvisitorid, userid, channelgrouping,
+             socialengagementtype, units_sold, pageviews, timeonsite, bounces, revenue, unit_price
+      FROM analytics WHERE fullvisitorid IN (SELECT fullvisitorid FROM all_sessions))"""

@@ -99,3 +99,25 @@ def _transactions_from_tuples(numbered: DataFrame) -> DataFrame:
     return amounts.select(*[
         (F.col(f.name) if f.name in amounts.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in TRANSACTIONS.fields])
+
+
+# Reference SQL (DuckDB dialect) for the merge inputs.
+
+ANALYTICS_NEW_VISITS_SQL = """SELECT visitid, fullvisitorid, count(*) AS analytics_rows
+FROM (SELECT DISTINCT visitnumber, visitid, date, fullvisitorid, userid, channelgrouping,
+             socialengagementtype, units_sold, pageviews, timeonsite, bounces, revenue, unit_price
+      FROM analytics) a
+WHERE visitid IS NOT NULL AND fullvisitorid IS NOT NULL
+  AND fullvisitorid IN (SELECT fullvisitorid FROM all_sessions)
+  AND NOT EXISTS (SELECT 1 FROM all_sessions s
+                  WHERE s.visitid = a.visitid AND s.fullvisitorid = a.fullvisitorid)
+GROUP BY visitid, fullvisitorid"""
+
+ANALYTICS_NEW_TRANSACTIONS_SQL = f"""WITH {model.PURCHASES_CTE_SQL.strip()}
+SELECT visitid, fullvisitorid,
+       COALESCE({model.sql_money('TRY_CAST(revenue AS DECIMAL(38,0))')},
+                CAST(TRY_CAST(units_sold AS INTEGER) * {model.sql_money('unit_price')}
+                     AS DECIMAL(18,2))) AS totaltransactionrevenue,
+       TRY_CAST(units_sold AS INTEGER) AS productquantity,
+       {model.sql_money('unit_price')} AS productprice
+FROM new_tuples"""

@@ -101,3 +101,37 @@ def clean_table_paths(output_dir: str) -> dict[str, str]:
     """Where ``store_clean_model`` puts each table."""
     return {name: os.path.join(output_dir, f"{name}.parquet")
             for name in ("visitors", "sessions", "actions", "transactions", "products", "sales")}
+
+
+# Reference SQL (DuckDB dialect): key violations of the merged clean model,
+# stated from the raw tables. Surrogate keys are unique and every session,
+# action and transaction is built from rows that carry its parent, so those
+# checks are zero by construction; the data-dependent ones are counted.
+VALIDATE_CLEAN_MODEL_SQL = """WITH tx AS (
+  SELECT productsku AS sku FROM (SELECT DISTINCT * FROM all_sessions)
+  WHERE totaltransactionrevenue IS NOT NULL OR productrevenue IS NOT NULL)
+SELECT 'primary' AS kind, 'visitors.fullvisitorid' AS relation, CAST(0 AS BIGINT) AS violations
+UNION ALL SELECT 'primary', 'sessions.sessionid', 0
+UNION ALL SELECT 'primary', 'actions.actionid', 0
+UNION ALL SELECT 'primary', 'transactions.transactionid', 0
+UNION ALL SELECT 'primary', 'products.sku',
+  count(*) FILTER (WHERE sku IS NULL OR sku IN (SELECT sku FROM products GROUP BY sku HAVING count(*) > 1))
+  FROM products
+UNION ALL SELECT 'primary', 'sales.sku',
+  count(*) FILTER (WHERE productsku IS NULL OR productsku IN (
+    SELECT productsku FROM sales_by_sku GROUP BY productsku HAVING count(*) > 1))
+  FROM sales_by_sku
+UNION ALL SELECT 'foreign', 'sessions.fullvisitorid->visitors.fullvisitorid', 0
+UNION ALL SELECT 'foreign', 'sessions.transactionid->transactions.transactionid', 0
+UNION ALL SELECT 'foreign', 'actions.sessionid->sessions.sessionid', 0
+UNION ALL SELECT 'foreign', 'transactions.sku->products.sku',
+  count(*) FILTER (WHERE sku IS NOT NULL AND sku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL))
+  FROM tx
+UNION ALL SELECT 'foreign', 'transactions.sku->sales.sku',
+  count(*) FILTER (WHERE sku IS NOT NULL AND sku NOT IN (
+    SELECT productsku FROM sales_by_sku WHERE productsku IS NOT NULL))
+  FROM tx
+UNION ALL SELECT 'foreign', 'sales.sku->products.sku',
+  count(*) FILTER (WHERE productsku IS NOT NULL AND productsku NOT IN (
+    SELECT sku FROM products WHERE sku IS NOT NULL))
+  FROM sales_by_sku"""

@@ -351,3 +351,273 @@ def data_quality_report(all_sessions: DataFrame, analytics: DataFrame, products:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the checks above, restated literally.
+
+NORMALIZE_VISITOR_IDS_SQL = r"""WITH ids AS (SELECT DISTINCT fullvisitorid AS raw_id FROM all_sessions
+             WHERE fullvisitorid IS NOT NULL),
+parts AS (
+  SELECT raw_id, regexp_full_match(raw_id, '[0-9]+') AS digits_only,
+         regexp_full_match(raw_id, '([0-9]+)(\.([0-9]*))?[eE]\+?([0-9]+)') AS exp_form,
+         regexp_extract(raw_id, '^([0-9]+)', 1) AS whole,
+         regexp_extract(raw_id, '^[0-9]+\.([0-9]*)[eE]', 1) AS frac,
+         TRY_CAST(regexp_extract(raw_id, '[eE]\+?([0-9]+)$', 1) AS INTEGER) AS e
+  FROM ids),
+shifted AS (
+  SELECT *, whole || frac || repeat('0', greatest(e - length(frac), 0)) AS padded,
+         length(whole) + e AS keep FROM parts)
+SELECT raw_id,
+       CASE WHEN digits_only THEN raw_id
+            WHEN exp_form AND e IS NOT NULL
+                 AND regexp_full_match(substr(padded, keep + 1), '0*')
+            THEN coalesce(nullif(ltrim(substr(padded, 1, keep), '0'), ''), '0') END AS normalized_id,
+       NOT digits_only AS damaged
+FROM shifted"""
+
+SOURCE_PROFILE_COUNTS_SQL = """SELECT 'all_sessions' AS source, count(*) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM all_sessions)) AS distinct_rows,
+  count(DISTINCT fullvisitorid) AS visitors,
+  (SELECT count(*) FROM (SELECT DISTINCT visitid, fullvisitorid FROM all_sessions
+                         WHERE visitid IS NOT NULL AND fullvisitorid IS NOT NULL)) AS visits,
+  count(DISTINCT visitid) AS visit_ids, count(DISTINCT productsku) AS skus,
+  min(date) AS min_date, max(date) AS max_date
+FROM all_sessions
+UNION ALL
+SELECT 'analytics', count(*),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM analytics)),
+  count(DISTINCT fullvisitorid),
+  (SELECT count(*) FROM (SELECT DISTINCT visitid, fullvisitorid FROM analytics
+                         WHERE visitid IS NOT NULL AND fullvisitorid IS NOT NULL)),
+  count(DISTINCT visitid), CAST(NULL AS BIGINT), min(date), max(date)
+FROM analytics"""
+
+VISITS_PER_VISITOR_SQL = """SELECT fullvisitorid, count(DISTINCT visitid) AS visits, count(*) AS rows
+FROM analytics GROUP BY fullvisitorid"""
+
+PROFILE_CANDIDATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{label}' AS candidate, (SELECT count(*) FROM all_sessions) AS rows, "
+    f"count(*) AS distinct_keys, count(*) = (SELECT count(*) FROM all_sessions) AS is_unique "
+    f"FROM (SELECT DISTINCT {', '.join(cols)} FROM all_sessions)"
+    for label, cols in HIT_KEY_CANDIDATES.items())
+
+
+def _profile_nulls_sql(table: str, schema) -> str:
+    from pyspark.sql import types as T
+
+    placeholders = ", ".join(f"'{p}'" for p in ALL_PLACEHOLDERS)
+    parts = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            sentinels = f"count(*) FILTER (WHERE {f.name} IN ({placeholders}))"
+        else:
+            sentinels = "CAST(0 AS BIGINT)"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, {sentinels} AS sentinels, "
+            f"count(*) FILTER (WHERE {f.name} IS NULL) = count(*) AS empty FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _raw_schema(name: str):
+    from clickmart.sources.schemas import RAW_SCHEMAS
+
+    return RAW_SCHEMAS[name]
+
+
+PROFILE_NULLS_SQL = (_profile_nulls_sql("all_sessions", _raw_schema("all_sessions"))
+                     + "\nUNION ALL\n" + _profile_nulls_sql("analytics", _raw_schema("analytics")))
+
+PROFILE_REDUNDANT_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{a}' AS column_a, '{b}' AS column_b, "
+    f"count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS both_set, "
+    f"count(*) FILTER (WHERE abs({a} - {b}) <= {tol}) AS within_tolerance, "
+    f"count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NULL) AS only_a, "
+    f"count(*) FILTER (WHERE {a} IS NULL AND {b} IS NOT NULL) AS only_b FROM {t}"
+    for t, a, b, tol in REDUNDANT_PAIRS)
+
+FIND_DUPLICATE_KEYS_SQL = """SELECT a.*, k.key_rows FROM all_sessions a
+JOIN (SELECT visitid, productsku, time, count(*) AS key_rows FROM all_sessions
+      WHERE visitid IS NOT NULL AND productsku IS NOT NULL AND time IS NOT NULL
+      GROUP BY visitid, productsku, time HAVING count(*) >= 2) k
+  ON a.visitid = k.visitid AND a.productsku = k.productsku AND a.time = k.time"""
+
+VISITS_WITH_SEVERAL_VISITORS_SQL = """WITH suspect AS (
+  SELECT visitid, count(DISTINCT fullvisitorid) AS visitors FROM all_sessions
+  WHERE visitid IS NOT NULL GROUP BY visitid HAVING count(DISTINCT fullvisitorid) >= 2)
+SELECT a.visitid, a.fullvisitorid, count(*) AS rows, s.visitors
+FROM all_sessions a JOIN suspect s ON s.visitid = a.visitid
+WHERE a.fullvisitorid IS NOT NULL
+GROUP BY a.visitid, a.fullvisitorid, s.visitors"""
+
+VISITOR_OVERLAP_SQL = """WITH h AS (SELECT DISTINCT fullvisitorid FROM all_sessions WHERE fullvisitorid IS NOT NULL),
+a AS (SELECT DISTINCT fullvisitorid FROM analytics WHERE fullvisitorid IS NOT NULL),
+hv AS (SELECT DISTINCT visitid, fullvisitorid FROM all_sessions
+       WHERE visitid IS NOT NULL AND fullvisitorid IS NOT NULL),
+av AS (SELECT DISTINCT visitid, fullvisitorid FROM analytics
+       WHERE visitid IS NOT NULL AND fullvisitorid IS NOT NULL)
+SELECT (SELECT count(*) FROM h) AS hits_visitors, (SELECT count(*) FROM a) AS analytics_visitors,
+       (SELECT count(*) FROM h WHERE fullvisitorid IN (SELECT fullvisitorid FROM a)) AS shared_visitors,
+       (SELECT count(*) FROM (SELECT fullvisitorid FROM h UNION SELECT fullvisitorid FROM a)) AS all_visitors,
+       (SELECT count(*) FROM hv JOIN av USING (visitid, fullvisitorid)) AS shared_visits"""
+
+
+def _column_disagreement_sql() -> str:
+    pairs = [("date", "date", "date"), ("channelgrouping", "channelgrouping", "channelgrouping"),
+             ("pageviews", "pageviews", "pageviews"),
+             ("timeonsite", "TRY_CAST(timeonsite AS INTEGER)", "timeonsite"),
+             ("units_sold", "TRY_CAST(units_sold AS INTEGER)", "productquantity"),
+             ("unit_price", "CAST(unit_price AS DECIMAL(20,0))", "productprice")]
+    parts = []
+    for name, a_expr, h_expr in pairs:
+        parts.append(f"""SELECT '{name}' AS column_name,
+  count(*) FILTER (WHERE na > 0 AND nh > 0) AS keys_compared,
+  count(*) FILTER (WHERE na > 0 AND nh > 0 AND (na <> nh OR na <> nboth)) AS keys_differing
+FROM (
+  SELECT v.visitid, v.fullvisitorid,
+    (SELECT count(DISTINCT {a_expr}) FROM analytics x
+      WHERE x.visitid = v.visitid AND x.fullvisitorid = v.fullvisitorid) AS na,
+    (SELECT count(DISTINCT {h_expr}) FROM all_sessions y
+      WHERE y.visitid = v.visitid AND y.fullvisitorid = v.fullvisitorid) AS nh,
+    (SELECT count(*) FROM (
+       SELECT DISTINCT {a_expr} AS val FROM analytics x
+        WHERE x.visitid = v.visitid AND x.fullvisitorid = v.fullvisitorid AND {a_expr} IS NOT NULL
+       INTERSECT
+       SELECT DISTINCT {h_expr} FROM all_sessions y
+        WHERE y.visitid = v.visitid AND y.fullvisitorid = v.fullvisitorid AND {h_expr} IS NOT NULL)
+    ) AS nboth
+  FROM (SELECT DISTINCT visitid, fullvisitorid FROM all_sessions
+        WHERE visitid IS NOT NULL AND fullvisitorid IS NOT NULL
+        INTERSECT
+        SELECT DISTINCT visitid, fullvisitorid FROM analytics
+        WHERE visitid IS NOT NULL AND fullvisitorid IS NOT NULL) v)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_DISAGREEMENT_SQL = _column_disagreement_sql()
+
+SALES_ROW_AGREEMENT_SQL = """SELECT
+  count(DISTINCT r.productsku) FILTER (WHERE p.sku IS NOT NULL) AS shared_skus,
+  count(DISTINCT r.productsku) FILTER (WHERE p.sku IS NOT NULL
+     AND r.name IS NOT DISTINCT FROM p.name AND r.stocklevel IS NOT DISTINCT FROM p.stocklevel
+     AND r.restockingleadtime IS NOT DISTINCT FROM p.restockingleadtime
+     AND r.sentimentscore IS NOT DISTINCT FROM p.sentimentscore
+     AND r.sentimentmagnitude IS NOT DISTINCT FROM p.sentimentmagnitude) AS identical_rows,
+  count(DISTINCT r.productsku) FILTER (WHERE p.sku IS NULL) AS report_only_skus
+FROM sales_report r LEFT JOIN products p ON p.sku = r.productsku"""
+
+ORPHAN_SKUS_SQL = """SELECT productsku, count(*) AS hit_rows FROM all_sessions
+WHERE productsku IS NOT NULL AND productsku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)
+GROUP BY productsku"""
+
+MATCH_ORPHANS_BY_NAME_SQL = r"""WITH orphans AS (
+  SELECT DISTINCT productsku FROM all_sessions
+  WHERE productsku IS NOT NULL AND productsku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)),
+names AS (
+  SELECT DISTINCT regexp_replace(v2productname, '^(\s*)\S+', '\1') AS stripped FROM all_sessions
+  WHERE productsku IN (SELECT productsku FROM orphans) AND v2productname IS NOT NULL)
+SELECT (SELECT count(*) FROM orphans) AS orphan_skus,
+       (SELECT count(*) FROM names) AS stripped_names,
+       (SELECT count(*) FROM names WHERE stripped IN (SELECT name FROM products)) AS matched_names,
+       (SELECT count(DISTINCT sku) FROM products WHERE name IN (SELECT stripped FROM names))
+         AS matched_catalogue_skus"""
+
+
+def _key_checks_sql() -> str:
+    primary = [("products", "sku"), ("sales_by_sku", "productsku"), ("sales_report", "productsku")]
+    foreign = [("sales_by_sku", "productsku", "products", "sku"),
+               ("sales_report", "productsku", "sales_by_sku", "productsku"),
+               ("all_sessions", "productsku", "products", "sku")]
+    parts = [f"""SELECT 'primary' AS kind, '{t}.{k}' AS relation,
+  CAST(count(*) FILTER (WHERE {k} IS NULL OR {k} IN (
+    SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) AS BIGINT) AS violations,
+  CAST(0 AS BIGINT) AS missing_keys FROM {t}""" for t, k in primary]
+    parts += [f"""SELECT 'foreign', '{c}.{ck}->{p}.{pk}',
+  count(*) FILTER (WHERE {ck} IS NOT NULL AND {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)),
+  count(DISTINCT {ck}) FILTER (WHERE {ck} IS NOT NULL
+                               AND {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL))
+FROM {c}""" for c, ck, p, pk in foreign]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_RAW_KEYS_SQL = _key_checks_sql()
+
+ID_PREFIX_OVERLAP_SQL = f"""WITH h AS (SELECT DISTINCT substr(replace(fullvisitorid, '.', ''), 1, {ID_PREFIX_LENGTH}) AS p
+           FROM all_sessions WHERE fullvisitorid IS NOT NULL),
+a AS (SELECT DISTINCT substr(replace(fullvisitorid, '.', ''), 1, {ID_PREFIX_LENGTH}) AS p
+      FROM analytics WHERE fullvisitorid IS NOT NULL)
+SELECT CAST({ID_PREFIX_LENGTH} AS INTEGER) AS prefix_length, (SELECT count(*) FROM h) AS hits_prefixes,
+       (SELECT count(*) FROM a) AS analytics_prefixes,
+       (SELECT count(*) FROM h WHERE p IN (SELECT p FROM a)) AS shared_prefixes"""
+
+
+def _range_sql(table: str, column: str, value: str, low: float, high: float) -> str:
+    v = f"CAST({value} AS DOUBLE)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, min({v}) AS min_value, "
+            f"max({v}) AS max_value, count(*) FILTER (WHERE {v} < {low}) AS below, "
+            f"count(*) FILTER (WHERE {v} > {high}) AS above, "
+            f"count(*) FILTER (WHERE {value} IS NULL) AS nulls FROM {table}")
+
+
+_MONEY_EXACT = "CAST({} AS DECIMAL(38,6)) / 1000000".format
+_MONEY_DOUBLE = "(CAST({} AS DOUBLE) / 1000000.0)".format
+
+CHECK_RANGES_SQL = "\nUNION ALL\n".join([
+    _range_sql("all_sessions", "productprice", _MONEY_DOUBLE("productprice"), 0, 1000),
+    _range_sql("all_sessions", "productquantity", "productquantity", 1, 1000),
+    _range_sql("all_sessions", "pageviews", "pageviews", 1, 500),
+    _range_sql("all_sessions", "timeonsite", "timeonsite", 0, 86400),
+    _range_sql("analytics", "unit_price", _MONEY_DOUBLE("unit_price"), 0, 1000),
+    _range_sql("analytics", "units_sold", "TRY_CAST(units_sold AS INTEGER)", 1, 1000),
+])
+
+
+def _extremes_sql(pair: str, table: str, column: str, value: str) -> str:
+    v = f"CAST({value} AS DOUBLE)"
+    return (f"SELECT '{pair}' AS pair, '{table}' AS table_name, '{column}' AS column_name, "
+            f"min({v}) AS min_value, max({v}) AS max_value FROM {table}")
+
+
+COMPARE_RANGES_SQL = "\nUNION ALL\n".join([
+    _extremes_sql("unit_price/productprice", "analytics", "unit_price", _MONEY_DOUBLE("unit_price")),
+    _extremes_sql("unit_price/productprice", "all_sessions", "productprice",
+                  _MONEY_DOUBLE("productprice")),
+    _extremes_sql("units_sold/productquantity", "analytics", "units_sold",
+                  "TRY_CAST(units_sold AS INTEGER)"),
+    _extremes_sql("units_sold/productquantity", "all_sessions", "productquantity",
+                  "productquantity"),
+    _extremes_sql("revenue/totaltransactionrevenue", "analytics", "revenue",
+                  _MONEY_DOUBLE("TRY_CAST(revenue AS DECIMAL(20,0))")),
+    _extremes_sql("revenue/totaltransactionrevenue", "all_sessions", "totaltransactionrevenue",
+                  _MONEY_DOUBLE("totaltransactionrevenue")),
+    _extremes_sql("visitid/visitid", "analytics", "visitid", "visitid"),
+    _extremes_sql("visitid/visitid", "all_sessions", "visitid", "visitid"),
+])
+
+CHECK_DATE_DRIFT_SQL = f"""SELECT DISTINCT h.visitid, h.fullvisitorid, h.date AS hits_date,
+       a.date AS analytics_date, CAST(a.date - h.date AS INTEGER) AS days
+FROM all_sessions h JOIN analytics a ON a.visitid = h.visitid AND a.fullvisitorid = h.fullvisitorid
+WHERE h.date IS NOT NULL AND a.date IS NOT NULL AND abs(a.date - h.date) > {DATE_DRIFT_TOLERANCE}"""
+
+CHECK_JOIN_FANOUT_SQL = """WITH pairs AS (
+  SELECT DISTINCT productsku, v2productcategory FROM all_sessions
+  WHERE productsku IS NOT NULL AND v2productcategory IS NOT NULL),
+per_sku AS (SELECT productsku, count(*) AS n FROM pairs GROUP BY productsku)
+SELECT (SELECT count(*) FROM products) AS left_rows,
+       (SELECT count(*) FROM products p JOIN pairs q ON q.productsku = p.sku) AS joined_rows,
+       (SELECT count(*) FROM products p WHERE p.sku IN (SELECT productsku FROM pairs)) AS matched_rows,
+       (SELECT count(DISTINCT p.sku) FROM products p JOIN per_sku s ON s.productsku = p.sku
+        WHERE s.n >= 2) AS multiplied_keys"""
+
+AUDIT_CATEGORY_CHOICE_SQL = """WITH pairs AS (
+  SELECT DISTINCT productsku, v2productcategory FROM all_sessions
+  WHERE productsku IS NOT NULL AND v2productcategory IS NOT NULL
+    AND productsku IN (SELECT sku FROM products)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY productsku
+                               ORDER BY length(v2productcategory) DESC, v2productcategory) AS pick
+  FROM pairs)
+SELECT productsku AS sku, v2productcategory,
+       CAST(length(v2productcategory) - length(replace(v2productcategory, '/', '')) AS INTEGER) AS depth,
+       CAST(length(v2productcategory) AS INTEGER) AS chars, pick = 1 AS chosen
+FROM ranked"""

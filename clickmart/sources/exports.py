@@ -122,3 +122,37 @@ def parse_export_lines_strict(lines: DataFrame, schema: T.StructType = ALL_SESSI
     guarded = F.when(F.col("reason").isNull(), F.col("file_name")).otherwise(failure.cast("string"))
     return typed.select(guarded.alias("file_name"), "line_no",
                         *[f.name for f in schema.fields])
+
+
+def _typed_lines_sql(schema: T.StructType) -> str:
+    """Reference SQL (DuckDB dialect) typing export lines with its own regex engine."""
+    typed, checks = [], []
+    for i, f in enumerate(schema.fields, start=1):
+        x = f"v[{i}]"
+        if isinstance(f.dataType, T.StringType):
+            value = x
+        elif isinstance(f.dataType, T.DateType):
+            value = (f"CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') "
+                     f"THEN CAST(TRY_STRPTIME({x}, '%Y%m%d') AS DATE) END")
+        else:
+            sql_type = {"int": "INTEGER", "bigint": "BIGINT"}.get(
+                f.dataType.simpleString(), "DECIMAL(20,0)")
+            value = f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS {sql_type}) END"
+        typed.append(f"{value} AS {f.name}")
+        checks.append(f"({x} IS NULL OR ({value}) IS NOT NULL)")
+    n = len(schema.fields)
+    return f"""WITH body AS (
+  SELECT file_name, line_no, line,
+         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS raw
+  FROM session_export_lines WHERE line_no <> 1),
+fields AS (
+  SELECT file_name, line_no,
+         list_transform(raw, lambda f: CASE WHEN f = '' THEN NULL
+                                            WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"')
+                                            ELSE f END) AS v
+  FROM body WHERE len(raw) = {n} AND array_to_string(raw, ',') = line)
+SELECT file_name, line_no, {', '.join(typed)}
+FROM fields WHERE {' AND '.join(checks)}"""
+
+
+LOAD_SESSION_EXPORTS_SQL = _typed_lines_sql(ALL_SESSIONS)
