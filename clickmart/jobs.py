@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.plans import cleaning, merge, pipeline, profiling, reports
-from clickmart.session import checkpoint_dir
+from clickmart.session import checkpoint_dir, work_dir
 from clickmart.sources import exports
 from clickmart.sources.tables import raw_tables, table_path, write_table
+from clickmart.streaming import channel_revenue, merge_stream
 
 
 def _store(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -386,3 +387,43 @@ def normalize_all(spark: SparkSession, tables_dir: str,
     if output_dir:
         pipeline.store_clean_model(result.model, output_dir)
     return pipeline.model_summary(result.model)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_merge_analytics(spark: SparkSession, tables_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
+    """Merge the analytics table, read as a stream, into the appended transactions.
+
+    The stream runs until everything that has arrived is merged, then stops;
+    rerunning with the same ``state_dir`` resumes from its checkpoint. The
+    result is every appended transaction.
+    """
+    state = state_dir or work_dir(spark, "stream-merge-analytics")
+    t = raw_tables(spark, tables_dir)
+    source = merge_stream.read_analytics_stream(spark, table_path(tables_dir, "analytics"))
+    first_key = cleaning_first_key(t.all_sessions)
+    query = merge_stream.start_merge_stream(
+        source, t.all_sessions, sink_dir=f"{state}/appended_transactions",
+        checkpoint_location=f"{state}/checkpoint", first_key=first_key)
+    query.awaitTermination()
+    return merge_stream.appended_transactions(spark, f"{state}/appended_transactions")
+
+
+def cleaning_first_key(all_sessions: DataFrame) -> int:
+    """One more than the largest transaction id the hit table's transactions take."""
+    from pyspark.sql import functions as F
+
+    purchases = cleaning.keyed_hits(all_sessions).agg(F.max("transactionid")).first()[0]
+    return int(purchases or 0) + 1
+
+
+def stream_channel_daily_revenue(spark: SparkSession, tables_dir: str,
+                                 state_dir: str | None = None) -> DataFrame:
+    """Per-day, per-channel distinct rows, purchase rows and revenue over the analytics stream."""
+    state = state_dir or work_dir(spark, "stream-channel-daily-revenue")
+    source = merge_stream.read_analytics_stream(spark, table_path(tables_dir, "analytics"))
+    query = channel_revenue.start_channel_revenue_stream(
+        source, result_dir=f"{state}/totals", checkpoint_location=f"{state}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{state}/totals")
