@@ -35,7 +35,8 @@ INCREMENT_WIDTH = 12
 
 
 def _increment_name(batch_id: int) -> str:
-    return str(batch_id).zfill(INCREMENT_WIDTH)
+    """Increment label of a micro-batch; the text prefix keeps it a string column."""
+    return "batch-" + str(batch_id).zfill(INCREMENT_WIDTH)
 
 
 def _earlier_increments(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame | None:
