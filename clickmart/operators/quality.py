@@ -171,34 +171,35 @@ def column_extremes(df: DataFrame, table_name: str, column_name: str, value: Col
 
 def column_disagreement(a: DataFrame, b: DataFrame, keys: Sequence[str],
                         pairs: Sequence[tuple[str, Column, Column]]) -> DataFrame:
-    """Per column pair: shared keys compared, and keys whose value sets differ.
-
-    Each side becomes distinct (key, column, value) triples; a full outer join
-    on the triple finds values present on one side only. NULL values are
-    dropped first, so NULL is never a difference. No key's values are ever
-    collected into one row.
+    """Per column pair: keys compared across two tables, and keys whose value sets differ.
+
+    Both sides become (key, column, value, side) rows in one union; NULL
+    values are dropped, so NULL is never a difference. Grouping by (key,
+    column, value) shows which side holds each value, and grouping by (key,
+    column) whether both sides have values and whether any is one-sided. All
+    steps are map-side-combined aggregates; no key's values are collected
+    into one row.
     """
-    def triples(df: DataFrame, side: int) -> DataFrame:
-        entries = F.array(*[
-            F.struct(F.lit(p[0]).alias("column_name"), p[side].cast("string").alias("value"))
-            for p in pairs])
-        return (df.select(*keys, F.explode(entries).alias("e"))
-                  .select(*keys, "e.column_name", "e.value")
-                  .where(F.col("value").isNotNull())
-                  .distinct()
-                  .withColumn(f"__side{side}", F.lit(1)))
-
-    left, right = triples(a, 1), triples(b, 2)
+    def entries(df: DataFrame, side: int) -> DataFrame:
+        arr = F.array(*[F.struct(F.lit(p[0]).alias("column_name"),
+                                 p[side].cast("string").alias("value")) for p in pairs])
+        return (df.select(*keys, F.explode(arr).alias("e"))
+                  .select(*keys, "e.column_name", "e.value", F.lit(side).alias("side"))
+                  .where(F.col("value").isNotNull()))
+
+    # Only keys present in both tables can be compared; filtering to them first
+    # keeps the (usually much larger) unmatched part of either table out of
+    # every later shuffle.
     shared = (a.select(*keys).dropna().distinct()
                .join(b.select(*keys).dropna().distinct(), list(keys)))
-    left = left.join(shared, list(keys), "left_semi")
-    right = right.join(shared, list(keys), "left_semi")
-    joined = left.join(right, [*keys, "column_name", "value"], "full_outer")
-    per_key = joined.groupBy(*keys, "column_name").agg(
-        F.max(F.coalesce("__side1", F.lit(0))).alias("has_a"),
-        F.max(F.coalesce("__side2", F.lit(0))).alias("has_b"),
-        F.max(F.when(F.col("__side1").isNull() | F.col("__side2").isNull(), 1).otherwise(0))
-         .alias("one_sided"))
+    both = (entries(a.join(shared, list(keys), "left_semi"), 1)
+            .unionByName(entries(b.join(shared, list(keys), "left_semi"), 2)))
+    per_value = both.groupBy(*keys, "column_name", "value").agg(
+        F.max((F.col("side") == 1).cast("int")).alias("in_a"),
+        F.max((F.col("side") == 2).cast("int")).alias("in_b"))
+    per_key = per_value.groupBy(*keys, "column_name").agg(
+        F.max("in_a").alias("has_a"), F.max("in_b").alias("has_b"),
+        F.max((F.col("in_a") + F.col("in_b") == 1).cast("int")).alias("one_sided"))
     compared = (F.col("has_a") == 1) & (F.col("has_b") == 1)
     counted = per_key.groupBy("column_name").agg(
         F.count_if(compared).alias("keys_compared"),

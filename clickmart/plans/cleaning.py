@@ -21,6 +21,7 @@ from clickmart.operators.keys import number_rows
 from clickmart.operators.relational import null_safe_join_condition
 from clickmart.plans import model
 from clickmart.sources.schemas import CLEAN_SCHEMAS, SALES
+from clickmart.sources.tables import stage
 
 
 def build_sales(sales_by_sku: DataFrame, sales_report: DataFrame) -> DataFrame:
@@ -158,15 +159,16 @@ def build_clean_model(all_sessions: DataFrame, products: DataFrame, sales_by_sku
                       sales_report: DataFrame, checkpoint: bool = True) -> CleanModel:
     """Every clean table from the raw exports (before the analytics merge).
 
-    The keyed hit table feeds three outputs, so it is checkpointed once
-    (reliably, into the session's checkpoint folder) rather than recomputed.
+    The keyed hit table feeds three outputs, so it is stored once in the
+    session's shared checkpoint folder rather than recomputed; so are the
+    sessions, which both the actions and the merge read.
     """
     hits = keyed_hits(all_sessions)
     if checkpoint:
-        hits = hits.checkpoint(eager=True)
+        hits = stage(hits, "keyed-hits")
     sessions = sessions_from_hits(hits)
     if checkpoint:
-        sessions = sessions.checkpoint(eager=True)
+        sessions = stage(sessions, "sessions")
     return CleanModel(
         visitors=build_visitors(all_sessions),
         sessions=sessions,

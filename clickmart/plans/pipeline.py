@@ -18,7 +18,7 @@ from clickmart.operators.edits import append_rows
 from clickmart.plans.cleaning import CleanModel, build_clean_model
 from clickmart.plans.merge import merge_analytics
 from clickmart.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
-from clickmart.sources.tables import table_path, write_table
+from clickmart.sources.tables import stage, table_path, write_table
 
 
 def validate_clean_model(tables: dict[str, DataFrame]) -> DataFrame:
@@ -49,18 +49,18 @@ def normalize(all_sessions: DataFrame, analytics: DataFrame, products: DataFrame
     """Raw exports to the merged clean model.
 
     The model built from the hits is merged with analytics; the appended
-    transactions and sessions are checkpointed so the keys handed out are
+    transactions and sessions are stored once so the keys handed out are
     computed exactly once.
     """
     base = build_clean_model(all_sessions, products, sales_by_sku, sales_report,
                              checkpoint=checkpoint)
     if checkpoint:
-        base.transactions = base.transactions.checkpoint(eager=True)
+        base.transactions = stage(base.transactions, "transactions")
     merged = merge_analytics(analytics, all_sessions, base.transactions, base.sessions)
     added_tx, added_sessions = merged.transactions, merged.sessions
     if checkpoint:
-        added_tx = added_tx.checkpoint(eager=True)
-        added_sessions = added_sessions.checkpoint(eager=True)
+        added_tx = stage(added_tx, "added-transactions")
+        added_sessions = stage(added_sessions, "added-sessions")
     model = CleanModel(
         visitors=base.visitors,
         sessions=append_rows(base.sessions, added_sessions),

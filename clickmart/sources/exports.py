@@ -76,27 +76,41 @@ class ParsedExport:
 
 
 def _typed_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Every non-header line with its typed fields and a reason when it is bad."""
+    """Every non-header line with its typed fields and a reason when it is bad.
+
+    Three projections split the line once, unquote each field once and type
+    each field once. The typed row is then emitted through a one-element
+    ``inline``: a filter on ``reason`` cannot be pushed below that, so callers
+    that keep only good or only bad lines do not re-run the parsing inside
+    their filter.
+    """
     n = len(schema.fields)
     body = lines.where(F.col("line_no") != 1)
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_FIELD), 1)
     split = body.select("file_name", "line_no", "line", raw.alias("raw"))
-    well_formed = (F.size("raw") == n) & (F.concat_ws(",", "raw") == F.col("line"))
-    fields = F.transform("raw", _unquote)
-    staged = split.select("file_name", "line_no", "line", well_formed.alias("well_formed"),
-                          F.size("raw").alias("n_fields"), fields.alias("fields"))
+    texts = split.select(
+        "file_name", "line_no", "line", F.size("raw").alias("n_fields"),
+        ((F.size("raw") == n) & (F.concat_ws(",", "raw") == F.col("line"))).alias("well_formed"),
+        *[_unquote(F.get("raw", i)).alias(f"text_{i}") for i in range(n)])
 
-    values, reasons = [], []
+    values, oks = [], []
     for i, f in enumerate(schema.fields):
-        value, ok = _typed(F.col("fields")[i], f.dataType)
+        value, ok = _typed(F.col(f"text_{i}"), f.dataType)
         values.append(F.when(F.col("well_formed"), value).cast(f.dataType).alias(f.name))
-        reasons.append(F.when(~ok, F.lit(f"{f.name} does not convert to {f.dataType.simpleString()}")))
-    blank = F.trim(F.col("line")) == ""
-    shape = F.when(blank, F.lit("blank line")).when(
+        oks.append(ok.alias(f"ok_{i}"))
+    typed = texts.select("file_name", "line_no", "line", "n_fields", "well_formed", *values, *oks)
+
+    reasons = [F.when(~F.col(f"ok_{i}"),
+                      F.lit(f"{f.name} does not convert to {f.dataType.simpleString()}"))
+               for i, f in enumerate(schema.fields)]
+    shape = F.when(F.trim(F.col("line")) == "", F.lit("blank line")).when(
         ~F.col("well_formed"),
         F.concat(F.lit(f"expected {n} well-quoted fields, found "), F.col("n_fields").cast("string")))
     reason = F.coalesce(shape, F.when(F.col("well_formed"), F.coalesce(*reasons)))
-    return staged.select("file_name", "line_no", "line", reason.alias("reason"), *values)
+    names = [f.name for f in schema.fields]
+    row = F.struct(F.col("file_name"), F.col("line_no"), F.col("line"), reason.alias("reason"),
+                   *[F.col(c) for c in names])
+    return typed.select(F.inline(F.array(row)))
 
 
 def parse_export_lines(lines: DataFrame, schema: T.StructType = ALL_SESSIONS) -> ParsedExport:

@@ -76,11 +76,21 @@ def write_increment(df: DataFrame, table_dir: str, increment: str) -> None:
     """
     from pyspark.sql import functions as F
 
+    (df.withColumn("increment", F.lit(increment))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("increment").parquet(table_dir))
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Store an intermediate result once and continue from the stored copy.
+
+    The table goes to a fresh folder under the session's shared checkpoint
+    folder, which cuts the lineage (a lost executor re-reads the files instead
+    of recomputing the plan) and gives later joins real sizes to plan with.
+    """
+    from clickmart.session import work_dir
+
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("increment", F.lit(increment))
-           .write.mode("overwrite").partitionBy("increment").parquet(table_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    path = work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
