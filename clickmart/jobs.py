@@ -152,6 +152,23 @@ def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.product_performance(t.products, t.all_sessions)
 
 
+def revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit-table purchases, revenue and revenue share per referrer channel."""
+    return reports.revenue_by_channel(raw_tables(spark, tables_dir).all_sessions)
+
+
+def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, units and product revenue per leaf category of catalogue SKUs."""
+    t = raw_tables(spark, tables_dir)
+    return reports.category_revenue(t.all_sessions, t.products)
+
+
+def repeat_buyer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: buyers, buyers on two or more visits, and their share."""
+    t = raw_tables(spark, tables_dir)
+    return reports.repeat_buyer_share(t.all_sessions, t.analytics)
+
+
 # ---------------------------------------------------------------- profiling and checks
 
 def normalize_visitor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -264,6 +264,50 @@ def product_performance(products: DataFrame, all_sessions: DataFrame) -> DataFra
     )
 
 
+def revenue_by_channel(all_sessions: DataFrame) -> DataFrame:
+    """Hit-table purchases and revenue per referrer channel, with each channel's share.
+
+    Only hit purchases carry the channel of the purchasing hit, so analytics
+    purchases are not counted here.
+    """
+    purchases = model.hit_purchases(model.distinct_hits(all_sessions))
+    per_channel = purchases.groupBy("channelgrouping").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum(micros_to_currency("totaltransactionrevenue")).cast(MONEY).alias("revenue"))
+    grand = F.sum("revenue").over(Window.partitionBy())
+    return per_channel.select("channelgrouping", "purchases", "revenue",
+                              percent(F.col("revenue"), grand, 3).alias("revenuepercent"))
+
+
+def category_revenue(all_sessions: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchases, units and product revenue per leaf category of catalogue SKUs.
+
+    Purchases of SKUs without a category form the NULL group.
+    """
+    catalogue = products.select(F.col("sku").alias("productsku")).where("productsku IS NOT NULL")
+    purchases = (model.hit_purchases(model.distinct_hits(all_sessions))
+                 .join(catalogue, "productsku", "left_semi")
+                 .join(model.sku_categories(all_sessions), "productsku", "left"))
+    return purchases.groupBy("productcategory").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("productquantity"), F.lit(0)).cast("long").alias("units"),
+        F.sum(micros_to_currency("productrevenue")).cast(MONEY).alias("revenue"))
+
+
+def repeat_buyer_share(all_sessions: DataFrame, analytics: DataFrame) -> DataFrame:
+    """Per country of the buyer: buyers, buyers who bought on two or more visits, and
+    that share in percent. Purchases from both sources count."""
+    per_buyer = model.all_purchases(all_sessions, analytics).groupBy("fullvisitorid").agg(
+        F.count_distinct("visitid").alias("visits"))
+    located = per_buyer.join(model.visitor_locations(all_sessions), "fullvisitorid")
+    per_country = located.groupBy("country").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("visits") >= 2).alias("repeat_buyers"))
+    return per_country.select("country", "buyers", "repeat_buyers",
+                              percent(F.col("repeat_buyers"), F.col("buyers"), 2)
+                              .alias("percent"))
+
+
 # Reference SQL (DuckDB dialect), one statement per report, restating each
 # definition literally over the raw tables.
 
@@ -414,3 +458,30 @@ SELECT p.sku, CAST(coalesce(s.hit_rows, 0) AS BIGINT) AS hit_rows,
        p.orderedquantity > p.stocklevel AS backordered
 FROM products p LEFT JOIN per_sku s ON s.productsku = p.sku
 LEFT JOIN sku_category c ON c.productsku = p.sku"""
+
+
+REVENUE_BY_CHANNEL_SQL = f"""WITH hits AS (SELECT DISTINCT * FROM all_sessions),
+per_channel AS (
+  SELECT channelgrouping, count(*) AS purchases,
+         sum({model.sql_money('totaltransactionrevenue')}) AS revenue
+  FROM hits WHERE {_P} GROUP BY channelgrouping),
+grand AS (SELECT sum(revenue) AS total FROM per_channel)
+SELECT c.channelgrouping, c.purchases, CAST(c.revenue AS DECIMAL(18,2)) AS revenue,
+       {model.sql_round_ratio(f"{_cents('c.revenue')} * 100", _cents('g.total'), 3)} AS revenuepercent
+FROM per_channel c, grand g"""
+
+CATEGORY_REVENUE_SQL = f"""WITH hits AS (SELECT DISTINCT * FROM all_sessions),{model.SKU_CATEGORY_CTE_SQL}
+SELECT c.productcategory, count(*) AS purchases,
+       CAST(coalesce(sum(h.productquantity), 0) AS BIGINT) AS units,
+       CAST(sum({model.sql_money('h.productrevenue')}) AS DECIMAL(18,2)) AS revenue
+FROM hits h LEFT JOIN sku_category c ON c.productsku = h.productsku
+WHERE {_P} AND h.productsku IN (SELECT sku FROM products)
+GROUP BY c.productcategory"""
+
+REPEAT_BUYER_SHARE_SQL = f"""WITH {model.PURCHASES_CTE_SQL},
+per_buyer AS (SELECT fullvisitorid, count(DISTINCT visitid) AS visits
+              FROM purchases GROUP BY fullvisitorid)
+SELECT g.country, count(*) AS buyers, count(*) FILTER (WHERE b.visits >= 2) AS repeat_buyers,
+       {model.sql_round_ratio('100 * count(*) FILTER (WHERE b.visits >= 2)', 'count(*)', 2)} AS percent
+FROM per_buyer b JOIN visitor_geo g ON g.fullvisitorid = b.fullvisitorid
+GROUP BY g.country"""

@@ -35,6 +35,9 @@ CASES = [
     (jobs.revenue_share_by_country, reports.REVENUE_SHARE_BY_COUNTRY_SQL),
     (jobs.backorder_lead_time, reports.BACKORDER_LEAD_TIME_SQL),
     (jobs.buyer_pageview_lift, reports.BUYER_PAGEVIEW_LIFT_SQL),
+    (jobs.revenue_by_channel, reports.REVENUE_BY_CHANNEL_SQL),
+    (jobs.category_revenue, reports.CATEGORY_REVENUE_SQL),
+    (jobs.repeat_buyer_share, reports.REPEAT_BUYER_SHARE_SQL),
     (jobs.build_sales, cleaning.BUILD_SALES_SQL),
     (jobs.build_products, cleaning.BUILD_PRODUCTS_SQL),
     (jobs.build_visitors, cleaning.BUILD_VISITORS_SQL),
