@@ -64,7 +64,10 @@ def number_rows(df: DataFrame, keys: Mapping[str, Column | None] | str,
         *[F.coalesce(F.sum(f"__count_{name}").over(earlier), F.lit(0)).alias(f"__offset_{name}")
           for name in flags])
 
-    numbered = local.join(F.broadcast(offsets), _BUCKET)
+    # Every bucket with rows has an offset. A left join keeps Catalyst from
+    # inferring a filter into only one of the two passes, so both passes share
+    # the same shuffle of the input.
+    numbered = local.join(F.broadcast(offsets), _BUCKET, "left")
     for name in flags:
         value = F.col(f"__offset_{name}") + F.col(f"__local_{name}") + F.lit(start - 1)
         numbered = numbered.withColumn(

@@ -60,12 +60,15 @@ def build_visitors(all_sessions: DataFrame) -> DataFrame:
 def keyed_hits(all_sessions: DataFrame) -> DataFrame:
     """Distinct hits, each with a new ``actionid`` and, if a purchase, a new ``transactionid``.
 
-    The raw transaction id is kept as ``oldtransactionid``. Both numberings
+    The raw transaction id is kept as ``oldtransactionid``. Numbering makes
+    two passes (bucket counts, then numbers), so the distinct hits are stored
+    once first instead of being recomputed by each pass. Both numberings
     share one shuffle and one sort. Transactions, sessions and actions all
     read their ids from this table, so each purchase hit keeps exactly one
     transaction id everywhere.
     """
-    hits = model.distinct_hits(all_sessions.withColumnRenamed("transactionid", "oldtransactionid"))
+    hits = stage(model.distinct_hits(
+        all_sessions.withColumnRenamed("transactionid", "oldtransactionid")), "hits")
     return number_rows(hits, {"actionid": None, "transactionid": model.is_purchase()},
                        order_by=list(hits.columns))
 
@@ -110,13 +113,17 @@ def build_transactions(all_sessions: DataFrame) -> DataFrame:
 
 
 def build_sessions(all_sessions: DataFrame) -> DataFrame:
-    """The clean sessions table from the hits."""
-    return sessions_from_hits(keyed_hits(all_sessions))
+    """The clean sessions table from the hits.
+
+    Numbering the sessions makes two passes over the keyed hits, so those are
+    stored first.
+    """
+    return sessions_from_hits(stage(keyed_hits(all_sessions), "keyed-hits"))
 
 
 def build_actions(all_sessions: DataFrame) -> DataFrame:
     """The clean actions table from the hits, each action linked to its session."""
-    hits = keyed_hits(all_sessions)
+    hits = stage(keyed_hits(all_sessions), "keyed-hits")
     return actions_from_hits(hits, sessions_from_hits(hits))
 
 

@@ -21,6 +21,7 @@ from clickmart.functions.money import integer_text
 from clickmart.operators.keys import next_key, number_rows
 from clickmart.plans import model
 from clickmart.sources.schemas import TRANSACTIONS
+from clickmart.sources.tables import stage
 
 
 def analytics_new_visits(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
@@ -69,6 +70,8 @@ def merge_analytics(analytics: DataFrame, all_sessions: DataFrame, transactions:
               .join(visitors, "fullvisitorid", "left_semi")
               .join(present, model.VISIT, "left_anti"))
     tx_start = next_key(transactions, "transactionid")
+    # Numbering and the session rows both read the new tuples: store them once.
+    tuples = stage(tuples, "new-purchase-tuples")
     numbered = number_rows(tuples, "transactionid", start=tx_start,
                            order_by=model.ANALYTICS_PURCHASE_TUPLE)
     new_tx = _transactions_from_tuples(numbered)
