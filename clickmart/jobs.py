@@ -443,4 +443,4 @@ def stream_channel_daily_revenue(spark: SparkSession, tables_dir: str,
     query = channel_revenue.start_channel_revenue_stream(
         source, result_dir=f"{state}/totals", checkpoint_location=f"{state}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{state}/totals")
+    return channel_revenue.current_totals(spark, f"{state}/totals")

@@ -1,8 +1,8 @@
 """Table edits (INSERT, UPDATE, DELETE, ALTER) as pure DataFrame transforms.
 
 Parquet tables are immutable, so every edit returns the next version of the
-table; the caller stores it with ``sources.tables.replace_table`` or
-``write_increment``.
+table; the caller stores it with ``sources.tables.replace_table``, which
+writes a new folder and rebinds the table's name to it.
 """
 
 from __future__ import annotations

@@ -97,3 +97,17 @@ def key_overlap(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(F.col("__in_a").isNotNull() & F.col("__in_b").isNotNull()).alias("shared_keys"),
         F.count(F.lit(1)).alias("all_keys"),
     )
+
+
+def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Positional ``INTERSECT``: distinct rows present in both; NULLs match each other."""
+    return a.intersect(b)
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows under a total order (``ORDER BY ... LIMIT n``).
+
+    Ordering first makes the preview repeatable; Spark plans this as a
+    per-partition top-n followed by one small merge, not a full sort.
+    """
+    return df.orderBy(*order_by).limit(n)

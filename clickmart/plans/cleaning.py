@@ -40,21 +40,47 @@ def build_sales(sales_by_sku: DataFrame, sales_report: DataFrame) -> DataFrame:
         *[F.col(f.name).cast(f.dataType) for f in SALES.fields])
 
 
-def build_products(products: DataFrame, all_sessions: DataFrame) -> DataFrame:
+def build_products(products: DataFrame, all_sessions: DataFrame,
+                   overrides: DataFrame | None = None) -> DataFrame:
     """The catalogue with one leaf category per SKU, taken from the hits.
 
     Catalogue SKUs no hit shows keep a NULL category; hit SKUs missing from
-    the catalogue add no row.
+    the catalogue add no row. ``overrides`` (sku, productcategory) records
+    categories decided by hand; where it has a SKU, its category wins.
     """
     categories = model.sku_categories(all_sessions)
     joined = products.join(categories, products["sku"] == categories["productsku"], "left")
-    return joined.select("sku", "name", "productcategory", "orderedquantity", "stocklevel",
-                         "restockingleadtime")
-
-
-def build_visitors(all_sessions: DataFrame) -> DataFrame:
-    """One row per visitor id: resolved location and total page views."""
-    return model.visitor_profiles(all_sessions)
+    out = joined.select("sku", "name", "productcategory", "orderedquantity", "stocklevel",
+                        "restockingleadtime")
+    if overrides is None:
+        return out
+    fixed = overrides.select("sku", F.col("productcategory").alias("__fixed"),
+                             F.lit(True).alias("__has_fix")).dropDuplicates(["sku"])
+    return (out.join(fixed, "sku", "left")
+               .withColumn("productcategory",
+                           F.when(F.col("__has_fix"), F.col("__fixed"))
+                            .otherwise(F.col("productcategory")))
+               .drop("__fixed", "__has_fix"))
+
+
+def build_visitors(all_sessions: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """One row per visitor id: resolved location and total page views.
+
+    ``overrides`` (fullvisitorid, country, city) records locations decided by
+    hand; where it has a visitor, its country and city win.
+    """
+    visitors = model.visitor_profiles(all_sessions)
+    if overrides is None:
+        return visitors
+    fixed = overrides.select("fullvisitorid", F.col("country").alias("__country"),
+                             F.col("city").alias("__city"),
+                             F.lit(True).alias("__has_fix")).dropDuplicates(["fullvisitorid"])
+    joined = visitors.join(fixed, "fullvisitorid", "left")
+    return joined.select(
+        "fullvisitorid",
+        F.when(F.col("__has_fix"), F.col("__country")).otherwise(F.col("country")).alias("country"),
+        F.when(F.col("__has_fix"), F.col("__city")).otherwise(F.col("city")).alias("city"),
+        "totalviews")
 
 
 def keyed_hits(all_sessions: DataFrame) -> DataFrame:

@@ -72,10 +72,10 @@ def normalize(all_sessions: DataFrame, analytics: DataFrame, products: DataFrame
     return NormalizedModel(model, added_tx, added_sessions)
 
 
-def store_clean_model(model: CleanModel, output_dir: str, mode: str = "errorifexists") -> None:
-    """Write the six clean tables as Parquet folders under ``output_dir``."""
+def store_clean_model(model: CleanModel, output_dir: str) -> None:
+    """Write the six clean tables as new Parquet folders under ``output_dir``."""
     for name, df in model.tables().items():
-        write_table(df, table_path(output_dir, name), mode=mode)
+        write_table(df, table_path(output_dir, name))
 
 
 def model_summary(model: CleanModel) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,18 +59,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's stored state, under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-    return path
-
+def fresh_name(label: str) -> str:
+    """A folder name no earlier run has used: the label and a random suffix."""
+    return f"{label}-{uuid.uuid4().hex[:16]}"
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
 
-
-_counter = _count()
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's stored state, under the checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), fresh_name(name))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.session import fresh_name, work_dir
 from clickmart.sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 
 
@@ -49,36 +50,24 @@ def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(spark, tables_dir)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store a result as a Parquet table (``CREATE TABLE AS``)."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Store a result as a new Parquet table (``CREATE TABLE AS``); an existing
+    table at ``path`` is an error, never overwritten."""
+    df.write.mode("errorifexists").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Rebuild a table from a query, which may read the table itself.
+def replace_table(df: DataFrame, name: str, tables_dir: str) -> DataFrame:
+    """Store the next version of table ``name`` and bind the name to it.
 
-    The result goes to a fresh sibling folder first, so the query never reads
-    a folder that is being overwritten; then the new folder is read back and
-    copied over the old location.
+    The query may read the current version: the new version goes to a fresh
+    folder, nothing is overwritten, and the temporary view ``name`` then
+    points at the new folder.
     """
-    staging = f"{path}.__next"
-    df.write.mode("overwrite").parquet(staging)
-    spark = df.sparkSession
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-
-
-def write_increment(df: DataFrame, table_dir: str, increment: str) -> None:
-    """Write one increment of an append-only table, replacing only that increment.
-
-    The table is partitioned by ``increment``; rerunning the same increment
-    overwrites its own partition and leaves all others alone, so a rerun after a
-    failure neither duplicates nor loses rows.
-    """
-    from pyspark.sql import functions as F
-
-    (df.withColumn("increment", F.lit(increment))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("increment").parquet(table_dir))
+    path = os.path.join(tables_dir, fresh_name(name))
+    df.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -88,9 +77,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     folder, which cuts the lineage (a lost executor re-reads the files instead
     of recomputing the plan) and gives later joins real sizes to plan with.
     """
-    from clickmart.session import work_dir
-
     spark = df.sparkSession
     path = work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An empty raw or clean table with its declared schema (``CREATE TABLE``)."""
+    schema = RAW_SCHEMAS.get(name) or CLEAN_SCHEMAS[name]
+    return spark.createDataFrame([], schema)

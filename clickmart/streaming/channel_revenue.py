@@ -8,9 +8,10 @@ store, which spills to local disk and is snapshotted to the checkpoint, so
 it can outgrow executor memory. The aggregate itself has one small row per
 (date, channel).
 
-Each micro-batch overwrites the result table with the complete aggregate, so
-a replayed batch after a restart writes the same table again and never
-double counts.
+Each micro-batch appends the complete aggregate as a new increment (see
+``sources.increments``); the result is the latest committed increment, so a
+replayed batch after a restart never double counts and nothing is
+overwritten.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.money import micros_to_currency
 from clickmart.plans import model
+from clickmart.sources import increments
 from clickmart.sources.schemas import MONEY
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,12 +49,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def start_channel_revenue_stream(analytics_stream: DataFrame, result_dir: str,
                                  checkpoint_location: str,
                                  available_now: bool = True) -> StreamingQuery:
-    """Start maintaining the per-day, per-channel totals table at ``result_dir``."""
+    """Start maintaining the per-day, per-channel totals in the increment log ``result_dir``."""
     use_rocksdb_state(analytics_stream.sparkSession)
     totals = channel_daily_totals(analytics_stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        increments.append(batch, result_dir, batch_id)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_location))
@@ -61,6 +63,17 @@ def start_channel_revenue_stream(analytics_stream: DataFrame, result_dir: str,
     return writer.start()
 
 
+def current_totals(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The latest committed totals."""
+    latest = increments.read(spark, result_dir, latest_only=True)
+    if latest is None:
+        return spark.createDataFrame([], _TOTALS)
+    return latest.select("date", "channelgrouping", "rows", "purchase_rows", "revenue")
+
+
+_TOTALS = ("date date, channelgrouping string, rows bigint, purchase_rows bigint, "
+           "revenue decimal(18,2)")
+
 # Reference SQL (DuckDB dialect) for the final totals over the whole table.
 CHANNEL_DAILY_REVENUE_SQL = f"""SELECT date, channelgrouping, count(*) AS rows,
        count(*) FILTER (WHERE revenue IS NOT NULL OR units_sold IS NOT NULL) AS purchase_rows,

@@ -6,10 +6,12 @@ earlier batch already appended, numbers the rest after the largest key so
 far, and writes them as the batch's own increment of the appended
 transactions table.
 
-Progress lives in the stream checkpoint and the increments themselves:
+Progress lives in the stream checkpoint and an append-only increment log
+(``sources.increments``):
 
-* a replayed batch rewrites only its own increment, and reads only earlier
-  increments, so a restart after a stop neither duplicates nor loses rows;
+* a replayed batch that already committed is skipped, and each batch reads
+  only earlier increments, so a restart after a stop neither duplicates nor
+  loses rows, and nothing is ever overwritten;
 * there is no watermark: a row arriving days late is still merged, because
   "already appended" is decided against the stored increments, not against
   in-memory state that would have to expire.
@@ -20,7 +22,6 @@ arrival order; only which increment holds a row, and so its key, does.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,33 +30,16 @@ from clickmart.operators.keys import number_rows
 from clickmart.operators.relational import null_safe_join_condition
 from clickmart.plans import merge, model
 from clickmart.sources.schemas import ANALYTICS
-from clickmart.sources.tables import write_increment
-
-INCREMENT_WIDTH = 12
-
-
-def _increment_name(batch_id: int) -> str:
-    """Increment label of a micro-batch; the text prefix keeps it a string column."""
-    return "batch-" + str(batch_id).zfill(INCREMENT_WIDTH)
-
-
-def _earlier_increments(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame | None:
-    """Rows appended by batches before ``batch_id``, or None before the first write."""
-    try:
-        stored = spark.read.parquet(sink_dir)
-    except AnalysisException:
-        return None
-    if "increment" not in stored.columns:
-        return None
-    return stored.where(F.col("increment") < F.lit(_increment_name(batch_id)))
-
+from clickmart.sources import increments
 
 def merge_batch(batch: DataFrame, batch_id: int, all_sessions: DataFrame, sink_dir: str,
                 first_key: int = 1) -> None:
-    """Append one micro-batch's new purchase tuples as increment ``batch_id``."""
+    """Append one micro-batch's new purchase tuples to the increment log at ``sink_dir``."""
     spark = batch.sparkSession
+    if batch_id in increments.committed(spark, sink_dir):
+        return
     tuples = model.new_visit_purchase_tuples(batch, all_sessions)
-    earlier = _earlier_increments(spark, sink_dir, batch_id)
+    earlier = increments.read(spark, sink_dir, before=batch_id)
     start = first_key
     if earlier is not None:
         seen = earlier.select(*[F.col(c).alias(f"seen_{c}") for c in model.ANALYTICS_PURCHASE_TUPLE])
@@ -68,7 +52,7 @@ def merge_batch(batch: DataFrame, batch_id: int, all_sessions: DataFrame, sink_d
                            order_by=model.ANALYTICS_PURCHASE_TUPLE)
     rows = model.analytics_purchase_amounts(
         numbered, keep=["transactionid", "revenue", "units_sold", "unit_price"])
-    write_increment(rows, sink_dir, _increment_name(batch_id))
+    increments.append(rows, sink_dir, batch_id)
 
 
 def start_merge_stream(analytics_stream: DataFrame, all_sessions: DataFrame, sink_dir: str,
@@ -113,11 +97,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def appended_transactions(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The appended transactions so far, as clean-table columns."""
-    stored = spark.read.parquet(sink_dir)
+    stored = increments.read(spark, sink_dir)
+    if stored is None:
+        return spark.createDataFrame([], _APPENDED)
     return stored.select("visitid", "fullvisitorid", "totaltransactionrevenue",
                          "productquantity", "productprice")
 
 
+_APPENDED = ("visitid bigint, fullvisitorid string, totaltransactionrevenue decimal(18,2), "
+             "productquantity int, productprice decimal(18,2)")
+
 # Reference SQL (DuckDB dialect): once the whole table has streamed through,
 # the appended transactions are exactly the batch merge's new transactions.
 STREAM_MERGE_ANALYTICS_SQL = merge.ANALYTICS_NEW_TRANSACTIONS_SQL

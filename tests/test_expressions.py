@@ -105,3 +105,15 @@ def test_top_per_group_keeps_ties(spark):
                                "country string, name string, n long")
     got = sorted(tuple(r) for r in top_per_group(df, ["country"], "n").collect())
     assert got == [("FR", "d", 1, 1), ("US", "a", 2, 1), ("US", "b", 2, 1)]
+
+
+def test_preview_and_intersect(spark):
+    from clickmart.operators.relational import intersect_distinct, preview, union_distinct
+    from clickmart.sources.tables import empty_table
+
+    a = spark.createDataFrame([(3, None), (1, "x"), (2, "y"), (1, "x")], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (3, None)], "k int, v string")
+    assert [r.k for r in preview(a, 2, ["k", "v"]).collect()] == [1, 1]
+    assert sorted(tuple(r) for r in intersect_distinct(a, b).collect()) == [(1, "x"), (3, None)]
+    assert union_distinct(a, b).count() == 3
+    assert empty_table(spark, "sessions").columns[0] == "sessionid"

@@ -169,3 +169,21 @@ def test_channel_conversion_drops_channels_without_purchase(spark):
     got = [(r.channelgrouping, r.percentconverted)
            for r in reports.channel_conversion(df).collect()]
     assert got == [("A", Decimal("25.00"))]
+
+
+def test_overrides_win_over_resolved_location_and_category(spark):
+    df = hits(spark, [
+        {"fullvisitorid": "1", "country": "US", "city": "Reno", "productsku": "A",
+         "v2productcategory": "Home/Bags/"},
+        {"fullvisitorid": "2", "country": "US", "city": "Elko", "productsku": "B",
+         "v2productcategory": "Home/Toys/"},
+    ])
+    fixes = spark.createDataFrame([("2", "FR", None)], "fullvisitorid string, country string, city string")
+    got = {r.fullvisitorid: (r.country, r.city) for r in cleaning.build_visitors(df, fixes).collect()}
+    assert got == {"1": ("US", "Reno"), "2": ("FR", None)}
+    catalogue = spark.createDataFrame(
+        [("A", "a", 1, 1, 1, None, None), ("B", "b", 1, 1, 1, None, None)], PRODUCTS)
+    cat_fix = spark.createDataFrame([("B", "Games")], "sku string, productcategory string")
+    got = {r.sku: r.productcategory
+           for r in cleaning.build_products(catalogue, df, cat_fix).collect()}
+    assert got == {"A": "Bags", "B": "Games"}

@@ -8,6 +8,7 @@ import shutil
 import pyarrow.parquet as pq
 
 from clickmart.plans import merge
+from clickmart.sources import increments
 from clickmart.sources.tables import raw_tables
 from clickmart.streaming import channel_revenue, merge_stream
 
@@ -51,9 +52,9 @@ def test_stream_merge_survives_restart_and_matches_batch(spark, medium_dir, scra
     _arrive(chunks[3:], source)
     run()
     run()
-    stored = spark.read.parquet(sink)
-    # One increment per micro-batch that appended anything; five files, five batches at most.
-    assert 1 <= stored.select("increment").distinct().count() <= 5
+    stored = increments.read(spark, sink)
+    # One committed increment per micro-batch: five files, one file per batch.
+    assert sorted(increments.committed(spark, sink)) == [0, 1, 2, 3, 4]
     ids = [r.transactionid for r in stored.collect()]
     assert len(ids) == len(set(ids)) and min(ids) >= 1000
     assert first <= len(ids)
@@ -63,17 +64,24 @@ def test_stream_merge_survives_restart_and_matches_batch(spark, medium_dir, scra
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
-def test_replayed_batch_rewrites_only_its_increment(spark, medium_dir, scratch):
+def test_replayed_batch_is_skipped_and_a_failed_attempt_ignored(spark, medium_dir, scratch):
     t = raw_tables(spark, medium_dir)
     sink = os.path.join(scratch, "appended")
+    # An attempt that died before its commit marker: a folder with rows but no _SUCCESS.
+    dead = os.path.join(sink, "batch-000000000000-deadbeef0000")
+    t.analytics.limit(5).write.parquet(dead)
+    os.remove(os.path.join(dead, "_SUCCESS"))
     merge_stream.merge_batch(t.analytics, 0, t.all_sessions, sink)
     merge_stream.merge_batch(t.analytics, 1, t.all_sessions, sink)
-    once = sorted(map(tuple, spark.read.parquet(sink).collect()), key=str)
+    once = sorted(map(tuple, increments.read(spark, sink).collect()), key=str)
     merge_stream.merge_batch(t.analytics, 0, t.all_sessions, sink)
     merge_stream.merge_batch(t.analytics, 1, t.all_sessions, sink)
-    assert sorted(map(tuple, spark.read.parquet(sink).collect()), key=str) == once
+    assert sorted(map(tuple, increments.read(spark, sink).collect()), key=str) == once
     # The second batch saw the same rows again and appended nothing.
-    assert spark.read.parquet(sink).where("increment = 'batch-000000000001'").count() == 0
+    assert increments.read(spark, sink).where("batch = 1").count() == 0
+    batch = merge.analytics_new_transactions(t.analytics, t.all_sessions)
+    got = merge_stream.appended_transactions(spark, sink)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
 def test_channel_revenue_stream_counts_resent_rows_once(spark, medium_dir, scratch):
@@ -90,5 +98,5 @@ def test_channel_revenue_stream_counts_resent_rows_once(spark, medium_dir, scrat
     run()
     _arrive(chunks[2:], source)
     run()
-    assert_same_rows(spark.read.parquet(result), medium_dir,
+    assert_same_rows(channel_revenue.current_totals(spark, result), medium_dir,
                      channel_revenue.CHANNEL_DAILY_REVENUE_SQL)
