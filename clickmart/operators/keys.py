@@ -20,11 +20,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__key_bucket"
+# Input bytes one numbering task should sort at most.
+BYTES_PER_BUCKET = 128 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame; exact for a scan of stored files."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition, so each numbering task gets a share."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """At least one bucket per shuffle partition, and enough that no numbering
+    task sorts much more than ``BYTES_PER_BUCKET`` of input."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(df)
+    if size is None:
+        return partitions
+    return max(partitions, -(-size // BYTES_PER_BUCKET))
 
 
 def number_rows(df: DataFrame, keys: Mapping[str, Column | None] | str,
