@@ -71,3 +71,32 @@ def test_strict_mode_fails_on_a_bad_line(spark):
     with pytest.raises(PySparkException, match="bad export line f.csv:3"):
         parse_export_lines_strict(lines).collect()
     assert parse_export_lines_strict(_lines(spark, [_line()])).count() == 1
+
+
+def _csv_field(value) -> str:
+    if value is None:
+        return ""
+    if hasattr(value, "strftime"):
+        return value.strftime("%Y%m%d")
+    text = str(value)
+    if "," in text or '"' in text:
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+def test_exact_round_trip_of_the_hit_table(spark, small_dir):
+    """Every hit written as an export line parses back to the same row."""
+    import decimal
+
+    hits = spark.read.parquet(f"{small_dir}/all_sessions.parquet")
+    rows = hits.collect()
+    texts = []
+    for r in rows:
+        values = [int(v) if isinstance(v, decimal.Decimal) else v for v in r]
+        texts.append(",".join(_csv_field(v) for v in values))
+    # Rows whose text fields are empty strings cannot survive: empty means NULL.
+    parsed = parse_export_lines(_lines(spark, texts))
+    assert parsed.quarantine.count() == 0
+    back = parsed.rows.drop("file_name", "line_no").collect()
+    norm = lambda r: tuple(None if v == "" else v for v in r)
+    assert sorted(map(norm, back), key=str) == sorted(map(norm, rows), key=str)
