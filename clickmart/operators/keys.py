@@ -5,8 +5,10 @@ A ``SERIAL`` column numbers rows in storage order. On Spark a global
 ``monotonically_increasing_id`` is neither dense nor stable. Instead each row
 goes to a bucket chosen by a hash of its content, rows are numbered inside
 their bucket under a total order, and each bucket adds the count of all
-earlier buckets. Only the bucket counts (one row per bucket, a number fixed by
-configuration) are combined in a single place and broadcast back.
+earlier buckets. Each bucket is one shuffle partition; callers that know the
+input's stored size pass ``buckets_for_bytes`` so that no bucket holds much
+more than ``BYTES_PER_BUCKET``. Only the bucket counts (one row per bucket,
+at most ``MAX_BUCKETS``) are combined in a single place and broadcast back.
 
 Rows must be distinct over the ordering columns. Then the numbers depend only
 on the content, so a rerun over the same input gives every row the same key.
@@ -16,30 +18,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__key_bucket"
-# Input bytes one numbering task should sort at most.
+# Input bytes one numbering task should sort at most, and the most buckets used.
 BYTES_PER_BUCKET = 128 * 1024 * 1024
+MAX_BUCKETS = 100_000
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a DataFrame; exact for a scan of stored files."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
+def default_buckets(df: DataFrame) -> int:
+    """One bucket per shuffle partition."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def default_buckets(df: DataFrame) -> int:
+def buckets_for_bytes(spark: SparkSession, nbytes: int) -> int:
     """At least one bucket per shuffle partition, and enough that no numbering
     task sorts much more than ``BYTES_PER_BUCKET`` of input."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = estimated_bytes(df)
-    if size is None:
-        return partitions
-    return max(partitions, -(-size // BYTES_PER_BUCKET))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(MAX_BUCKETS, max(partitions, -(-nbytes // BYTES_PER_BUCKET)))
 
 
 def number_rows(df: DataFrame, keys: Mapping[str, Column | None] | str,
@@ -59,7 +56,9 @@ def number_rows(df: DataFrame, keys: Mapping[str, Column | None] | str,
     flags = {name: (F.lit(True) if cond is None else F.coalesce(cond, F.lit(False)))
              for name, cond in keys.items()}
 
-    bucketed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order_cols), F.lit(n_buckets)))
+    # One shuffle partition per bucket; the window below keeps this partitioning.
+    bucketed = (df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order_cols), F.lit(n_buckets)))
+                  .repartition(n_buckets, _BUCKET))
     for name, flag in flags.items():
         bucketed = bucketed.withColumn(f"__flag_{name}", flag.cast("long"))
 

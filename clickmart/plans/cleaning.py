@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.money import integer_text, micros_to_currency
-from clickmart.operators.keys import number_rows
+from clickmart.operators.keys import buckets_for_bytes, number_rows
 from clickmart.operators.relational import null_safe_join_condition
 from clickmart.plans import model
 from clickmart.sources.schemas import CLEAN_SCHEMAS, SALES
-from clickmart.sources.tables import stage
+from clickmart.sources.tables import stage, stored_bytes
 
 
 def build_sales(sales_by_sku: DataFrame, sales_report: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def keyed_hits(all_sessions: DataFrame) -> DataFrame:
     hits = stage(model.distinct_hits(
         all_sessions.withColumnRenamed("transactionid", "oldtransactionid")), "hits")
     return number_rows(hits, {"actionid": None, "transactionid": model.is_purchase()},
-                       order_by=list(hits.columns))
+                       order_by=list(hits.columns),
+                       buckets=buckets_for_bytes(hits.sparkSession, stored_bytes(hits)))
 
 
 def transactions_from_hits(hits: DataFrame) -> DataFrame:
@@ -114,9 +115,15 @@ def transactions_from_hits(hits: DataFrame) -> DataFrame:
 
 
 def sessions_from_hits(hits: DataFrame) -> DataFrame:
-    """Distinct visit-level tuples (with the hit's transaction) and their session ids."""
+    """Distinct visit-level tuples (with the hit's transaction) and their session ids.
+
+    When the hits are stored, their size bounds the tuples' and sets how many
+    buckets the numbering uses.
+    """
     tuples = hits.select(*model.SESSION_COLUMNS, "transactionid").distinct()
-    numbered = number_rows(tuples, "sessionid")
+    nbytes = stored_bytes(hits)
+    numbered = number_rows(tuples, "sessionid",
+                           buckets=buckets_for_bytes(hits.sparkSession, nbytes) if nbytes else None)
     return numbered.select(*[f.name for f in CLEAN_SCHEMAS["sessions"].fields])
 
 

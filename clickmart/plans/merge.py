@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.money import integer_text
-from clickmart.operators.keys import next_key, number_rows
+from clickmart.operators.keys import buckets_for_bytes, next_key, number_rows
 from clickmart.plans import model
 from clickmart.sources.schemas import TRANSACTIONS
-from clickmart.sources.tables import stage
+from clickmart.sources.tables import stage, stored_bytes
 
 
 def analytics_new_visits(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
@@ -72,8 +72,9 @@ def merge_analytics(analytics: DataFrame, all_sessions: DataFrame, transactions:
     tx_start = next_key(transactions, "transactionid")
     # Numbering and the session rows both read the new tuples: store them once.
     tuples = stage(tuples, "new-purchase-tuples")
+    buckets = buckets_for_bytes(tuples.sparkSession, stored_bytes(tuples))
     numbered = number_rows(tuples, "transactionid", start=tx_start,
-                           order_by=model.ANALYTICS_PURCHASE_TUPLE)
+                           order_by=model.ANALYTICS_PURCHASE_TUPLE, buckets=buckets)
     new_tx = _transactions_from_tuples(numbered)
 
     # Only visits that gained a transaction need their dates; that set is small,
@@ -88,7 +89,8 @@ def merge_analytics(analytics: DataFrame, all_sessions: DataFrame, transactions:
                     .distinct())
     s_start = next_key(sessions, "sessionid")
     new_sessions = number_rows(session_rows, "sessionid", start=s_start,
-                               order_by=[*model.VISIT, "transactionid", "date", "timeonsite"])
+                               order_by=[*model.VISIT, "transactionid", "date", "timeonsite"],
+                               buckets=buckets)
     return MergeResult(
         transactions=new_tx,
         sessions=new_sessions.select("sessionid", "visitid", "fullvisitorid", "transactionid",

@@ -87,3 +87,15 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty raw or clean table with its declared schema (``CREATE TABLE``)."""
     schema = RAW_SCHEMAS.get(name) or CLEAN_SCHEMAS[name]
     return spark.createDataFrame([], schema)
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads, asked of the cluster's file system."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
