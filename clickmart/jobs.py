@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmart.plans import cleaning, merge, pipeline, profiling, reports
 from clickmart.session import checkpoint_dir, work_dir
 from clickmart.sources import exports
-from clickmart.sources.tables import raw_tables, table_path, write_table
+from clickmart.sources.tables import raw_tables, read_clean, table_path, write_table
 from clickmart.streaming import channel_revenue, merge_stream
 
 
@@ -391,6 +391,13 @@ def validate_clean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.validate_clean_model(result.model.tables())
 
 
+def validate_stored_model(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """Key violations of a clean model already stored by ``normalize_all``."""
+    tables = {name: read_clean(spark, clean_dir, name)
+              for name in ("visitors", "sessions", "actions", "transactions", "products", "sales")}
+    return pipeline.validate_clean_model(tables)
+
+
 def normalize_all(spark: SparkSession, tables_dir: str,
                   output_dir: str | None = None) -> DataFrame:
     """The whole flow; returns rows and key violations per clean table.
