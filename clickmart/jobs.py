@@ -415,6 +415,10 @@ def normalize_all(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- streams
 
+# Files one micro-batch takes at most, so a backlog is merged in bounded steps.
+FILES_PER_BATCH = 256
+
+
 def stream_merge_analytics(spark: SparkSession, tables_dir: str,
                            state_dir: str | None = None) -> DataFrame:
     """Merge the analytics table, read as a stream, into the appended transactions.
@@ -425,7 +429,8 @@ def stream_merge_analytics(spark: SparkSession, tables_dir: str,
     """
     state = state_dir or work_dir(spark, "stream-merge-analytics")
     t = raw_tables(spark, tables_dir)
-    source = merge_stream.read_analytics_stream(spark, table_path(tables_dir, "analytics"))
+    source = merge_stream.read_analytics_stream(spark, table_path(tables_dir, "analytics"),
+                                                files_per_batch=FILES_PER_BATCH)
     first_key = cleaning_first_key(t.all_sessions)
     query = merge_stream.start_merge_stream(
         source, t.all_sessions, sink_dir=f"{state}/appended_transactions",
@@ -446,7 +451,8 @@ def stream_channel_daily_revenue(spark: SparkSession, tables_dir: str,
                                  state_dir: str | None = None) -> DataFrame:
     """Per-day, per-channel distinct rows, purchase rows and revenue over the analytics stream."""
     state = state_dir or work_dir(spark, "stream-channel-daily-revenue")
-    source = merge_stream.read_analytics_stream(spark, table_path(tables_dir, "analytics"))
+    source = merge_stream.read_analytics_stream(spark, table_path(tables_dir, "analytics"),
+                                                files_per_batch=FILES_PER_BATCH)
     query = channel_revenue.start_channel_revenue_stream(
         source, result_dir=f"{state}/totals", checkpoint_location=f"{state}/checkpoint")
     query.awaitTermination()

@@ -23,7 +23,8 @@ def count_distinct_tuples(*cols: str | Column) -> Column:
     if len(fields) == 1:
         # A lone column: NULL is one more distinct value.
         f = fields[0]
-        return F.count_distinct(f) + F.max(F.when(f.isNull(), 1).otherwise(0))
+        return F.count_distinct(f) + F.coalesce(F.max(F.when(f.isNull(), 1).otherwise(0)),
+                                                F.lit(0))
     return F.count_distinct(F.struct(*fields))
 
 

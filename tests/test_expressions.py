@@ -78,6 +78,8 @@ def test_count_distinct_tuples_counts_nulls(spark):
     df = spark.createDataFrame([(1, None), (1, 2), (None, None), (1, None)], "a int, b int")
     assert df.agg(count_distinct_tuples("a", "b")).first()[0] == 3
     assert df.agg(count_distinct_tuples("b")).first()[0] == 2
+    empty = df.where("a > 100")
+    assert empty.agg(count_distinct_tuples("a"), count_distinct_tuples("a", "b")).first() == (0, 0)
 
 
 def test_delete_keeps_rows_where_condition_is_null(spark):
