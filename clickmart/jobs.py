@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmart.plans import cleaning, merge, pipeline, profiling, reports
 from clickmart.session import checkpoint_dir, work_dir
 from clickmart.sources import exports
-from clickmart.sources.tables import raw_tables, read_clean, table_path, write_table
+from clickmart.sources.tables import raw_tables, read_clean, stage, table_path, write_table
 from clickmart.streaming import channel_revenue, merge_stream
 
 
@@ -374,12 +374,17 @@ def analytics_new_transactions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def merge_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session rows the analytics merge appends, keyed after the current maximum."""
-    checkpoint_dir(spark)
+    """Session rows the analytics merge appends, keyed after the current maximum.
+
+    Only the tables the merge reads are built: transactions and sessions from
+    the keyed hits, which are stored once.
+    """
     t = raw_tables(spark, tables_dir)
-    result = pipeline.normalize(t.all_sessions, t.analytics, t.products, t.sales_by_sku,
-                                t.sales_report)
-    return result.added_sessions
+    hits = stage(cleaning.keyed_hits(t.all_sessions), "keyed-hits")
+    sessions = stage(cleaning.sessions_from_hits(hits), "sessions")
+    result = merge.merge_analytics(t.analytics, t.all_sessions,
+                                   cleaning.transactions_from_hits(hits), sessions)
+    return result.sessions
 
 
 def validate_clean_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,8 +54,6 @@ def normalize(all_sessions: DataFrame, analytics: DataFrame, products: DataFrame
     """
     base = build_clean_model(all_sessions, products, sales_by_sku, sales_report,
                              checkpoint=checkpoint)
-    if checkpoint:
-        base.transactions = stage(base.transactions, "transactions")
     merged = merge_analytics(analytics, all_sessions, base.transactions, base.sessions)
     added_tx, added_sessions = merged.transactions, merged.sessions
     if checkpoint:
