@@ -67,21 +67,29 @@ def new_visit_rows(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
     Both joins are on keys reduced to distinct values first. A pair with a
     NULL part never matches a hit-table visit; such rows are dropped.
     """
+    return rows_of_new_visits(analytics, known_visitors(all_sessions), known_visits(all_sessions))
+
+
+def rows_of_new_visits(analytics: DataFrame, visitors: DataFrame, visits: DataFrame) -> DataFrame:
+    """``new_visit_rows`` against given known visitors and visits (for reuse across batches)."""
     return (analytics.where("visitid IS NOT NULL AND fullvisitorid IS NOT NULL")
-            .join(known_visitors(all_sessions), "fullvisitorid", "left_semi")
-            .join(known_visits(all_sessions), VISIT, "left_anti"))
+            .join(visitors, "fullvisitorid", "left_semi")
+            .join(visits, VISIT, "left_anti"))
 
 
-def new_visit_purchase_tuples(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
-    """Distinct (visitid, fullvisitorid, revenue, units_sold, unit_price) purchase
-    tuples of new visits by known visitors.
+def purchase_tuples(analytics: DataFrame) -> DataFrame:
+    """Distinct (visitid, fullvisitorid, revenue, units_sold, unit_price) purchase tuples.
 
-    The tuples are made distinct before the visitor joins, so re-sent rows and
-    a crawler's repeated rows collapse map-side before any shuffle on visitor.
+    Made distinct before any join on visitor, so re-sent rows and a crawler's
+    repeated rows collapse map-side before a shuffle.
     """
-    tuples = (analytics.where(is_analytics_purchase())
-              .select(*ANALYTICS_PURCHASE_TUPLE).distinct())
-    return new_visit_rows(tuples, all_sessions)
+    return (analytics.where(is_analytics_purchase())
+            .select(*ANALYTICS_PURCHASE_TUPLE).distinct())
+
+
+def new_visit_purchase_tuples(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
+    """Distinct purchase tuples of new visits by known visitors."""
+    return new_visit_rows(purchase_tuples(analytics), all_sessions)
 
 
 def analytics_purchase_amounts(tuples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -31,14 +31,19 @@ from clickmart.operators.relational import null_safe_join_condition
 from clickmart.plans import merge, model
 from clickmart.sources.schemas import ANALYTICS
 from clickmart.sources import increments
+from clickmart.sources.tables import stage
 
-def merge_batch(batch: DataFrame, batch_id: int, all_sessions: DataFrame, sink_dir: str,
-                first_key: int = 1) -> None:
-    """Append one micro-batch's new purchase tuples to the increment log at ``sink_dir``."""
+def merge_batch(batch: DataFrame, batch_id: int, visitors: DataFrame, visits: DataFrame,
+                sink_dir: str, first_key: int = 1) -> None:
+    """Append one micro-batch's new purchase tuples to the increment log at ``sink_dir``.
+
+    ``visitors`` and ``visits`` are the hit table's distinct visitor ids and
+    (visitid, fullvisitorid) pairs, computed once for the whole stream.
+    """
     spark = batch.sparkSession
     if batch_id in increments.committed(spark, sink_dir):
         return
-    tuples = model.new_visit_purchase_tuples(batch, all_sessions)
+    tuples = model.rows_of_new_visits(model.purchase_tuples(batch), visitors, visits)
     earlier = increments.read(spark, sink_dir, before=batch_id)
     start = first_key
     if earlier is not None:
@@ -61,10 +66,14 @@ def start_merge_stream(analytics_stream: DataFrame, all_sessions: DataFrame, sin
     """Start merging a stream of analytics rows into the appended-transactions table.
 
     ``first_key`` is one more than the clean transactions table's largest id.
-    With ``available_now`` the query processes what has arrived and stops.
+    The hit table's visitor ids and visits are stored once, so micro-batches
+    only join against them instead of re-reading the hit table. With
+    ``available_now`` the query processes what has arrived and stops.
     """
+    visitors = stage(model.known_visitors(all_sessions), "known-visitors")
+    visits = stage(model.known_visits(all_sessions), "known-visits")
     writer = (analytics_stream.writeStream
-              .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, all_sessions,
+              .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, visitors, visits,
                                                              sink_dir, first_key))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -7,7 +7,7 @@ import shutil
 
 import pyarrow.parquet as pq
 
-from clickmart.plans import merge
+from clickmart.plans import merge, model
 from clickmart.sources import increments
 from clickmart.sources.tables import raw_tables
 from clickmart.streaming import channel_revenue, merge_stream
@@ -66,16 +66,17 @@ def test_stream_merge_survives_restart_and_matches_batch(spark, medium_dir, scra
 
 def test_replayed_batch_is_skipped_and_a_failed_attempt_ignored(spark, medium_dir, scratch):
     t = raw_tables(spark, medium_dir)
+    visitors, visits = model.known_visitors(t.all_sessions), model.known_visits(t.all_sessions)
     sink = os.path.join(scratch, "appended")
     # An attempt that died before its commit marker: a folder with rows but no _SUCCESS.
     dead = os.path.join(sink, "batch-000000000000-deadbeef0000")
     t.analytics.limit(5).write.parquet(dead)
     os.remove(os.path.join(dead, "_SUCCESS"))
-    merge_stream.merge_batch(t.analytics, 0, t.all_sessions, sink)
-    merge_stream.merge_batch(t.analytics, 1, t.all_sessions, sink)
+    merge_stream.merge_batch(t.analytics, 0, visitors, visits, sink)
+    merge_stream.merge_batch(t.analytics, 1, visitors, visits, sink)
     once = sorted(map(tuple, increments.read(spark, sink).collect()), key=str)
-    merge_stream.merge_batch(t.analytics, 0, t.all_sessions, sink)
-    merge_stream.merge_batch(t.analytics, 1, t.all_sessions, sink)
+    merge_stream.merge_batch(t.analytics, 0, visitors, visits, sink)
+    merge_stream.merge_batch(t.analytics, 1, visitors, visits, sink)
     assert sorted(map(tuple, increments.read(spark, sink).collect()), key=str) == once
     # The second batch saw the same rows again and appended nothing.
     assert increments.read(spark, sink).where("batch = 1").count() == 0
