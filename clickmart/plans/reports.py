@@ -104,7 +104,7 @@ def geo_summary(all_sessions: DataFrame, analytics: DataFrame) -> DataFrame:
 def _catalogue_purchases(all_sessions: DataFrame, products: DataFrame) -> DataFrame:
     """Hit purchases of catalogue SKUs with the buyer's location and product name."""
     purchases = model.hit_purchases(model.distinct_hits(all_sessions)).select(
-        "fullvisitorid", "productsku")
+        "fullvisitorid", "visitid", "productsku", "time")
     catalogue = products.select(F.col("sku").alias("productsku"), "name").where(
         "productsku IS NOT NULL")
     return (purchases.join(catalogue, "productsku")
@@ -119,9 +119,13 @@ def categories_by_geo(all_sessions: DataFrame, products: DataFrame, geo: str) ->
     _check_geo(geo)
     rows = (_catalogue_purchases(all_sessions, products)
             .join(model.sku_categories(all_sessions), "productsku")
-            .where(F.col(geo).isNotNull() & F.col("productcategory").isNotNull())
-            .select(geo, "productcategory"))
-    return rows.orderBy(geo, "productcategory")
+            .where(F.col(geo).isNotNull() & F.col("productcategory").isNotNull()))
+    # A hash of the purchase breaks ties, so the range partitioning of the sort
+    # can spread one very common (location, category) pair over several tasks.
+    spread = F.xxhash64("fullvisitorid", "visitid", "productsku", "time").alias("__spread")
+    return (rows.select(geo, "productcategory", spread)
+            .orderBy(geo, "productcategory", "__spread")
+            .drop("__spread"))
 
 
 def product_counts_by_geo(all_sessions: DataFrame, products: DataFrame, geo: str) -> DataFrame:
