@@ -73,19 +73,26 @@ def profile_nulls(df: DataFrame, table_name: str, placeholders: Sequence[str]) -
 
 def profile_redundant_columns(df: DataFrame, table_name: str,
                               pairs: Sequence[tuple[str, str, float]]) -> DataFrame:
-    """Per column pair: rows with both set, within tolerance, and only one set."""
-    frames = []
-    for a, b, tol in pairs:
+    """Per column pair: rows with both set, within tolerance, and only one set.
+
+    All pairs of one table are counted in a single pass.
+    """
+    aggs, entries = [], []
+    for i, (a, b, tol) in enumerate(pairs):
         ca, cb = F.col(a), F.col(b)
         both = ca.isNotNull() & cb.isNotNull()
-        frames.append(df.agg(
-            F.count_if(both).alias("both_set"),
-            F.count_if(both & (F.abs(ca - cb) <= F.lit(tol))).alias("within_tolerance"),
-            F.count_if(ca.isNotNull() & cb.isNull()).alias("only_a"),
-            F.count_if(ca.isNull() & cb.isNotNull()).alias("only_b"),
-        ).select(F.lit(table_name).alias("table_name"), F.lit(a).alias("column_a"),
-                 F.lit(b).alias("column_b"), "both_set", "within_tolerance", "only_a", "only_b"))
-    return _union_all(frames)
+        aggs += [F.count_if(both).alias(f"both_{i}"),
+                 F.count_if(both & (F.abs(ca - cb) <= F.lit(tol))).alias(f"within_{i}"),
+                 F.count_if(ca.isNotNull() & cb.isNull()).alias(f"only_a_{i}"),
+                 F.count_if(ca.isNull() & cb.isNotNull()).alias(f"only_b_{i}")]
+        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                                F.col(f"both_{i}").alias("both_set"),
+                                F.col(f"within_{i}").alias("within_tolerance"),
+                                F.col(f"only_a_{i}").alias("only_a"),
+                                F.col(f"only_b_{i}").alias("only_b")))
+    wide = df.agg(*aggs)
+    return (wide.select(F.explode(F.array(*entries)).alias("e"))
+                .select(F.lit(table_name).alias("table_name"), "e.*"))
 
 
 def find_duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "key_rows") -> DataFrame:
@@ -148,17 +155,26 @@ def key_report(checks: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
 
 def check_ranges(df: DataFrame, table_name: str,
                  checks: Sequence[tuple[str, Column, float, float]]) -> DataFrame:
-    """Per (column, value, low, high): extremes, out-of-range counts and NULLs."""
-    frames = []
-    for name, value, low, high in checks:
+    """Per (column, value, low, high): extremes, out-of-range counts and NULLs.
+
+    All checks of one table are computed in a single pass.
+    """
+    aggs, entries = [], []
+    for i, (name, value, low, high) in enumerate(checks):
         v = value.cast("double")
-        frames.append(df.agg(
-            F.min(v).alias("min_value"), F.max(v).alias("max_value"),
-            F.count_if(v < F.lit(low)).alias("below"), F.count_if(v > F.lit(high)).alias("above"),
-            F.count_if(v.isNull()).alias("nulls"),
-        ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"),
-                 "min_value", "max_value", "below", "above", "nulls"))
-    return _union_all(frames)
+        aggs += [F.min(v).alias(f"min_{i}"), F.max(v).alias(f"max_{i}"),
+                 F.count_if(v < F.lit(low)).alias(f"below_{i}"),
+                 F.count_if(v > F.lit(high)).alias(f"above_{i}"),
+                 F.count_if(v.isNull()).alias(f"nulls_{i}")]
+        entries.append(F.struct(F.lit(name).alias("column_name"),
+                                F.col(f"min_{i}").alias("min_value"),
+                                F.col(f"max_{i}").alias("max_value"),
+                                F.col(f"below_{i}").alias("below"),
+                                F.col(f"above_{i}").alias("above"),
+                                F.col(f"nulls_{i}").alias("nulls")))
+    wide = df.agg(*aggs)
+    return (wide.select(F.explode(F.array(*entries)).alias("e"))
+                .select(F.lit(table_name).alias("table_name"), "e.*"))
 
 
 def column_extremes(df: DataFrame, table_name: str, column_name: str, value: Column) -> DataFrame:

@@ -95,8 +95,11 @@ def profile_nulls(all_sessions: DataFrame, analytics: DataFrame) -> DataFrame:
 def profile_redundant_columns(all_sessions: DataFrame, analytics: DataFrame) -> DataFrame:
     """Whether a column merely repeats another, exactly or within a tolerance."""
     tables = {"all_sessions": all_sessions, "analytics": analytics}
-    frames = [quality.profile_redundant_columns(tables[t], t, [(a, b, tol)])
-              for t, a, b, tol in REDUNDANT_PAIRS]
+    frames = []
+    for name, df in tables.items():
+        pairs = [(a, b, tol) for t, a, b, tol in REDUNDANT_PAIRS if t == name]
+        if pairs:
+            frames.append(quality.profile_redundant_columns(df, name, pairs))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
