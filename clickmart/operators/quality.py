@@ -177,12 +177,19 @@ def check_ranges(df: DataFrame, table_name: str,
                 .select(F.lit(table_name).alias("table_name"), "e.*"))
 
 
-def column_extremes(df: DataFrame, table_name: str, column_name: str, value: Column) -> DataFrame:
-    """One row: (table_name, column_name, min_value, max_value) of non-NULL values."""
-    v = value.cast("double")
-    return df.agg(F.min(v).alias("min_value"), F.max(v).alias("max_value")).select(
-        F.lit(table_name).alias("table_name"), F.lit(column_name).alias("column_name"),
-        "min_value", "max_value")
+def column_extremes_by_pair(df: DataFrame, table_name: str,
+                            columns: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """(pair, table_name, column_name, min_value, max_value) for each (pair, name, value),
+    over non-NULL values, all from a single pass over ``df``."""
+    aggs, entries = [], []
+    for i, (pair, name, value) in enumerate(columns):
+        v = value.cast("double")
+        aggs += [F.min(v).alias(f"min_{i}"), F.max(v).alias(f"max_{i}")]
+        entries.append(F.struct(F.lit(pair).alias("pair"), F.lit(table_name).alias("table_name"),
+                                F.lit(name).alias("column_name"),
+                                F.col(f"min_{i}").alias("min_value"),
+                                F.col(f"max_{i}").alias("max_value")))
+    return df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def column_disagreement(a: DataFrame, b: DataFrame, keys: Sequence[str],

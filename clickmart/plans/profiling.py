@@ -250,18 +250,13 @@ def _range_pairs() -> tuple:
 
 
 def compare_ranges(all_sessions: DataFrame, analytics: DataFrame) -> DataFrame:
-    """Extremes of like-named columns of both sources side by side."""
-    frames = []
-    for a_name, a_value, h_name, h_value in _range_pairs():
-        pair = F.lit(f"{a_name}/{h_name}").alias("pair")
-        frames.append(quality.column_extremes(analytics, "analytics", a_name, a_value)
-                      .select(pair, "*"))
-        frames.append(quality.column_extremes(all_sessions, "all_sessions", h_name, h_value)
-                      .select(pair, "*"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Extremes of like-named columns of both sources side by side (one pass per table)."""
+    pairs = _range_pairs()
+    analytics_side = quality.column_extremes_by_pair(
+        analytics, "analytics", [(f"{a}/{h}", a, av) for a, av, h, _ in pairs])
+    hits_side = quality.column_extremes_by_pair(
+        all_sessions, "all_sessions", [(f"{a}/{h}", h, hv) for a, _, h, hv in pairs])
+    return analytics_side.unionByName(hits_side)
 
 
 def check_date_drift(all_sessions: DataFrame, analytics: DataFrame,
