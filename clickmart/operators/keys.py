@@ -33,10 +33,10 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def buckets_for_bytes(spark: SparkSession, nbytes: int) -> int:
-    """At least one bucket per shuffle partition, and enough that no numbering
-    task sorts much more than ``BYTES_PER_BUCKET`` of input."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_BUCKETS, max(partitions, -(-nbytes // BYTES_PER_BUCKET)))
+    """Enough buckets that no numbering task sorts much more than
+    ``BYTES_PER_BUCKET`` of input, and at least one per core of the cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(MAX_BUCKETS, max(cores, -(-nbytes // BYTES_PER_BUCKET)))
 
 
 def number_rows(df: DataFrame, keys: Mapping[str, Column | None] | str,
