@@ -169,6 +169,17 @@ def repeat_buyer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.repeat_buyer_share(t.all_sessions, t.analytics)
 
 
+def channel_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors, hits and purchases per (country of the visitor, referrer channel)."""
+    return reports.channel_by_country(raw_tables(spark, tables_dir).all_sessions)
+
+
+def backorder_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backordered catalogue products with units bought and shortfall, most-bought first."""
+    t = raw_tables(spark, tables_dir)
+    return reports.backorder_exposure(t.products, t.all_sessions)
+
+
 # ---------------------------------------------------------------- profiling and checks
 
 def normalize_visitor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -312,6 +312,35 @@ def repeat_buyer_share(all_sessions: DataFrame, analytics: DataFrame) -> DataFra
                               .alias("percent"))
 
 
+def channel_by_country(all_sessions: DataFrame) -> DataFrame:
+    """Per (country of the visitor, referrer channel): distinct visitors, distinct hits
+    and hit purchases. A visitor's country is resolved as everywhere else, so one
+    visitor counts under one country (NULL a group) but in every channel used."""
+    hits = model.distinct_hits(all_sessions).where("fullvisitorid IS NOT NULL")
+    per_visitor = hits.groupBy("fullvisitorid", "channelgrouping").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if(model.is_purchase()).alias("purchases"))
+    located = per_visitor.join(model.visitor_locations(all_sessions), "fullvisitorid")
+    return located.groupBy("country", "channelgrouping").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.sum("hits").cast("long").alias("hits"),
+        F.sum("purchases").cast("long").alias("purchases"))
+
+
+def backorder_exposure(products: DataFrame, all_sessions: DataFrame) -> DataFrame:
+    """Backordered catalogue products with the units bought in hit purchases and the
+    shortfall, most-bought first (a distributed sort, no single-task ranking)."""
+    bought = (model.hit_purchases(model.distinct_hits(all_sessions))
+              .groupBy("productsku").agg(F.sum("productquantity").alias("units")))
+    backordered = products.where(F.col("orderedquantity") > F.col("stocklevel"))
+    joined = backordered.join(bought, backordered["sku"] == bought["productsku"], "left")
+    units = F.coalesce(F.col("units"), F.lit(0)).cast("long")
+    exposure = joined.select(
+        "sku", "name", units.alias("units_bought"),
+        (F.col("orderedquantity") - F.col("stocklevel")).cast("long").alias("shortfall"),
+        "restockingleadtime")
+    return exposure.orderBy(F.col("units_bought").desc(), F.col("sku"))
+
+
 # Reference SQL (DuckDB dialect), one statement per report, restating each
 # definition literally over the raw tables.
 
@@ -489,3 +518,19 @@ SELECT g.country, count(*) AS buyers, count(*) FILTER (WHERE b.visits >= 2) AS r
        {model.sql_round_ratio('100 * count(*) FILTER (WHERE b.visits >= 2)', 'count(*)', 2)} AS percent
 FROM per_buyer b JOIN visitor_geo g ON g.fullvisitorid = b.fullvisitorid
 GROUP BY g.country"""
+
+
+CHANNEL_BY_COUNTRY_SQL = f"""WITH {model.PURCHASES_CTE_SQL}
+SELECT g.country, h.channelgrouping, count(DISTINCT h.fullvisitorid) AS visitors,
+       count(*) AS hits, count(*) FILTER (WHERE {_P}) AS purchases
+FROM hits h JOIN visitor_geo g ON g.fullvisitorid = h.fullvisitorid
+GROUP BY g.country, h.channelgrouping"""
+
+BACKORDER_EXPOSURE_SQL = f"""WITH hits AS (SELECT DISTINCT * FROM all_sessions),
+bought AS (SELECT productsku, sum(productquantity) AS units FROM hits WHERE {_P}
+           GROUP BY productsku),
+b AS (SELECT p.sku, p.name, CAST(coalesce(u.units, 0) AS BIGINT) AS units_bought,
+             CAST(p.orderedquantity - p.stocklevel AS BIGINT) AS shortfall, p.restockingleadtime
+      FROM products p LEFT JOIN bought u ON u.productsku = p.sku
+      WHERE p.orderedquantity > p.stocklevel)
+SELECT * FROM b ORDER BY units_bought DESC, sku"""

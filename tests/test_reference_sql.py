@@ -38,6 +38,7 @@ CASES = [
     (jobs.revenue_by_channel, reports.REVENUE_BY_CHANNEL_SQL),
     (jobs.category_revenue, reports.CATEGORY_REVENUE_SQL),
     (jobs.repeat_buyer_share, reports.REPEAT_BUYER_SHARE_SQL),
+    (jobs.channel_by_country, reports.CHANNEL_BY_COUNTRY_SQL),
     (jobs.build_sales, cleaning.BUILD_SALES_SQL),
     (jobs.build_products, cleaning.BUILD_PRODUCTS_SQL),
     (jobs.build_visitors, cleaning.BUILD_VISITORS_SQL),
@@ -72,6 +73,7 @@ CASES = [
 SORTED_CASES = [
     (jobs.categories_by_city, reports.CATEGORIES_BY_CITY_SQL),
     (jobs.categories_by_country, reports.CATEGORIES_BY_COUNTRY_SQL),
+    (jobs.backorder_exposure, reports.BACKORDER_EXPOSURE_SQL),
 ]
 
 
