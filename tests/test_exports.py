@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -100,3 +102,26 @@ def test_exact_round_trip_of_the_hit_table(spark, small_dir):
     back = parsed.rows.drop("file_name", "line_no").collect()
     norm = lambda r: tuple(None if v == "" else v for v in r)
     assert sorted(map(norm, back), key=str) == sorted(map(norm, rows), key=str)
+
+
+def test_csv_export_files_load_with_schema_and_fail_fast(spark, scratch):
+    from clickmart.sources.exports import read_csv_export
+
+    good = os.path.join(scratch, "good")
+    bad = os.path.join(scratch, "bad")
+    os.makedirs(good)
+    os.makedirs(bad)
+    with open(os.path.join(good, "hits.csv"), "w", encoding="utf-8") as f:
+        f.write(EXPORT_HEADER + "\n")
+        f.write(_line(pageTitle='"Sale, ""new"" items"') + "\n")
+        f.write(_line(fullVisitorId="0000123", city="") + "\n")
+    with open(os.path.join(bad, "hits.csv"), "w", encoding="utf-8") as f:
+        f.write(EXPORT_HEADER + "\n")
+        f.write(_line(time="1200ms") + "\n")
+    rows = read_csv_export(spark, good).collect()
+    assert [r.pagetitle for r in rows] == ['Sale, "new" items', "Shop"]
+    assert rows[1].fullvisitorid == "0000123" and rows[1].city is None
+    assert str(rows[0].date) == "2017-01-05" and rows[0].time == 0
+    with pytest.raises(Exception):
+        read_csv_export(spark, bad).collect()
+    assert read_csv_export(spark, bad, strict=False).first().time is None
