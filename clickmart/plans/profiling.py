@@ -357,10 +357,10 @@ NORMALIZE_VISITOR_IDS_SQL = r"""WITH ids AS (SELECT DISTINCT fullvisitorid AS ra
              WHERE fullvisitorid IS NOT NULL),
 parts AS (
   SELECT raw_id, regexp_full_match(raw_id, '[0-9]+') AS digits_only,
-         regexp_full_match(raw_id, '([0-9]+)(\.([0-9]*))?[eE]\+?([0-9]+)') AS exp_form,
+         regexp_full_match(raw_id, '([0-9]+)(\.([0-9]*))?[eE][+-]?([0-9]+)') AS exp_form,
          regexp_extract(raw_id, '^([0-9]+)', 1) AS whole,
          regexp_extract(raw_id, '^[0-9]+\.([0-9]*)[eE]', 1) AS frac,
-         TRY_CAST(regexp_extract(raw_id, '[eE]\+?([0-9]+)$', 1) AS INTEGER) AS e
+         TRY_CAST(regexp_extract(raw_id, '[eE]([+-]?[0-9]+)$', 1) AS INTEGER) AS e
   FROM ids),
 shifted AS (
   SELECT *, whole || frac || repeat('0', greatest(e - length(frac), 0)) AS padded,
@@ -368,8 +368,10 @@ shifted AS (
 SELECT raw_id,
        CASE WHEN digits_only THEN raw_id
             WHEN exp_form AND e IS NOT NULL
-                 AND regexp_full_match(substr(padded, keep + 1), '0*')
-            THEN coalesce(nullif(ltrim(substr(padded, 1, keep), '0'), ''), '0') END AS normalized_id,
+                 AND regexp_full_match(CASE WHEN keep > 0 THEN substr(padded, keep + 1)
+                                            ELSE padded END, '0*')
+            THEN coalesce(nullif(ltrim(CASE WHEN keep > 0 THEN substr(padded, 1, keep)
+                                            ELSE '' END, '0'), ''), '0') END AS normalized_id,
        NOT digits_only AS damaged
 FROM shifted"""
 

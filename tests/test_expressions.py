@@ -66,12 +66,13 @@ def test_round_to_integer_rounds_half_away_from_zero(spark):
 
 
 def test_normalize_visitor_ids(spark):
-    rows = [("0123",), ("7.12345678901E+18",), ("1.5E+0",), ("abc",), ("12e3",), ("1.50E+1",)]
+    rows = [("0123",), ("7.12345678901E+18",), ("1.5E+0",), ("abc",), ("12e3",), ("1.50E+1",),
+            ("1500E-2",), ("15E-1",), ("0.0E-5",), ("",)]
     df = spark.createDataFrame(rows, "id string")
     got = df.select(normalize_visitor_id("id"), is_damaged_id("id")).collect()
     assert [tuple(r) for r in got] == [
         ("0123", False), ("7123456789010000000", True), (None, True), (None, True),
-        ("12000", True), ("15", True)]
+        ("12000", True), ("15", True), ("15", True), (None, True), ("0", True), (None, True)]
 
 
 def test_count_distinct_tuples_counts_nulls(spark):

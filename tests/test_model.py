@@ -187,3 +187,24 @@ def test_overrides_win_over_resolved_location_and_category(spark):
     got = {r.sku: r.productcategory
            for r in cleaning.build_products(catalogue, df, cat_fix).collect()}
     assert got == {"A": "Bags", "B": "Games"}
+
+
+def test_visitor_id_repair_matches_reference_sql_on_edge_ids(spark, scratch):
+    from clickmart.plans import profiling
+    from clickmart.sources.tables import table_path
+
+    from oracle import assert_same_rows
+
+    # Made-up ids: plain, leading zeros, exponent forms of either sign, junk and empty.
+    ids = ["0123", "7.12345678901E+18", "1.5E+0", "abc", "12e3", "1.50E+1", "1500E-2",
+           "15E-1", "0.0E-5", "", "9.9E+40"]
+    df = hits(spark, [{"fullvisitorid": i} for i in ids])
+    df.write.parquet(table_path(scratch, "all_sessions"))
+    for name, schema in (("analytics", ANALYTICS), ("products", PRODUCTS),
+                         ("sales_by_sku", SALES_BY_SKU), ("sales_report", SALES_REPORT)):
+        spark.createDataFrame([], schema).write.parquet(table_path(scratch, name))
+    spark.createDataFrame([], "file_name string, line_no long, line string").write.parquet(
+        table_path(scratch, "session_export_lines"))
+    stored = spark.read.parquet(table_path(scratch, "all_sessions"))
+    assert_same_rows(profiling.normalize_visitor_ids(stored), scratch,
+                     profiling.NORMALIZE_VISITOR_IDS_SQL)
