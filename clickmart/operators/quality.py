@@ -34,16 +34,27 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def profile_candidate_keys(df: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per candidate column set: row count, distinct tuples (NULLs included), uniqueness.
 
-    One aggregate per candidate; each reads only the candidate's columns.
+    One grouping-sets aggregate serves every candidate: a single scan, rows
+    counted per tuple map-side, and ``grouping_id`` telling the sets apart.
+    A NULL in a grouped column is a group of its own, so tuples with NULLs
+    count. Summing the per-tuple counts of any one set gives the row count.
     """
-    frames = []
-    for label, cols in candidates.items():
-        frames.append(df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            count_distinct_tuples(*cols).alias("distinct_keys"),
-        ).select(F.lit(label).alias("candidate"), "rows", "distinct_keys",
-                 (F.col("distinct_keys") == F.col("rows")).alias("is_unique")))
-    return _union_all(frames)
+    columns = sorted({c for cols in candidates.values() for c in cols})
+    bit = {c: len(columns) - 1 - i for i, c in enumerate(columns)}
+    ids = {label: sum(1 << bit[c] for c in columns if c not in cols)
+           for label, cols in candidates.items()}
+    per_tuple = df.groupingSets([list(cols) for cols in candidates.values()], *columns).agg(
+        F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__set"))
+    per_set = per_tuple.groupBy("__set").agg(F.count(F.lit(1)).alias("distinct_keys"),
+                                             F.sum("__n").cast("long").alias("rows"))
+    labels = df.sparkSession.createDataFrame(
+        [(label, ids[label]) for label in candidates], "candidate string, __set long")
+    joined = labels.join(per_set, "__set", "left")
+    return joined.select(
+        "candidate",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys"),
+        (F.coalesce("distinct_keys", F.lit(0)) == F.coalesce("rows", F.lit(0))).alias("is_unique"))
 
 
 def profile_nulls(df: DataFrame, table_name: str, placeholders: Sequence[str]) -> DataFrame:
