@@ -6,11 +6,14 @@ Parquet. Every job reads its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm import (
-    decontamination, host_rules, line_dedup, quality_classifier, substring_dedup, toxicity)
+    decontamination, host_rules, line_dedup, near_duplicates, packing, quality_classifier, secret_scan,
+    substring_dedup, toxicity, warc)
 from clickmart.llm.labels import fold, training_labels
 from clickmart.sources.tables import table_path
 
@@ -67,3 +70,33 @@ def drop_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trimmed.select("doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                           F.size("removed").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets per document: counts by kind, where they stand, and a digest of the base kinds."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+    base = len(secret_scan.BASE_RULES)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *(count(rule.kind).alias(f"n_{rule.kind}") for rule in secret_scan.BASE_RULES),
+        F.sha2(secret_scan.spans_text(F.filter("spans", lambda s: s["order"] < base)), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives and list the records found on reading them back."""
+    return warc.archive_pages(_table(spark, tables_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's pieces and their places in training sequences of 1024 tokens.
+
+    The tokenizer's files lie in the folder that ``TOKENIZER_DIR`` names.
+    """
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of each document and how many documents it is linked to."""
+    return near_duplicates.join_near_duplicates(_table(spark, tables_dir, "documents"))

@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clickmart.llm.textarrays import ASCII_SPACE, ngrams, text_blocks
 from clickmart.sources.tables import stage
@@ -63,36 +65,33 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         F.collect_set(F.struct("begin", "end")).alias("covered"))
 
 
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, covered: pd.Series) -> pd.Series:
+    """Each text without the covered ranges of lines; NULL where nothing is covered."""
+    kept = []
+    for whole, ranges in zip(text, covered):
+        if ranges is None:
+            kept.append(None)
+            continue
+        lines = whole.split("\n")
+        keep = np.ones(len(lines), dtype=bool)
+        for part in ranges:
+            keep[part["begin"]:part["end"]] = False
+        kept.append("\n".join(lines[k] for k in np.flatnonzero(keep)))
+    return pd.Series(kept, dtype=object)
+
+
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text, n_lines, n_removed) per document, with repeated passages removed.
+    """``documents`` with repeated passages taken out of ``text``; other columns stay as they are.
 
-    NULL and empty texts stay as they are, and so do texts of fewer than three lines. Rows
-    equal in doc_id and text count as one document and get the same result.
+    NULL and empty texts do not change, and neither do texts of fewer than three lines. A
+    text that only repeats others becomes empty. Rows equal in doc_id and text count as one
+    document and get the same result.
     """
-    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts, removed = [], [], []
-            for text, covered in zip(batch.column("text"), batch.column("covered").to_pylist()):
-                text = text.as_py()
-                lines = (text or "").split("\n")
-                if covered:
-                    keep = np.ones(len(lines), dtype=bool)
-                    for part in covered:
-                        keep[part["begin"]:part["end"]] = False
-                    text = "\n".join(lines[k] for k in np.flatnonzero(keep))
-                    removed.append(len(lines) - int(keep.sum()))
-                else:
-                    removed.append(0)
-                texts.append(text)
-                counts.append(len(lines) if text is not None else 0)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string()),
-                                   pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                                  names=["doc_id", "text", "n_lines", "n_removed"])
-
-    covered = repeated_lines(documents).select(
-        F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"), "covered")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", "text")
-    same = texts["doc_id"].eqNullSafe(F.col("of")) & (F.xxhash64(texts["text"]) == F.col("of_text"))
-    return (texts.join(covered, same, "left").select("doc_id", "text", "covered")
-                 .mapInArrow(trim, f"doc_id {kind}, text string, n_lines long, n_removed long"))
+    same = (F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
+            & (F.xxhash64("d.text") == F.col("r.text_key")))
+    joined = documents.alias("d").join(repeated_lines(documents).alias("r"), same, "left")
+    # Only texts that change are sent to the function, which runs for every row.
+    changing = F.when(F.col("r.covered").isNotNull(), F.col("d.text"))
+    trimmed = F.coalesce(_without(changing, "r.covered"), "d.text")
+    return joined.select(*[trimmed.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])
