@@ -28,6 +28,7 @@ from clickmart.sources.tables import stage
 LENGTH = 400
 ANCHOR_BYTES = 128
 RUN_WINDOWS = 16
+SCAN_BYTES = 256 * 1024  # searched at once; every byte needs some 200 bytes of memory
 PIECE = "core long, whole long, place long, anchor int, begin int, end int"
 _NAMES = ["core", "whole", "place", "anchor", "begin", "end"]
 
@@ -71,7 +72,7 @@ def window_anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, _, block in text_blocks(batch.column("text")):
+        for first, _, block in text_blocks(batch.column("text"), SCAN_BYTES):
             anchor, begin, end, row = window_anchors(block)
             start = block.starts[row]
             yield _piece_batch(block.hashes(anchor, anchor + ANCHOR_BYTES), block.hashes(begin, end + LENGTH - 1),
@@ -85,7 +86,7 @@ def _cut(run: int):
         for batch in batches:
             anchors, begins, ends, bases = (batch.column(c).to_numpy().astype(np.int64)
                                             for c in ("anchor", "begin", "end", "base"))
-            for first, last, block in text_blocks(batch.column("bytes")):
+            for first, last, block in text_blocks(batch.column("bytes"), SCAN_BYTES):
                 anchor, begin, end, base = (x[first:last] for x in (anchors, begins, ends, bases))
                 low, high = (anchor - end + 1) // run, (anchor - begin) // run
                 count = high - low + 1
