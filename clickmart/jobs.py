@@ -2,26 +2,26 @@
 
 Every function reads the raw exports it needs from ``tables_dir`` and returns
 the result as a lazy DataFrame; the caller decides whether to collect, show
-or write it. Jobs that build a clean table also accept ``output_dir`` and
-then store the table there.
+or write it. Jobs that build a clean table write it to ``output_dir``, or to a fresh
+folder under the session's checkpoint folder, and return the stored table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.plans import cleaning, merge, pipeline, profiling, reports
+from clickmart.plans import cleaning, merge, model, pipeline, profiling, reports
 from clickmart.session import checkpoint_dir, work_dir
-from clickmart.sources import exports
+from clickmart.sources import exports, increments
 from clickmart.sources.tables import raw_tables, read_clean, stage, table_path, write_table
 from clickmart.streaming import channel_revenue, merge_stream
 
 
 def _store(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    if output_dir:
-        write_table(df, table_path(output_dir, name))
-        return df.sparkSession.read.parquet(table_path(output_dir, name))
-    return df
+    """Write a table and read it back; without ``output_dir``, to a fresh shared folder."""
+    path = table_path(output_dir or work_dir(df.sparkSession, "clean"), name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
 # ---------------------------------------------------------------- business reports
@@ -62,6 +62,12 @@ def avg_session_quantity_by_country(spark: SparkSession, tables_dir: str) -> Dat
     return reports.avg_session_quantity_by_geo(t.all_sessions, t.analytics, "country")
 
 
+def revenue_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue per local date, from both sources."""
+    t = raw_tables(spark, tables_dir)
+    return reports.revenue_by_date(t.all_sessions, t.analytics)
+
+
 def revenue_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's share of all purchase revenue, in percent."""
     t = raw_tables(spark, tables_dir)
@@ -310,16 +316,16 @@ def load_session_exports(spark: SparkSession, tables_dir: str,
                          output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Typed hit rows parsed from the raw export lines; bad lines are quarantined.
 
-    With ``output_dir`` the good rows are written as the raw hit table and the
-    bad lines, with file, line number and reason, as ``export_quarantine``.
+    The good rows are written as the raw hit table and the bad lines, with file,
+    line number and reason, as ``export_quarantine`` beside it.
     ``strict`` fails on the first bad line instead.
     """
     lines = raw_tables(spark, tables_dir).session_export_lines
     if strict:
         return _store(exports.parse_export_lines_strict(lines), output_dir, "all_sessions")
     parsed = exports.parse_export_lines(lines)
-    if output_dir:
-        write_table(parsed.quarantine, table_path(output_dir, "export_quarantine"))
+    output_dir = output_dir or work_dir(spark, "session-exports")
+    write_table(parsed.quarantine, table_path(output_dir, "export_quarantine"))
     return _store(parsed.rows, output_dir, "all_sessions")
 
 
@@ -384,18 +390,21 @@ def analytics_new_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     return merge.analytics_new_transactions(t.analytics, t.all_sessions)
 
 
-def merge_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session rows the analytics merge appends, keyed after the current maximum.
+def merge_analytics(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Merge analytics into the stored clean transactions and sessions.
 
-    Only the tables the merge reads are built: transactions and sessions from
-    the keyed hits, which are stored once.
+    Returns the session rows that this run appended, keyed after the current maximum.
+    ``model_dir`` holds the stored tables as a commit log (``merge.stored_model`` reads
+    them); it is filled from the hits on the first run. Without it, a fresh folder under
+    the session's checkpoint folder is used.
     """
     t = raw_tables(spark, tables_dir)
-    hits = stage(cleaning.keyed_hits(t.all_sessions), "keyed-hits")
-    sessions = stage(cleaning.sessions_from_hits(hits), "sessions")
-    result = merge.merge_analytics(t.analytics, t.all_sessions,
-                                   cleaning.transactions_from_hits(hits), sessions)
-    return result.sessions
+    model_dir = model_dir or work_dir(spark, "merged-model")
+    if 0 not in increments.committed(spark, model_dir):
+        hits = stage(cleaning.keyed_hits(t.all_sessions), "keyed-hits")
+        merge.store_base(model_dir, cleaning.transactions_from_hits(hits), cleaning.sessions_from_hits(hits))
+    return merge.merge_into(spark, model_dir, t.analytics, t.all_sessions).select(
+        "sessionid", "visitid", "fullvisitorid", "transactionid", "date", "timeonsite")
 
 
 def validate_clean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,10 +466,7 @@ def stream_merge_analytics(spark: SparkSession, tables_dir: str,
 
 def cleaning_first_key(all_sessions: DataFrame) -> int:
     """One more than the largest transaction id the hit table's transactions take."""
-    from pyspark.sql import functions as F
-
-    purchases = cleaning.keyed_hits(all_sessions).agg(F.max("transactionid")).first()[0]
-    return int(purchases or 0) + 1
+    return model.distinct_hits(all_sessions).where(model.is_purchase()).count() + 1
 
 
 def stream_channel_daily_revenue(spark: SparkSession, tables_dir: str,

@@ -2,29 +2,26 @@
 
 A ``SERIAL`` column numbers rows in storage order. On Spark a global
 ``row_number`` would pull every row into one task, and
-``monotonically_increasing_id`` is neither dense nor stable. Instead each row
-goes to a bucket chosen by a hash of its content, rows are numbered inside
-their bucket under a total order, and each bucket adds the count of all
-earlier buckets. Each bucket is one shuffle partition; callers that know the
-input's stored size pass ``buckets_for_bytes`` so that no bucket holds much
-more than ``BYTES_PER_BUCKET``. Only the bucket counts (one row per bucket,
-at most ``MAX_BUCKETS``) are combined in a single place and broadcast back.
+``monotonically_increasing_id`` is neither dense nor stable. Here rows are
+ordered by a 64-bit hash of their content, ties by the columns themselves. The
+hash's leading bits cut that order into buckets; rows are numbered inside their
+bucket, and each bucket adds the count of all earlier ones. A row's number is
+its rank in the whole table however many buckets there are, so the bucket count
+tunes speed and never touches the keys.
 
 Rows must be distinct over the ordering columns. Then the numbers depend only
-on the content, so a rerun over the same input gives every row the same key.
+on the content: a rerun over the same input gives every row the same key on any
+cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__key_bucket"
-# Input bytes one numbering task should sort at most, and the most buckets used.
-BYTES_PER_BUCKET = 128 * 1024 * 1024
-MAX_BUCKETS = 100_000
+_BUCKET, _HASH = "__key_bucket", "__key_hash"
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -32,13 +29,6 @@ def default_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def buckets_for_bytes(spark: SparkSession, nbytes: int) -> int:
-    """Enough buckets that no numbering task sorts much more than
-    ``BYTES_PER_BUCKET`` of input, and at least one per core of the cluster."""
-    cores = spark.sparkContext.defaultParallelism
-    return min(MAX_BUCKETS, max(cores, -(-nbytes // BYTES_PER_BUCKET)))
-
-
 def number_rows(df: DataFrame, keys: Mapping[str, Column | None] | str,
                 order_by: Sequence[str] | None = None, start: int = 1,
                 buckets: int | None = None) -> DataFrame:
@@ -52,18 +42,20 @@ def number_rows(df: DataFrame, keys: Mapping[str, Column | None] | str,
     if isinstance(keys, str):
         keys = {keys: None}
     order_cols = list(order_by or df.columns)
-    n_buckets = buckets or default_buckets(df)
+    # Two buckets at least: inside each, signed order then agrees with the leading bits.
+    bits = max(1, ((buckets or default_buckets(df)) - 1).bit_length())
     flags = {name: (F.lit(True) if cond is None else F.coalesce(cond, F.lit(False)))
              for name, cond in keys.items()}
 
     # One shuffle partition per bucket; the window below keeps this partitioning.
-    bucketed = (df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order_cols), F.lit(n_buckets)))
-                  .repartition(n_buckets, _BUCKET))
+    bucketed = (df.withColumn(_HASH, F.xxhash64(*order_cols))
+                  .withColumn(_BUCKET, F.shiftrightunsigned(_HASH, 64 - bits))
+                  .repartition(2 ** bits, _BUCKET))
     for name, flag in flags.items():
         bucketed = bucketed.withColumn(f"__flag_{name}", flag.cast("long"))
 
     in_bucket = (Window.partitionBy(_BUCKET)
-                 .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+                 .orderBy(_HASH, *[F.col(c).asc_nulls_first() for c in order_cols])
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = bucketed
     for name in flags:
@@ -71,7 +63,7 @@ def number_rows(df: DataFrame, keys: Mapping[str, Column | None] | str,
 
     counts = bucketed.groupBy(_BUCKET).agg(
         *[F.sum(f"__flag_{name}").alias(f"__count_{name}") for name in flags])
-    # The bucket table has at most n_buckets rows, so one task can order it.
+    # The bucket table has one row per bucket, so one task can order it.
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _BUCKET,

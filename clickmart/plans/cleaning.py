@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.money import integer_text, micros_to_currency
-from clickmart.operators.keys import buckets_for_bytes, number_rows
+from clickmart.operators.keys import number_rows
 from clickmart.operators.relational import null_safe_join_condition
 from clickmart.plans import model
 from clickmart.sources.schemas import CLEAN_SCHEMAS, SALES
-from clickmart.sources.tables import stage, stored_bytes
+from clickmart.sources.tables import stage
 
 
 def build_sales(sales_by_sku: DataFrame, sales_report: DataFrame) -> DataFrame:
@@ -96,8 +96,7 @@ def keyed_hits(all_sessions: DataFrame) -> DataFrame:
     hits = stage(model.distinct_hits(
         all_sessions.withColumnRenamed("transactionid", "oldtransactionid")), "hits")
     return number_rows(hits, {"actionid": None, "transactionid": model.is_purchase()},
-                       order_by=list(hits.columns),
-                       buckets=buckets_for_bytes(hits.sparkSession, stored_bytes(hits)))
+                       order_by=list(hits.columns))
 
 
 def transactions_from_hits(hits: DataFrame) -> DataFrame:
@@ -115,15 +114,9 @@ def transactions_from_hits(hits: DataFrame) -> DataFrame:
 
 
 def sessions_from_hits(hits: DataFrame) -> DataFrame:
-    """Distinct visit-level tuples (with the hit's transaction) and their session ids.
-
-    When the hits are stored, their size bounds the tuples' and sets how many
-    buckets the numbering uses.
-    """
+    """Distinct visit-level tuples (with the hit's transaction) and their session ids."""
     tuples = hits.select(*model.SESSION_COLUMNS, "transactionid").distinct()
-    nbytes = stored_bytes(hits)
-    numbered = number_rows(tuples, "sessionid",
-                           buckets=buckets_for_bytes(hits.sparkSession, nbytes) if nbytes else None)
+    numbered = number_rows(tuples, "sessionid")
     return numbered.select(*[f.name for f in CLEAN_SCHEMAS["sessions"].fields])
 
 
@@ -141,8 +134,14 @@ def actions_from_hits(hits: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def build_transactions(all_sessions: DataFrame) -> DataFrame:
-    """The clean transactions table from the hits."""
-    return transactions_from_hits(keyed_hits(all_sessions))
+    """The clean transactions table from the hits.
+
+    Only purchases are numbered. They keep the order they have among all hits, so their ids
+    are those that ``keyed_hits`` gives.
+    """
+    hits = model.distinct_hits(all_sessions.withColumnRenamed("transactionid", "oldtransactionid"))
+    purchases = stage(hits.where(model.is_purchase()), "purchases")
+    return transactions_from_hits(number_rows(purchases, "transactionid", order_by=list(hits.columns)))
 
 
 def build_sessions(all_sessions: DataFrame) -> DataFrame:
@@ -164,10 +163,13 @@ def prune_analytics(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
     """Distinct analytics rows of known visitors, unused columns dropped, numbers typed.
 
     ``visitstarttime`` goes first, then rows are made distinct, then four more
-    columns go, so rows that differed only there stay repeated.
+    columns go, so rows that differed only there stay repeated. Dealing rows out
+    by all their columns before that leaves the visitor join free to split a
+    crawler's rows over several tasks.
     """
-    known = analytics.join(model.known_visitors(all_sessions), "fullvisitorid", "left_semi")
-    distinct = known.drop("visitstarttime").distinct()
+    known = analytics.join(all_sessions.select("fullvisitorid"), "fullvisitorid", "left_semi")
+    known = known.drop("visitstarttime")
+    distinct = known.repartition(*known.columns).distinct()
     return distinct.select(
         "visitid", "date", "fullvisitorid", "channelgrouping",
         integer_text("units_sold").alias("units_sold"),

@@ -4,34 +4,41 @@ Analytics holds many visits the hit table lacks. For visitors the model
 already knows, those visits' purchases become new transactions, and each new
 transaction gets session rows carrying the visit's date and time on site.
 
-The merge is an upsert that is safe to repeat: "new" means absent from the
-*current* sessions table, so once a merge's sessions are stored a second run
-over the same input finds nothing left to add. New keys continue after the
-current maxima.
+The merge is an upsert that is safe to repeat. A purchase is new when its visit
+is absent from the hit table and its raw tuple (visit, revenue, units, price)
+was not merged before, so a purchase that arrives later on a merged visit is
+still added. New keys continue after the current maxima.
+
+The stored model is one commit log: the base tables first, then one batch per
+merge. A batch holds its transactions, sessions and raw tuples together and
+counts only once it is committed, so a run that stops half way leaves nothing
+behind and the next one completes it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.money import integer_text
-from clickmart.operators.keys import buckets_for_bytes, next_key, number_rows
+from clickmart.operators.keys import next_key, number_rows
+from clickmart.operators.relational import null_safe_join_condition
 from clickmart.plans import model
-from clickmart.sources.schemas import TRANSACTIONS
-from clickmart.sources.tables import stage, stored_bytes
+from clickmart.sources import increments
+from clickmart.sources.schemas import ANALYTICS, CLEAN_SCHEMAS, TRANSACTIONS
+from clickmart.sources.tables import stage
 
 
 def analytics_new_visits(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
     """Visits of known visitors that analytics holds and the hit table lacks.
 
     ``analytics_rows`` counts the visit's distinct analytics rows, ignoring
-    ``visitstarttime``. Rows are made distinct before the visitor joins.
+    ``visitstarttime``. Most rows belong to unknown visitors or known visits, so
+    the joins come before rows are made distinct.
     """
-    rows = analytics.drop("visitstarttime").distinct()
-    new_rows = model.new_visit_rows(rows, all_sessions)
+    new_rows = model.new_visit_rows(analytics.drop("visitstarttime"), all_sessions).distinct()
     return new_rows.groupBy(*model.VISIT).agg(F.count(F.lit(1)).alias("analytics_rows")) \
         .select("visitid", "fullvisitorid", "analytics_rows")
 
@@ -44,58 +51,105 @@ def analytics_new_transactions(analytics: DataFrame, all_sessions: DataFrame) ->
 
 @dataclass
 class MergeResult:
-    """Rows a merge appends: new transactions and new sessions."""
+    """Rows a merge appends: new transactions and sessions, and the purchases behind them."""
 
     transactions: DataFrame
     sessions: DataFrame
+    purchases: DataFrame
+
+
+def _absent_from(rows: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose tuple of ``columns`` is not in ``known``; NULLs are equal."""
+    known = known.select(*[F.col(c).alias(f"known_{c}") for c in columns])
+    return rows.join(known, null_safe_join_condition(rows, known, [(c, f"known_{c}") for c in columns]),
+                     "left_anti")
 
 
 def merge_analytics(analytics: DataFrame, all_sessions: DataFrame, transactions: DataFrame,
-                    sessions: DataFrame) -> MergeResult:
+                    sessions: DataFrame, merged: DataFrame | None = None) -> MergeResult:
     """New transactions and session rows from analytics, keyed after the current maxima.
 
-    * Candidate visits: analytics visits of visitors known to the hit table that
-      are absent from the current ``sessions`` table.
-    * One transaction per distinct purchase tuple of such a visit.
-    * One session row per distinct (visit, new transaction, date, time on site)
-      where date and time on site come from that visit's analytics rows.
+    * One transaction per distinct purchase tuple of an analytics visit that the hit
+      table lacks, by a visitor it knows.
+    * One session row per distinct (visit, transaction, date, time on site), where date
+      and time on site come from that visit's analytics rows.
+
+    ``merged`` holds the purchase tuples of earlier merges with their transaction ids.
+    They are not added again; only session rows that their visits still lack are.
     """
-    visitors = model.known_visitors(all_sessions)
-    present = sessions.select(*model.VISIT).where(
-        "visitid IS NOT NULL AND fullvisitorid IS NOT NULL").distinct()
-
-    tuples = (analytics.where(model.is_analytics_purchase())
-              .select(*model.ANALYTICS_PURCHASE_TUPLE).distinct()
-              .where("visitid IS NOT NULL AND fullvisitorid IS NOT NULL")
-              .join(visitors, "fullvisitorid", "left_semi")
-              .join(present, model.VISIT, "left_anti"))
-    tx_start = next_key(transactions, "transactionid")
+    tuples = model.new_visit_purchase_tuples(analytics, all_sessions)
+    if merged is not None:
+        tuples = _absent_from(tuples, merged, list(model.ANALYTICS_PURCHASE_TUPLE))
     # Numbering and the session rows both read the new tuples: store them once.
-    tuples = stage(tuples, "new-purchase-tuples")
-    buckets = buckets_for_bytes(tuples.sparkSession, stored_bytes(tuples))
-    numbered = number_rows(tuples, "transactionid", start=tx_start,
-                           order_by=model.ANALYTICS_PURCHASE_TUPLE, buckets=buckets)
-    new_tx = _transactions_from_tuples(numbered)
-
-    # Only visits that gained a transaction need their dates; that set is small,
-    # so the semi-join is a cheap filter over the analytics scan.
-    purchase_visits = numbered.select(*model.VISIT).distinct()
+    numbered = stage(number_rows(stage(tuples, "new-purchase-tuples"), "transactionid",
+                                 start=next_key(transactions, "transactionid"),
+                                 order_by=model.ANALYTICS_PURCHASE_TUPLE), "new-purchases")
+    linked = numbered.select(*model.VISIT, "transactionid")
+    if merged is not None:
+        linked = linked.unionByName(merged.select(*model.VISIT, "transactionid"))
+    # Only visits with a purchase need their dates; that set is small, so the semi-join is
+    # a cheap filter over the analytics scan.
     visit_days = (analytics.select(*model.VISIT, "date",
                                    integer_text("timeonsite").alias("timeonsite"))
-                  .join(purchase_visits, model.VISIT, "left_semi")
+                  .join(linked.select(*model.VISIT), model.VISIT, "left_semi")
                   .distinct())
-    session_rows = (numbered.select(*model.VISIT, "transactionid")
-                    .join(visit_days, model.VISIT)
-                    .distinct())
-    s_start = next_key(sessions, "sessionid")
-    new_sessions = number_rows(session_rows, "sessionid", start=s_start,
-                               order_by=[*model.VISIT, "transactionid", "date", "timeonsite"],
-                               buckets=buckets)
-    return MergeResult(
-        transactions=new_tx,
-        sessions=new_sessions.select("sessionid", "visitid", "fullvisitorid", "transactionid",
-                                     "date", "timeonsite"),
-    )
+    columns = [*model.VISIT, "transactionid", "date", "timeonsite"]
+    session_rows = linked.join(visit_days, model.VISIT).select(*columns).distinct()
+    if merged is not None:
+        session_rows = _absent_from(session_rows, sessions, columns)
+    new_sessions = number_rows(stage(session_rows, "new-session-rows"), "sessionid",
+                               start=next_key(sessions, "sessionid"), order_by=columns)
+    return MergeResult(_transactions_from_tuples(numbered),
+                       new_sessions.select("sessionid", *columns), numbered)
+
+
+@dataclass
+class StoredModel:
+    """The clean transactions and sessions as a commit log holds them, and what was merged."""
+
+    transactions: DataFrame
+    sessions: DataFrame
+    merged: DataFrame
+
+
+def _log_rows(transactions: DataFrame, sessions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """All rows of one batch in one table, so that they are committed together."""
+    parts = {"transaction": transactions, "session": sessions, "purchase": purchases}
+    rows = [df.select(*[F.struct(*df.columns).alias(name) if name == kind else
+                        F.lit(None).cast(other.schema).alias(name) for name, other in parts.items()])
+            for kind, df in parts.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def store_base(log_dir: str, transactions: DataFrame, sessions: DataFrame) -> None:
+    """Commit the clean tables as the log's first batch, unless it has one."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ANALYTICS.fields
+                        if f.name in model.ANALYTICS_PURCHASE_TUPLE)
+    none = transactions.sparkSession.createDataFrame([], f"{columns}, transactionid long")
+    increments.append(_log_rows(transactions, sessions, none), log_dir, 0)
+
+
+def stored_model(spark: SparkSession, log_dir: str, latest_only: bool = False) -> StoredModel:
+    """The tables of the log, or only what its latest batch added."""
+    log = increments.read(spark, log_dir, latest_only=latest_only)
+    part = lambda name: log.where(F.col(name).isNotNull()).select(f"{name}.*")
+    sessions = part("session")
+    return StoredModel(part("transaction"),
+                       sessions.select(*[c for c in CLEAN_SCHEMAS["sessions"].names if c in sessions.columns]),
+                       part("purchase"))
+
+
+def merge_into(spark: SparkSession, log_dir: str, analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
+    """Merge analytics into the stored model; returns the session rows this run appended."""
+    stored = stored_model(spark, log_dir)
+    new = merge_analytics(analytics, all_sessions, stored.transactions, stored.sessions, stored.merged)
+    sessions = new.sessions.select(*[
+        (F.col(f.name) if f.name in new.sessions.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in CLEAN_SCHEMAS["sessions"].fields])
+    batch = max(increments.committed(spark, log_dir)) + 1
+    increments.append(_log_rows(new.transactions, sessions,
+                                new.purchases.select(*model.ANALYTICS_PURCHASE_TUPLE, "transactionid")), log_dir, batch)
+    return stored_model(spark, log_dir, latest_only=True).sessions
 
 
 def _transactions_from_tuples(numbered: DataFrame) -> DataFrame:

@@ -64,10 +64,11 @@ def known_visits(all_sessions: DataFrame) -> DataFrame:
 def new_visit_rows(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
     """Analytics rows of known visitors on visits the hit table lacks.
 
-    Both joins are on keys reduced to distinct values first. A pair with a
-    NULL part never matches a hit-table visit; such rows are dropped.
+    The visitor ids are joined as they are: with an aggregate under the join,
+    adaptive execution could not split a crawler's rows. A pair with a NULL
+    part never matches a hit-table visit; such rows are dropped.
     """
-    return rows_of_new_visits(analytics, known_visitors(all_sessions), known_visits(all_sessions))
+    return rows_of_new_visits(analytics, all_sessions.select("fullvisitorid"), known_visits(all_sessions))
 
 
 def rows_of_new_visits(analytics: DataFrame, visitors: DataFrame, visits: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def avg_session_quantity_by_geo(all_sessions: DataFrame, analytics: DataFrame,
     _check_geo(geo)
     purchases = model.all_purchases(all_sessions, analytics).select(
         "fullvisitorid", F.coalesce("quantity", F.lit(0)).alias("q"))
-    idle = (model.distinct_hits(all_sessions).where(~model.is_purchase())
+    idle = (all_sessions.where(~model.is_purchase())
             .select(*model.SESSION_COLUMNS).distinct()
             .select("fullvisitorid", F.lit(0).alias("q")))
     terms = purchases.unionByName(idle).groupBy("fullvisitorid").agg(
@@ -82,6 +82,22 @@ def avg_session_quantity_by_geo(all_sessions: DataFrame, analytics: DataFrame,
     return per_geo.select(geo, round_ratio(F.col("q_sum"), F.col("terms"), 2).alias("average"))
 
 
+def revenue_by_date(all_sessions: DataFrame, analytics: DataFrame) -> DataFrame:
+    """Purchases and their revenue per local date, from both sources.
+
+    A hit purchase counts on its own date, an analytics purchase on the first
+    date its visit shows. Revenue is NULL on dates where no purchase has any.
+    """
+    from_hits = model.hit_purchases(model.distinct_hits(all_sessions)).select(
+        "date", micros_to_currency("totaltransactionrevenue").alias("revenue"))
+    tuples = model.analytics_purchase_amounts(model.new_visit_purchase_tuples(analytics, all_sessions))
+    first_days = analytics.groupBy(*model.VISIT).agg(F.min("date").alias("date"))
+    from_analytics = tuples.join(first_days, model.VISIT).select(
+        "date", F.col("totaltransactionrevenue").alias("revenue"))
+    return from_hits.unionByName(from_analytics).groupBy("date").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("revenue").cast(MONEY).alias("totaltransactionrevenue"))
+
+
 def geo_summary(all_sessions: DataFrame, analytics: DataFrame) -> DataFrame:
     """Per country of a visitor: visitors, purchases, revenue and revenue share.
 
@@ -534,3 +550,16 @@ b AS (SELECT p.sku, p.name, CAST(coalesce(u.units, 0) AS BIGINT) AS units_bought
       FROM products p LEFT JOIN bought u ON u.productsku = p.sku
       WHERE p.orderedquantity > p.stocklevel)
 SELECT * FROM b ORDER BY units_bought DESC, sku"""
+
+REVENUE_BY_DATE_SQL = f"""WITH {model.PURCHASES_CTE_SQL.strip()},
+dated AS (
+  SELECT date, {model.sql_money('totaltransactionrevenue')} AS revenue
+  FROM hits WHERE {model.PURCHASE_SQL}
+  UNION ALL
+  SELECT (SELECT min(a.date) FROM analytics a
+          WHERE a.visitid = t.visitid AND a.fullvisitorid = t.fullvisitorid),
+         COALESCE({model.sql_money('TRY_CAST(revenue AS DECIMAL(38,0))')},
+                  CAST(TRY_CAST(units_sold AS INTEGER) * {model.sql_money('unit_price')} AS DECIMAL(18,2)))
+  FROM new_tuples t)
+SELECT date, count(*) AS purchases, CAST(sum(revenue) AS DECIMAL(18,2)) AS totaltransactionrevenue
+FROM dated GROUP BY date"""

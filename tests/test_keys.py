@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from clickmart import jobs
 from clickmart.operators.keys import append_with_new_keys, number_rows
+from clickmart.plans import cleaning, model
+from clickmart.sources.tables import raw_tables
 
 from oracle import run_sql
 
@@ -19,6 +21,23 @@ def test_number_rows_is_dense_and_independent_of_partitioning(spark):
     assert {(r.v, r.w, r.k) for r in one} == {(r.v, r.w, r.k) for r in many}
 
 
+def test_keys_do_not_depend_on_the_number_of_buckets(spark):
+    rows = spark.range(0, 500).select((F.col("id") % 250).alias("v"), (F.col("id") % 7).alias("w")).distinct()
+    numbered = [{tuple(r) for r in number_rows(rows, "k", buckets=n).collect()} for n in (1, 8, 200)]
+    assert numbered[0] == numbered[1] == numbered[2]
+
+
+def test_transaction_ids_do_not_depend_on_the_cluster(spark, small_dir):
+    hits = cleaning.keyed_hits(raw_tables(spark, small_dir).all_sessions)
+    carried = {tuple(r) for r in cleaning.transactions_from_hits(hits).collect()}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        assert {tuple(r) for r in jobs.build_transactions(spark, small_dir).collect()} == carried
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def test_conditional_numbering_leaves_others_null(spark):
     base = spark.range(0, 50)
     out = number_rows(base, {"all_rows": None, "even": F.col("id") % 2 == 0}).collect()
@@ -69,10 +88,13 @@ def test_each_action_links_to_the_session_of_its_hit(spark, medium_dir):
     assert sorted(r.actionid for r in rows) == list(range(1, len(rows) + 1))
     _, hits = run_sql(medium_dir, "SELECT count(*) FROM (SELECT DISTINCT * FROM all_sessions)")
     assert len(rows) == hits[0][0]
-    linked = actions.join(sessions.select("sessionid", F.col("visitid").alias("s_visitid")),
-                          "sessionid")
-    assert linked.count() == len(rows)
-    assert linked.where(F.col("visitid") != F.col("s_visitid")).count() == 0
+    # The whole session tuple and the transaction must be those of the hit itself.
+    hits = {r.actionid: r for r in cleaning.keyed_hits(raw_tables(spark, medium_dir).all_sessions).collect()}
+    by_id = {r.sessionid: r for r in sessions.collect()}
+    for action in rows:
+        hit, session = hits[action.actionid], by_id[action.sessionid]
+        assert [session[c] for c in (*model.SESSION_COLUMNS, "transactionid")] == \
+               [hit[c] for c in (*model.SESSION_COLUMNS, "transactionid")]
 
 
 def test_clean_model_keys_hold_after_the_merge(spark, medium_dir):

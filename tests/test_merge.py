@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 import pandas as pd
+from pyspark.sql import functions as F
 
-from clickmart.operators.edits import append_rows
+from clickmart import jobs
 from clickmart.plans import cleaning, merge
 from clickmart.sources.tables import raw_tables
 
@@ -58,9 +63,38 @@ def test_merge_appends_keys_after_maxima_and_matches_definition(spark, medium_di
             r.transactionid)
     assert {k + (len(v),) for k, v in got.items()} == _brute_force_sessions(medium_dir)
 
-    # A second run over the merged model adds nothing.
-    merged_tx = append_rows(tx, new_tx)
-    merged_sessions = append_rows(sessions, new_sessions)
-    again = merge.merge_analytics(t.analytics, t.all_sessions, merged_tx, merged_sessions)
-    assert again.transactions.count() == 0
-    assert again.sessions.count() == 0
+
+def test_a_second_run_adds_nothing_and_late_purchases_are_added(spark, medium_dir, scratch):
+    t = raw_tables(spark, medium_dir)
+    first = jobs.merge_analytics(spark, medium_dir, scratch).collect()
+    stored = merge.stored_model(spark, scratch)
+    before = stored.transactions.count(), stored.sessions.count()
+    assert len(first) > 0
+    assert jobs.merge_analytics(spark, medium_dir, scratch).count() == 0
+    stored = merge.stored_model(spark, scratch)
+    assert (stored.transactions.count(), stored.sessions.count()) == before
+
+    # Another purchase on a visit that was merged already.
+    visit = first[0]
+    late = (t.analytics.where((F.col("visitid") == visit.visitid) & (F.col("fullvisitorid") == visit.fullvisitorid))
+            .limit(1).withColumn("units_sold", F.lit("77")).withColumn("revenue", F.lit("1230000")))
+    added = merge.merge_into(spark, scratch, late, t.all_sessions).collect()
+    assert {(r.visitid, r.fullvisitorid) for r in added} == {(visit.visitid, visit.fullvisitorid)}
+    after = merge.stored_model(spark, scratch)
+    assert after.transactions.count() == before[0] + 1
+    assert after.transactions.agg(F.max("transactionid")).first()[0] == before[0] + 1
+
+
+def test_a_batch_without_its_commit_marker_is_merged_again(spark, small_dir, scratch):
+    jobs.merge_analytics(spark, small_dir, scratch)
+    whole = merge.stored_model(spark, scratch)
+    want = {tuple(r) for r in whole.transactions.collect()}, {tuple(r) for r in whole.sessions.collect()}
+    # What a run leaves that stopped while writing its merge: the base, and files with no marker.
+    stopped = tempfile.mkdtemp(prefix="clickmart-test-")
+    for name in os.listdir(scratch):
+        unfinished = not name.startswith("batch-" + "0" * 12)
+        shutil.copytree(f"{scratch}/{name}", f"{stopped}/{name}",
+                        ignore=shutil.ignore_patterns("*_SUCCESS*") if unfinished else None)
+    jobs.merge_analytics(spark, small_dir, stopped)
+    again = merge.stored_model(spark, stopped)
+    assert ({tuple(r) for r in again.transactions.collect()}, {tuple(r) for r in again.sessions.collect()}) == want

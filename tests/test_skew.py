@@ -6,11 +6,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmart import jobs
 from clickmart.plans import cleaning, merge, pipeline, profiling, reports
+from clickmart.session import work_dir
 from clickmart.sources.schemas import ALL_SESSIONS, ANALYTICS, PRODUCTS, SALES_BY_SKU, SALES_REPORT
-from clickmart.sources.tables import table_path
+from clickmart.sources.tables import raw_tables, stage, table_path
 
 from oracle import assert_same_rows
 
@@ -103,8 +105,9 @@ def test_hot_visit_actions_link_once(spark, skewed_dir):
     assert len(hot) >= 1000 and len(set(hot)) > 1
 
 
-def test_adaptive_execution_splits_the_hot_visit_join(spark, skewed_dir):
-    """With thresholds scaled down to this data, the hits-to-sessions join is split."""
+@pytest.fixture()
+def split_small_partitions(spark):
+    """Adaptive execution with its thresholds scaled down to the test's rows."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -114,17 +117,28 @@ def test_adaptive_execution_splits_the_hot_visit_join(spark, skewed_dir):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     previous = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        actions = jobs.build_actions(spark, skewed_dir)
-        assert len(actions.collect()) == 3000
-        plan = actions._jdf.queryExecution().executedPlan().toString()
-        assert "isFinalPlan=true" in plan
-        assert "skew=true" in plan, plan
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in previous.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_adaptive_execution_splits_hot_joins(spark, skewed_dir, split_small_partitions):
+    """One visit holds a third of the hits, one crawler a third of analytics."""
+    t = raw_tables(spark, skewed_dir)
+    hits = stage(cleaning.keyed_hits(t.all_sessions), "hits")
+    sessions = stage(cleaning.sessions_from_hits(hits), "sessions")
+    # Enough distinct rows to be worth splitting, in several files: one file's rows stay together.
+    analytics = (t.analytics.withColumn("more", F.explode(F.sequence(F.lit(1), F.lit(20))))
+                 .withColumn("visitnumber", F.col("visitnumber") + F.col("more")).drop("more").repartition(8))
+    analytics.write.parquet(path := work_dir(spark, "analytics"))
+    analytics = spark.read.parquet(path)
+    for df in (cleaning.actions_from_hits(hits, sessions), cleaning.prune_analytics(analytics, t.all_sessions),
+               merge.analytics_new_visits(analytics, t.all_sessions)):
+        assert "skew=true" in _final_plan(df)
