@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from clickmart.llm.textarrays import ASCII_SEPARATORS, TextBlock, distinct_in_rows, lowered, mix, ngrams, text_blocks
+from clickmart.llm.textarrays import ASCII_SEPARATORS, TextBlock, distinct_in_rows, mix, ngrams, text_blocks
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -87,7 +87,7 @@ class BenchmarkIndex:
 def index_items(ids: list, texts: list[str | None]) -> BenchmarkIndex:
     """Index one block of items. Items under five words have no shingles and match nothing."""
     hashes, cuts = [], [0]
-    for _, _, block in text_blocks(lowered(pa.array(texts, pa.large_string()))):
+    for _, _, block in text_blocks(pa.array(texts, pa.large_string()), lower=True):
         own, bounds = distinct_in_rows(*shingles(block), block.rows)
         hashes.append(own)
         cuts.extend((bounds[1:] + cuts[-1] - bounds[0]).tolist())
@@ -143,7 +143,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = CONTAI
             index = shared.value
             for batch in batches:
                 ids = batch.column("doc_id")
-                for first, _, block in text_blocks(lowered(batch.column("text"))):
+                for first, _, block in text_blocks(batch.column("text"), lower=True):
                     leaks = _leaks_of(block, index, least)
                     yield pa.record_batch(
                         [ids.take(pa.array([first + row for row, _, _ in leaks], pa.int64())),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.components import connected_components
-from clickmart.llm.textarrays import ASCII_SEPARATORS, TextBlock, distinct_in_rows, lowered, mix, ngrams, text_blocks
+from clickmart.llm.textarrays import ASCII_SEPARATORS, TextBlock, distinct_in_rows, mix, ngrams, text_blocks
 from clickmart.sources.tables import stage
 
 SHINGLE_WORDS = 5
@@ -72,7 +72,7 @@ def signatures(documents: DataFrame, bands: int, rows: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             high, low, found = [], [], []
-            for _, _, block in text_blocks(lowered(batch.column("text"))):
+            for _, _, block in text_blocks(batch.column("text"), lower=True):
                 grams, cuts = shingle_sets(block)
                 full = np.flatnonzero(np.diff(cuts))
                 table = np.zeros((block.rows, bands), dtype=np.uint64)
@@ -106,7 +106,7 @@ def link_members(texts: pa.Array, bands: np.ndarray, band: int, copies: np.ndarr
     different sides are compared. The neighbour is the first member of the linked part.
     """
     grams, sizes = [], []
-    for _, _, block in text_blocks(lowered(texts)):
+    for _, _, block in text_blocks(texts, lower=True):
         own, cuts = shingle_sets(block)
         grams.append(own)
         sizes.append(np.diff(cuts))

@@ -131,10 +131,19 @@ class TextBlock:
         return np.searchsorted(self.starts, positions, side="right") - 1
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, TextBlock]]:
+def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of the texts of a column, and its bytes."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    return offsets, np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
+
+
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES,
+                lower: bool = False) -> Iterator[tuple[int, int, TextBlock]]:
     """Cut a column of texts into blocks: (first row, row after the last, block).
 
-    NULL reads as the empty text. Binary values are taken as they are.
+    NULL reads as the empty text. Binary values are taken as they are. With ``lower``, texts
+    are brought to lower case, block by block.
     """
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
         column = column.cast(pa.large_binary()).fill_null(b"")
@@ -142,15 +151,16 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
+    offsets, data = _buffers(column)
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        starts = offsets[first:last + 1]
-        yield first, last, TextBlock(data[starts[0]:starts[-1]], starts - starts[0])
+        if lower:
+            starts, own = _buffers(lowered(column.slice(first, last - first)))
+        else:
+            starts, own = offsets[first:last + 1], data
+        yield first, last, TextBlock(own[starts[0]:starts[-1]], starts - starts[0])
         first = last
 
 

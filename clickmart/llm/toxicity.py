@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.labels import fit_curve
-from clickmart.llm.textarrays import ASCII_SEPARATORS, Spans, TextBlock, lowered, mix, text_blocks
+from clickmart.llm.textarrays import ASCII_SEPARATORS, Spans, TextBlock, mix, text_blocks
 from clickmart.sources.tables import stage
 
 TOKEN_BITS = 20
@@ -55,7 +55,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((3, size), dtype=np.int32)
     for batch in batches:
         label = batch.column("label").fill_null(-1).to_numpy(zero_copy_only=False)
-        for first, last, block in text_blocks(lowered(batch.column("text"))):
+        for first, last, block in text_blocks(batch.column("text"), lower=True):
             words, tokens = _tokens(block)
             keys = np.sort(((words.row << TOKEN_BITS) | tokens).ravel())
             if not len(keys):
@@ -134,7 +134,7 @@ def find_segments(documents: DataFrame, scores: np.ndarray) -> DataFrame:
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
         for batch in batches:
             counts, passages = [], []
-            for _, _, block in text_blocks(lowered(batch.column("text"))):
+            for _, _, block in text_blocks(batch.column("text"), lower=True):
                 words, tokens = _tokens(block)
                 value = shared.value[tokens].max(axis=0) if len(words) else np.zeros(0)
                 cuts = np.searchsorted(words.row, np.arange(block.rows + 1))
