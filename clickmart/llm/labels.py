@@ -12,19 +12,25 @@ def fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds))
 
 
-def training_labels(labels: DataFrame, label: str, held_out: Column) -> DataFrame:
+# Labelled documents to learn from, about: a few megabytes of ids, which every task gets.
+TRAINING_ROWS = 200_000
+
+
+def training_labels(labels: DataFrame, label: str, held_out: Column, most: int = TRAINING_ROWS) -> DataFrame:
     """One (doc_id, label) row per labelled document outside the held-out fold.
 
-    A document labelled twice counts as positive if any of its labels is.
+    A document labelled twice counts as positive if any of its labels is. Of more than
+    ``most`` documents, a sample of about that many is taken by a hash of the id, so the
+    result can be sent to the texts instead of moving the texts.
     """
-    known = F.col(label).isNotNull() & F.col("doc_id").isNotNull()
-    return (labels.where(known & ~held_out).groupBy("doc_id")
-                  .agg(F.max(F.col(label).cast("int")).alias("label")))
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out)
+    known = known.where(sampled("doc_id", most / max(known.count(), 1), seed=1))
+    return known.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
 
 
-def sampled(key: str, share: float) -> Column:
-    """True for about this share of the rows, always the same ones."""
-    return F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
+def sampled(key: str, share: float, seed: int) -> Column:
+    """True for about this share of the rows, always the same ones for a seed."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1_000_000)) < F.lit(min(share, 1.0) * 1_000_000)
 
 
 def fit_curve(margins: np.ndarray, positive: np.ndarray,

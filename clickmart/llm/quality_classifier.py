@@ -7,7 +7,7 @@ labelled documents, the document's vector is brought to length one, and a linear
 hinge-loss model is fitted by dual coordinate descent. A logistic curve fitted on part of
 the sample turns margins into scores.
 
-The log-count ratios come from every labelled training row. The hinge-loss fit uses a
+The log-count ratios come from every training row (see ``labels.TRAINING_ROWS``). The hinge-loss fit uses a
 sample of about ``SAMPLE_ROWS`` of them, chosen by a hash of the id. The model is two
 arrays of ``2**FEATURE_BITS`` numbers, whatever the size of the corpus.
 """
@@ -136,12 +136,14 @@ def descend(vectors: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, siz
 def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit the model on ``documents`` (doc_id, text) with ``labels`` (doc_id, label 0 or 1).
 
+    ``labels`` comes from ``training_labels``, which bounds its size.
+
     With labels of one class only, or none, every text scores that class's smoothed share.
     """
-    share = min(1.0, sample_rows / max(labels.count(), 1))
-    labelled = (documents.select(F.col("doc_id"), F.col("text")).join(labels, "doc_id")
+    share = sample_rows / max(labels.count(), 1)
+    labelled = (documents.select(F.col("doc_id"), F.col("text")).join(F.broadcast(labels), "doc_id")
                          .select(F.col("doc_id").cast("string").alias("doc_id"), "text", "label",
-                                 sampled("doc_id", share).alias("chosen")))
+                                 sampled("doc_id", share, seed=2).alias("chosen")))
     gathered = stage(labelled.mapInArrow(
         _gather, "feature int, bad long, good long, doc_id string, label int, held binary"),
         "quality-features")

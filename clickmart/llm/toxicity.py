@@ -82,7 +82,8 @@ def token_scores(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     The array has ``2**TOKEN_BITS`` numbers whatever the corpus size. Documents without a
     label count towards the prior only.
     """
-    texts = documents.select("doc_id", "text").join(labels, "doc_id", "left").select("text", "label")
+    texts = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id", "left").select(
+        "text", "label")
     counts = texts.mapInArrow(_count, "token int, toxic int, clean int, every int")
     counts = stage(counts.groupBy("token").agg(*[F.sum(c).alias(c) for c in ("toxic", "clean", "every")]),
                    "token-counts")
@@ -157,7 +158,8 @@ def find_segments(documents: DataFrame, scores: np.ndarray) -> DataFrame:
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score, passages) for every document, higher for toxic ones.
 
-    ``labels`` (doc_id, label) holds the rows to learn from. ``passages`` keeps segments
+    ``labels`` (doc_id, label) holds the rows to learn from; it comes from
+    ``training_labels``, which bounds its size. ``passages`` keeps segments
     that a clean text of that length would show less than once in twenty. Texts without a
     toxic token, NULL and empty ones among them, get the lowest score.
     """
