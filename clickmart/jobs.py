@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.plans import cleaning, merge, model, pipeline, profiling, reports
-from clickmart.session import checkpoint_dir, work_dir
+from clickmart.session import work_dir
 from clickmart.sources import exports, increments
 from clickmart.sources.tables import raw_tables, read_clean, stage, table_path, write_table
 from clickmart.streaming import channel_revenue, merge_stream
@@ -407,13 +407,17 @@ def merge_analytics(spark: SparkSession, tables_dir: str, model_dir: str | None
         "sessionid", "visitid", "fullvisitorid", "transactionid", "date", "timeonsite")
 
 
-def validate_clean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key violations of the merged clean model built from the raw tables."""
-    checkpoint_dir(spark)
+def _stored_model(spark: SparkSession, tables_dir: str, output_dir: str | None) -> cleaning.CleanModel:
+    """Build the merged clean model, write each table once, and read the tables back."""
     t = raw_tables(spark, tables_dir)
     result = pipeline.normalize(t.all_sessions, t.analytics, t.products, t.sales_by_sku,
                                 t.sales_report)
-    return pipeline.validate_clean_model(result.model.tables())
+    return pipeline.store_clean_model(result.model, output_dir or work_dir(spark, "clean-model"))
+
+
+def validate_clean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key violations of the merged clean model built from the raw tables."""
+    return pipeline.validate_clean_model(_stored_model(spark, tables_dir, None).tables())
 
 
 def validate_stored_model(spark: SparkSession, clean_dir: str) -> DataFrame:
@@ -427,15 +431,10 @@ def normalize_all(spark: SparkSession, tables_dir: str,
                   output_dir: str | None = None) -> DataFrame:
     """The whole flow; returns rows and key violations per clean table.
 
-    With ``output_dir`` the six tables are written there.
+    The six tables are written to ``output_dir``, or to a fresh shared folder, and the
+    stored copies are checked.
     """
-    checkpoint_dir(spark)
-    t = raw_tables(spark, tables_dir)
-    result = pipeline.normalize(t.all_sessions, t.analytics, t.products, t.sales_by_sku,
-                                t.sales_report)
-    if output_dir:
-        pipeline.store_clean_model(result.model, output_dir)
-    return pipeline.model_summary(result.model)
+    return pipeline.model_summary(_stored_model(spark, tables_dir, output_dir))
 
 
 # ---------------------------------------------------------------- streams

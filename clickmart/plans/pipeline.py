@@ -7,7 +7,6 @@ reports key violations without dropping rows or failing.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from clickmart.operators.edits import append_rows
 from clickmart.plans.cleaning import CleanModel, build_clean_model
 from clickmart.plans.merge import merge_analytics
 from clickmart.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
-from clickmart.sources.tables import stage, table_path, write_table
+from clickmart.sources.tables import read_clean, stage, table_path, write_table
 
 
 def validate_clean_model(tables: dict[str, DataFrame]) -> DataFrame:
@@ -70,10 +69,13 @@ def normalize(all_sessions: DataFrame, analytics: DataFrame, products: DataFrame
     return NormalizedModel(model, added_tx, added_sessions)
 
 
-def store_clean_model(model: CleanModel, output_dir: str) -> None:
-    """Write the six clean tables as new Parquet folders under ``output_dir``."""
+def store_clean_model(model: CleanModel, output_dir: str) -> CleanModel:
+    """Write the six clean tables as new Parquet folders under ``output_dir``; returns them as stored."""
+    stored = {}
     for name, df in model.tables().items():
         write_table(df, table_path(output_dir, name))
+        stored[name] = read_clean(df.sparkSession, output_dir, name)
+    return CleanModel(**stored)
 
 
 def model_summary(model: CleanModel) -> DataFrame:
@@ -95,12 +97,6 @@ def model_summary(model: CleanModel) -> DataFrame:
         F.coalesce("reference_violations", F.lit(0)).cast("long").alias("reference_violations"))
 
 
-def clean_table_paths(output_dir: str) -> dict[str, str]:
-    """Where ``store_clean_model`` puts each table."""
-    return {name: os.path.join(output_dir, f"{name}.parquet")
-            for name in ("visitors", "sessions", "actions", "transactions", "products", "sales")}
-
-
 # Reference SQL (DuckDB dialect): key violations of the merged clean model,
 # stated from the raw tables. Surrogate keys are unique and every session,
 # action and transaction is built from rows that carry its parent, so those
