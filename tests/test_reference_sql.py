@@ -36,6 +36,7 @@ CASES = [
     (jobs.backorder_lead_time, reports.BACKORDER_LEAD_TIME_SQL),
     (jobs.buyer_pageview_lift, reports.BUYER_PAGEVIEW_LIFT_SQL),
     (jobs.revenue_by_channel, reports.REVENUE_BY_CHANNEL_SQL),
+    (jobs.revenue_by_date, reports.REVENUE_BY_DATE_SQL),
     (jobs.category_revenue, reports.CATEGORY_REVENUE_SQL),
     (jobs.repeat_buyer_share, reports.REPEAT_BUYER_SHARE_SQL),
     (jobs.channel_by_country, reports.CHANNEL_BY_COUNTRY_SQL),
