@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.plans import cleaning, merge, model, pipeline, profiling, reports
+from clickmart.plans import cleaning, merge, model, pipeline, profiling, purchases, reports, visits
 from clickmart.session import work_dir
 from clickmart.sources import exports, increments
-from clickmart.sources.tables import raw_tables, read_clean, stage, table_path, write_table
+from clickmart.sources.tables import raw_tables, stage, table_path, write_table
 from clickmart.streaming import channel_revenue, merge_stream
 
 
@@ -422,9 +422,7 @@ def validate_clean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_stored_model(spark: SparkSession, clean_dir: str) -> DataFrame:
     """Key violations of a clean model already stored by ``normalize_all``."""
-    tables = {name: read_clean(spark, clean_dir, name)
-              for name in ("visitors", "sessions", "actions", "transactions", "products", "sales")}
-    return pipeline.validate_clean_model(tables)
+    return pipeline.validate_clean_model(pipeline.read_clean_model(spark, clean_dir).tables())
 
 
 def normalize_all(spark: SparkSession, tables_dir: str,
@@ -437,6 +435,59 @@ def normalize_all(spark: SparkSession, tables_dir: str,
     return pipeline.model_summary(_stored_model(spark, tables_dir, output_dir))
 
 
+def build_purchase_facts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                         clean_dir: str | None = None) -> DataFrame:
+    """One row per purchase with date, channel, location and product, for reports to read.
+
+    It is joined from the clean tables stored in ``clean_dir`` by ``normalize_all``; without
+    that folder they are built first.
+    """
+    clean = (pipeline.read_clean_model(spark, clean_dir) if clean_dir
+             else _stored_model(spark, tables_dir, None))
+    return _store(purchases.build_purchase_facts(clean), output_dir, "purchase_facts")
+
+
+def combine_visit_sources(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One central table of all visits of both sources, contradictions reconciled."""
+    t = raw_tables(spark, tables_dir)
+    return _store(visits.combine_visit_sources(t.all_sessions, t.analytics), output_dir, "visits")
+
+
+# ---------------------------------------------------------------- visitor behaviour
+
+def buyer_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each buyer came to their first purchase: channels, visits and days."""
+    t = raw_tables(spark, tables_dir)
+    return visits.buyer_journeys(t.all_sessions, t.analytics)
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new visitors who are active in later months."""
+    t = raw_tables(spark, tables_dir)
+    return visits.visitor_retention(t.all_sessions, t.analytics)
+
+
+def products_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs that the same visitors view, with lift over chance, for cross-selling."""
+    return visits.products_viewed_together(raw_tables(spark, tables_dir).all_sessions)
+
+
+def page_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long visitors stay on each section of the site, and how often they leave from it."""
+    return visits.page_dwell_time(raw_tables(spark, tables_dir).all_sessions)
+
+
+def fill_missing_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases with missing totals estimated from their product revenue."""
+    return purchases.fill_missing_revenue(raw_tables(spark, tables_dir).all_sessions)
+
+
+def link_analytics_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytics purchases, which carry no SKU, linked to products by unit price."""
+    t = raw_tables(spark, tables_dir)
+    return purchases.link_analytics_products(t.analytics, t.all_sessions)
+
+
 # ---------------------------------------------------------------- streams
 
 # Files one micro-batch takes at most, so a backlog is merged in bounded steps.

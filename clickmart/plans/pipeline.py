@@ -7,9 +7,9 @@ reports key violations without dropping rows or failing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import quality
@@ -71,11 +71,14 @@ def normalize(all_sessions: DataFrame, analytics: DataFrame, products: DataFrame
 
 def store_clean_model(model: CleanModel, output_dir: str) -> CleanModel:
     """Write the six clean tables as new Parquet folders under ``output_dir``; returns them as stored."""
-    stored = {}
     for name, df in model.tables().items():
         write_table(df, table_path(output_dir, name))
-        stored[name] = read_clean(df.sparkSession, output_dir, name)
-    return CleanModel(**stored)
+    return read_clean_model(model.visitors.sparkSession, output_dir)
+
+
+def read_clean_model(spark: SparkSession, clean_dir: str) -> CleanModel:
+    """The six clean tables as ``store_clean_model`` wrote them."""
+    return CleanModel(**{f.name: read_clean(spark, clean_dir, f.name) for f in fields(CleanModel)})
 
 
 def model_summary(model: CleanModel) -> DataFrame:

@@ -39,24 +39,36 @@ def _geo_totals(all_sessions: DataFrame, analytics: DataFrame, geo: str) -> Data
 
 def revenue_by_geo(all_sessions: DataFrame, analytics: DataFrame, geo: str) -> DataFrame:
     """Total purchase revenue per city or country of the buyer; NULL is a group."""
-    totals = _geo_totals(all_sessions, analytics, geo)
+    return revenue_of_totals(_geo_totals(all_sessions, analytics, geo), geo)
+
+
+def revenue_of_totals(totals: DataFrame, geo: str) -> DataFrame:
+    """``revenue_by_geo`` from per-location totals."""
     return totals.select(geo, F.col("revenue").cast(MONEY).alias("totaltransactionrevenue"))
 
 
 def avg_quantity_by_geo(all_sessions: DataFrame, analytics: DataFrame, geo: str) -> DataFrame:
     """Mean quantity per purchase, rounded half away from zero to a whole number."""
-    totals = _geo_totals(all_sessions, analytics, geo)
+    return avg_quantity_of_totals(_geo_totals(all_sessions, analytics, geo), geo)
+
+
+def avg_quantity_of_totals(totals: DataFrame, geo: str) -> DataFrame:
+    """``avg_quantity_by_geo`` from per-location totals."""
     average = round_ratio(F.col("quantity_sum"), F.col("quantity_count"), 0)
     return totals.select(geo, average.cast("int").alias("average"))
 
 
 def revenue_share_by_geo(all_sessions: DataFrame, analytics: DataFrame, geo: str) -> DataFrame:
-    """Each location's share of all purchase revenue, percent with three decimals.
+    """Each location's share of all purchase revenue, percent with three decimals."""
+    return revenue_share_of_totals(_geo_totals(all_sessions, analytics, geo), geo)
+
+
+def revenue_share_of_totals(totals: DataFrame, geo: str) -> DataFrame:
+    """``revenue_share_by_geo`` from per-location totals.
 
     The total is summed over the per-location rows (one per city or country),
     a table small enough for one task; no cross join is needed.
     """
-    totals = _geo_totals(all_sessions, analytics, geo)
     grand = F.sum("revenue").over(Window.partitionBy())
     share = percent(F.col("revenue"), grand, 3)
     return totals.select(geo, share.alias("revenuepercent"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from clickmart import jobs
-from clickmart.plans import cleaning, merge, pipeline, profiling, reports
+from clickmart.plans import cleaning, merge, pipeline, profiling, purchases, reports, visits
 from clickmart.sources import exports
 from clickmart.streaming import channel_revenue, merge_stream
 
@@ -40,6 +40,13 @@ CASES = [
     (jobs.category_revenue, reports.CATEGORY_REVENUE_SQL),
     (jobs.repeat_buyer_share, reports.REPEAT_BUYER_SHARE_SQL),
     (jobs.channel_by_country, reports.CHANNEL_BY_COUNTRY_SQL),
+    (jobs.combine_visit_sources, visits.COMBINE_VISIT_SOURCES_SQL),
+    (jobs.buyer_journeys, visits.BUYER_JOURNEYS_SQL),
+    (jobs.visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (jobs.products_viewed_together, visits.PRODUCTS_VIEWED_TOGETHER_SQL),
+    (jobs.page_dwell_time, visits.PAGE_DWELL_TIME_SQL),
+    (jobs.fill_missing_revenue, purchases.FILL_MISSING_REVENUE_SQL),
+    (jobs.link_analytics_products, purchases.LINK_ANALYTICS_PRODUCTS_SQL),
     (jobs.build_sales, cleaning.BUILD_SALES_SQL),
     (jobs.build_products, cleaning.BUILD_PRODUCTS_SQL),
     (jobs.build_visitors, cleaning.BUILD_VISITORS_SQL),
