@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.plans import cleaning, merge, model, pipeline, profiling, purchases, reports, visits
+from clickmart.plans import cleaning, export_merge, merge, model, pipeline, profiling, purchases, reports, visits
 from clickmart.session import work_dir
 from clickmart.sources import exports, increments
 from clickmart.sources.tables import raw_tables, stage, table_path, write_table
@@ -422,7 +422,7 @@ def validate_clean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_stored_model(spark: SparkSession, clean_dir: str) -> DataFrame:
     """Key violations of a clean model already stored by ``normalize_all``."""
-    return pipeline.validate_clean_model(pipeline.read_clean_model(spark, clean_dir).tables())
+    return pipeline.validate_clean_model(export_merge.stored_model(spark, clean_dir).tables())
 
 
 def normalize_all(spark: SparkSession, tables_dir: str,
@@ -435,6 +435,19 @@ def normalize_all(spark: SparkSession, tables_dir: str,
     return pipeline.model_summary(_stored_model(spark, tables_dir, output_dir))
 
 
+def merge_session_exports(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+    """Bring newly arrived hit exports into the stored clean model.
+
+    Returns the visitors that this run touched. ``clean_dir`` holds the tables that
+    ``normalize_all`` stored; without it they are built first, in a fresh shared folder.
+    """
+    t = raw_tables(spark, tables_dir)
+    if clean_dir is None:
+        clean_dir = work_dir(spark, "clean-model")
+        _stored_model(spark, tables_dir, clean_dir)
+    return export_merge.merge_exports(spark, clean_dir, t.session_export_lines, t.all_sessions)
+
+
 def build_purchase_facts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          clean_dir: str | None = None) -> DataFrame:
     """One row per purchase with date, channel, location and product, for reports to read.
@@ -442,7 +455,7 @@ def build_purchase_facts(spark: SparkSession, tables_dir: str, output_dir: str |
     It is joined from the clean tables stored in ``clean_dir`` by ``normalize_all``; without
     that folder they are built first.
     """
-    clean = (pipeline.read_clean_model(spark, clean_dir) if clean_dir
+    clean = (export_merge.stored_model(spark, clean_dir) if clean_dir
              else _stored_model(spark, tables_dir, None))
     return _store(purchases.build_purchase_facts(clean), output_dir, "purchase_facts")
 

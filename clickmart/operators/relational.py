@@ -38,14 +38,11 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame,
     return cond
 
 
-def row_equality_condition(left: DataFrame, right: DataFrame,
-                           pairs: Sequence[tuple[str, str]]) -> Column:
-    """``(x, y) = (x, y)`` as SQL means it: a NULL field never matches."""
-    cond = None
-    for a, b in pairs:
-        term = left[a] == right[b]
-        cond = term if cond is None else cond & term
-    return cond
+def absent_from(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose tuple of ``columns`` is not in ``known``; NULLs are equal."""
+    known = known.select(*[F.col(c).alias(f"known_{c}") for c in columns])
+    return rows.join(known, null_safe_join_condition(rows, known, [(c, f"known_{c}") for c in columns]),
+                     "left_anti")
 
 
 def anti_join_not_in(df: DataFrame, subquery: DataFrame, col: str, sub_col: str) -> DataFrame:
@@ -83,23 +80,6 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def key_overlap(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct non-NULL keys of ``a`` and ``b`` side by side with shared counts.
-
-    Each side is reduced to distinct keys before the join, so repeated keys
-    never multiply.
-    """
-    ka = a.select(*keys).dropna().distinct().withColumn("__in_a", F.lit(1))
-    kb = b.select(*keys).dropna().distinct().withColumn("__in_b", F.lit(1))
-    both = ka.join(kb, list(keys), "full_outer")
-    return both.agg(
-        F.count("__in_a").alias("left_keys"),
-        F.count("__in_b").alias("right_keys"),
-        F.count_if(F.col("__in_a").isNotNull() & F.col("__in_b").isNotNull()).alias("shared_keys"),
-        F.count(F.lit(1)).alias("all_keys"),
-    )
-
-
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Positional ``INTERSECT``: distinct rows present in both; NULLs match each other."""
     return a.intersect(b)

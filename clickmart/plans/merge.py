@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.money import integer_text
 from clickmart.operators.keys import next_key, number_rows
-from clickmart.operators.relational import null_safe_join_condition
+from clickmart.operators.relational import absent_from
 from clickmart.plans import model
 from clickmart.sources import increments
 from clickmart.sources.schemas import ANALYTICS, CLEAN_SCHEMAS, TRANSACTIONS
@@ -58,13 +58,6 @@ class MergeResult:
     purchases: DataFrame
 
 
-def _absent_from(rows: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows whose tuple of ``columns`` is not in ``known``; NULLs are equal."""
-    known = known.select(*[F.col(c).alias(f"known_{c}") for c in columns])
-    return rows.join(known, null_safe_join_condition(rows, known, [(c, f"known_{c}") for c in columns]),
-                     "left_anti")
-
-
 def merge_analytics(analytics: DataFrame, all_sessions: DataFrame, transactions: DataFrame,
                     sessions: DataFrame, merged: DataFrame | None = None) -> MergeResult:
     """New transactions and session rows from analytics, keyed after the current maxima.
@@ -79,7 +72,7 @@ def merge_analytics(analytics: DataFrame, all_sessions: DataFrame, transactions:
     """
     tuples = model.new_visit_purchase_tuples(analytics, all_sessions)
     if merged is not None:
-        tuples = _absent_from(tuples, merged, list(model.ANALYTICS_PURCHASE_TUPLE))
+        tuples = absent_from(tuples, merged, list(model.ANALYTICS_PURCHASE_TUPLE))
     # Numbering and the session rows both read the new tuples: store them once.
     numbered = stage(number_rows(stage(tuples, "new-purchase-tuples"), "transactionid",
                                  start=next_key(transactions, "transactionid"),
@@ -96,7 +89,7 @@ def merge_analytics(analytics: DataFrame, all_sessions: DataFrame, transactions:
     columns = [*model.VISIT, "transactionid", "date", "timeonsite"]
     session_rows = linked.join(visit_days, model.VISIT).select(*columns).distinct()
     if merged is not None:
-        session_rows = _absent_from(session_rows, sessions, columns)
+        session_rows = absent_from(session_rows, sessions, columns)
     new_sessions = number_rows(stage(session_rows, "new-session-rows"), "sessionid",
                                start=next_key(sessions, "sessionid"), order_by=columns)
     return MergeResult(_transactions_from_tuples(numbered),
@@ -113,12 +106,7 @@ class StoredModel:
 
 
 def _log_rows(transactions: DataFrame, sessions: DataFrame, purchases: DataFrame) -> DataFrame:
-    """All rows of one batch in one table, so that they are committed together."""
-    parts = {"transaction": transactions, "session": sessions, "purchase": purchases}
-    rows = [df.select(*[F.struct(*df.columns).alias(name) if name == kind else
-                        F.lit(None).cast(other.schema).alias(name) for name, other in parts.items()])
-            for kind, df in parts.items()]
-    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+    return increments.together({"transaction": transactions, "session": sessions, "purchase": purchases})
 
 
 def store_base(log_dir: str, transactions: DataFrame, sessions: DataFrame) -> None:
@@ -132,11 +120,10 @@ def store_base(log_dir: str, transactions: DataFrame, sessions: DataFrame) -> No
 def stored_model(spark: SparkSession, log_dir: str, latest_only: bool = False) -> StoredModel:
     """The tables of the log, or only what its latest batch added."""
     log = increments.read(spark, log_dir, latest_only=latest_only)
-    part = lambda name: log.where(F.col(name).isNotNull()).select(f"{name}.*")
-    sessions = part("session")
-    return StoredModel(part("transaction"),
+    sessions = increments.part(log, "session")
+    return StoredModel(increments.part(log, "transaction"),
                        sessions.select(*[c for c in CLEAN_SCHEMAS["sessions"].names if c in sessions.columns]),
-                       part("purchase"))
+                       increments.part(log, "purchase"))
 
 
 def merge_into(spark: SparkSession, log_dir: str, analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Append-only increment logs for streaming sinks.
+"""Append-only increment logs for streaming sinks and merges.
 
 A micro-batch writes its rows to a fresh folder named after the batch id
 and a random attempt label; Spark's commit writes ``_SUCCESS`` there only
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,3 +65,20 @@ def read(spark: SparkSession, log_dir: str, before: int | None = None,
     if not ids:
         return None
     return spark.read.parquet(*[batches[b] for b in ids])
+
+
+def together(parts: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several tables as one, so that they are committed as one batch.
+
+    Each table becomes a struct column, which is NULL on the rows of the others.
+    """
+    def widened(name, df):
+        return df.select(*[F.struct(*df.columns).alias(name) if other == name else
+                           F.lit(None).cast(table.schema).alias(other) for other, table in parts.items()])
+
+    return reduce(DataFrame.unionByName, [widened(name, df) for name, df in parts.items()])
+
+
+def part(log: DataFrame, name: str) -> DataFrame:
+    """One of the tables that ``together`` put in a log."""
+    return log.where(F.col(name).isNotNull()).select(f"{name}.*")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from clickmart import jobs
-from clickmart.plans import cleaning, merge, pipeline, profiling, purchases, reports, visits
+from clickmart.plans import cleaning, export_merge, merge, pipeline, profiling, purchases, reports, visits
 from clickmart.sources import exports
 from clickmart.streaming import channel_revenue, merge_stream
 
@@ -47,6 +47,7 @@ CASES = [
     (jobs.page_dwell_time, visits.PAGE_DWELL_TIME_SQL),
     (jobs.fill_missing_revenue, purchases.FILL_MISSING_REVENUE_SQL),
     (jobs.link_analytics_products, purchases.LINK_ANALYTICS_PRODUCTS_SQL),
+    (jobs.merge_session_exports, export_merge.MERGE_SESSION_EXPORTS_SQL),
     (jobs.build_sales, cleaning.BUILD_SALES_SQL),
     (jobs.build_products, cleaning.BUILD_PRODUCTS_SQL),
     (jobs.build_visitors, cleaning.BUILD_VISITORS_SQL),
