@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmart.operators.relational import count_distinct_tuples
-
 
 def _all_set(cols: Sequence[str]) -> Column:
     cond = F.col(cols[0]).isNotNull()

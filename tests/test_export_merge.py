@@ -7,7 +7,6 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickmart import jobs
 from clickmart.plans import cleaning, export_merge, model
@@ -48,9 +47,7 @@ def test_merge_updates_every_table_and_a_second_run_changes_nothing(spark, mediu
     hits = t.all_sessions.unionByName(good)
     assert after["visitors"] == _rows(cleaning.build_visitors(hits))
     assert after["products"] == _rows(cleaning.build_products(t.products, hits))
-    # As many sessions and actions as a build from all hits would give.
-    visits = model.distinct_hits(hits)
-    assert len(after["actions"]) == visits.count()
+    assert len(after["actions"]) == model.distinct_hits(hits).count()
 
     assert jobs.merge_session_exports(spark, medium_dir, clean_dir).count() == 0
     assert _tables(spark, clean_dir) == after
