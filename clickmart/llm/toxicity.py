@@ -126,10 +126,11 @@ def maximal_segments(position: np.ndarray, value: np.ndarray, gap_cost: float =
     return [(int(a), int(b), after - before) for a, b, before, after in found]
 
 
-def find_segments(documents: DataFrame, scores: np.ndarray) -> DataFrame:
-    """(doc_id, n_words, passages) per document; a passage has begin and end as word numbers
-    (end exclusive) and its score. Texts without words have no passages."""
+def find_segments(documents: DataFrame, scores: np.ndarray, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, carried..., n_words, passages) per document; a passage has begin and end as word
+    numbers (end exclusive) and its score. Texts without words have no passages."""
     shared = documents.sparkSession.sparkContext.broadcast(scores)
+    own_columns = ("doc_id", *carried)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
@@ -147,23 +148,25 @@ def find_segments(documents: DataFrame, scores: np.ndarray) -> DataFrame:
                     passages.append([{"begin": a, "end": b + 1, "score": s} for a, b, s in
                                      maximal_segments(own - cuts[k], value[own])] if len(own) else [])
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(np.concatenate([*counts, []]).astype(np.int64)),
-                 pa.array(passages, kind)], names=["doc_id", "n_words", "passages"])
+                [*map(batch.column, own_columns), pa.array(np.concatenate([*counts, []]).astype(np.int64)),
+                 pa.array(passages, kind)], names=[*own_columns, "n_words", "passages"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {kind}, n_words long, passages array<struct<begin:int,end:int,score:double>>")
+    kinds = ", ".join(f"{c} {documents.schema[c].dataType.simpleString()}" for c in own_columns)
+    return documents.select(*own_columns, "text").mapInArrow(
+        scan, f"{kinds}, n_words long, passages array<struct<begin:int,end:int,score:double>>")
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score, passages) for every document, higher for toxic ones.
+def score_toxicity(documents: DataFrame, labels: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, carried..., score, passages) for every document, higher for toxic ones.
+
+    ``carried`` names further columns of ``documents`` to return.
 
     ``labels`` (doc_id, label) holds the rows to learn from; it comes from
     ``training_labels``, which bounds its size. ``passages`` keeps segments
     that a clean text of that length would show less than once in twenty. Texts without a
     toxic token, NULL and empty ones among them, get the lowest score.
     """
-    found = stage(find_segments(documents, token_scores(documents, labels)), "toxic-segments")
+    found = stage(find_segments(documents, token_scores(documents, labels), carried), "toxic-segments")
     best = F.coalesce(F.array_max(F.transform("passages", lambda p: p["score"])), F.lit(0.0))
     found = found.withColumn("best", best)
     clean = found.join(labels.where("label = 0"), "doc_id", "left_semi")
@@ -185,4 +188,4 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
                               steps["count"].to_numpy(dtype=float))
     score = 1 / (1 + F.exp(-(F.col("surprise") * slope + offset)))
     significant = F.filter("passages", lambda p: expected(p["score"]) < 0.05)
-    return found.select("doc_id", score.alias("score"), significant.alias("passages"))
+    return found.select("doc_id", *carried, score.alias("score"), significant.alias("passages"))

@@ -19,15 +19,22 @@ from clickmart.sources.tables import stage, table_path
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not rejected; rows that share an id, NULL too, go together."""
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id"))
-    return documents.join(rejected, documents["doc_id"].eqNullSafe(F.col("rejected_id")), "left_anti")
+    """Documents that are not among the rejected (doc_id, text_key).
+
+    The key is a hash of the text: ids can be NULL or repeated, and other texts under the
+    same id stay.
+    """
+    rejected = rejected.select(F.col("doc_id").alias("rejected_id"), F.col("text_key").alias("rejected_text"))
+    same = (documents["doc_id"].eqNullSafe(F.col("rejected_id"))
+            & (F.xxhash64(documents["text"]) == F.col("rejected_text")))
+    return documents.join(rejected, same, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a significant toxic passage, as learned from the labels."""
     labels = training_labels(spark.read.parquet(table_path(sf_dir, "labels")), "toxic", fold("doc_id", 3) == 1)
-    return _without(docs, toxicity.score_toxicity(docs, labels).where(F.col("score") >= TOXICITY_THRESHOLD))
+    scored = toxicity.score_toxicity(docs.withColumn("text_key", F.xxhash64("text")), labels, carried=("text_key",))
+    return _without(docs, scored.where(F.col("score") >= TOXICITY_THRESHOLD))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,13 +50,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates.join_near_duplicates(docs).where("class_id <> doc_id"))
+    """Keep one document of each group of near-duplicates: the smallest id, NULL only if there is no other.
+
+    Rows are numbered for this, so that ones with a NULL or repeated id are told apart.
+    """
+    rows = stage(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates.join_near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    linked = stage(classes.where("n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
+                          .join(rows.select("row", "doc_id"), "row"), "linked-documents")
+    kept = linked.groupBy("class_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(linked.join(kept, "row", "left_anti").select("row"), "row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, decontamination.find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return _without(docs, leaks.select("doc_id.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
