@@ -33,11 +33,13 @@ BLOCK_MEMBERS = 1024
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL,
                  most_hashes: int = MOST_HASHES) -> tuple[int, int]:
-    """(bands, rows per band): the most selective bands that reach the recall at the threshold."""
-    best = (1, 1)
+    """(bands, rows per band): the most selective bands that reach the recall at the threshold.
+
+    Low thresholds need more than ``most_hashes`` even with one row per band, and get them.
+    """
     for rows in range(1, most_hashes + 1):
         bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows)) if similarity < 1 else 1
-        if bands * rows > most_hashes:
+        if rows > 1 and bands * rows > most_hashes:
             break
         best = (bands, rows)
     return best

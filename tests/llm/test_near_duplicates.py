@@ -64,6 +64,9 @@ def test_equals_all_pairs(spark, monkeypatch):
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.995)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.995 and bands * rows <= near_duplicates.MOST_HASHES
+    for similarity in (0.01, 0.05):
+        bands, rows = choose_bands(similarity, 0.995)
+        assert 1 - (1 - similarity ** rows) ** bands >= 0.995
 
 
 def test_odd_rows(spark):
