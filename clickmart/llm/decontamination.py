@@ -84,8 +84,11 @@ class BenchmarkIndex:
     classes: list[SizeClass]
 
 
-def index_items(ids: list, texts: list[str | None]) -> BenchmarkIndex:
-    """Index one block of items. Items under five words have no shingles and match nothing."""
+def index_items(ids: list, texts: list[str | None], containment: float = CONTAINMENT) -> BenchmarkIndex:
+    """Index one block of items, to be found where a text holds at least this share of them.
+
+    Items under five words have no shingles and match nothing.
+    """
     hashes, cuts = [], [0]
     for _, _, block in text_blocks(pa.array(texts, pa.large_string()), lower=True):
         own, bounds = distinct_in_rows(*shingles(block), block.rows)
@@ -97,7 +100,7 @@ def index_items(ids: list, texts: list[str | None]) -> BenchmarkIndex:
     classes = []
     for k in sorted(set(level[sizes > 0].tolist())):
         items = np.flatnonzero((level == k) & (sizes > 0))
-        shared = CONTAINMENT * sizes[items].min()
+        shared = containment * sizes[items].min()
         least = shared / (2 * 2**k + sizes[items].min() - shared)
         count = math.ceil(math.log(1 - RECALL) / math.log(1 - least))
         factors = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
@@ -137,7 +140,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = CONTAI
     def search(k: int) -> DataFrame:
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").collect()
         shared = documents.sparkSession.sparkContext.broadcast(
-            index_items([r.item_id for r in rows], [r.text for r in rows]))
+            index_items([r.item_id for r in rows], [r.text for r in rows], least))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value

@@ -34,3 +34,14 @@ def test_equals_all_pairs(spark):
         got = find_leaks(docs.repartition(3), bench, items_per_block=per_block).collect()
         assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
     assert find_leaks(docs, bench.limit(0)).count() == find_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_finds_small_shares_when_asked(spark):
+    rng = random.Random(4)
+    prose = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+    items = [prose(12) for _ in range(200)]
+    docs = spark.createDataFrame([(k, " ".join(prose(40) + item[:7] + prose(40))) for k, item in enumerate(items)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, bench, least=0.3).collect()}
+    assert found == {(k, k) for k in range(200)}
