@@ -42,3 +42,18 @@ def test_bad_hosts_take_their_documents_along(spark):
     kept = Counter(r.host for r in judge_documents(docs).where("kept").collect())
     assert kept == {"fine": 300, "tiny": 1}
     assert judge_documents(docs.limit(0)).count() == 0
+
+
+def test_junk_that_passes_the_rules_counts_against_its_host(spark):
+    prose = " ".join(f"word{k}" for k in range(30))
+    junk = {  # made up for this test
+        "symbols": " ".join(f"### word{k}" for k in range(30)),
+        "lines": "\n".join([*(f"these are words of line{k}" for k in range(9)), *["menu"] * 9]),
+        "short": " ".join(f"{a} {b}{a}" for a in "abcdef" for b in "ghijk"),
+        "long": " ".join(f"averyveryverylongword{k}" for k in range(30))}
+    fine = {"prose": prose, "unspaced": " ".join(chr(0x4E00 + k) * 15 for k in range(30))}
+    rows = [(host, text) for host, text in (junk | fine).items() for _ in range(60)] + [("prose", junk["symbols"])]
+    docs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, source string, text string")
+    judged = judge_documents(docs).collect()
+    assert not any(r.base_failed for r in judged)
+    assert Counter(r.host for r in judged if r.kept) == {"prose": 61, "unspaced": 60}
