@@ -1,7 +1,7 @@
 """Runnable document jobs: each takes (spark, tables_dir) and returns its result.
 
-``tables_dir`` holds the tables ``documents``, ``labels``, ``pages`` and ``benchmark`` as
-Parquet. Every job reads its whole table.
+``tables_dir`` holds the tables ``documents``, ``labels``, ``pages``, ``benchmark`` and
+``embeddings`` as Parquet. Every job reads its whole table.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm import (
-    decontamination, host_rules, line_dedup, near_duplicates, packing, quality_classifier, secret_scan,
-    substring_dedup, toxicity, warc)
+    decontamination, host_rules, line_dedup, mixing, near_duplicates, packing, quality_classifier, secret_scan,
+    substring_dedup, toxicity, vector_codes, warc)
 from clickmart.llm.labels import fold, training_labels
 from clickmart.sources.tables import table_path
 
@@ -100,3 +100,13 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of each document and how many documents it is linked to."""
     return near_duplicates.join_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as the numbers of its parts' nearest codebook entries, with the error made."""
+    return vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources have set weights."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
