@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.plans import cleaning, export_merge, merge, model, pipeline, profiling, purchases, reports, visits
+from clickmart.plans import cleaning, export_merge, merge, pipeline, profiling, purchases, reports, stored_model, visits
 from clickmart.session import work_dir
-from clickmart.sources import exports, increments
-from clickmart.sources.tables import raw_tables, stage, table_path, write_table
+from clickmart.sources import exports
+from clickmart.sources.tables import raw_tables, table_path, write_table
 from clickmart.streaming import channel_revenue, merge_stream
 
 
@@ -390,62 +390,68 @@ def analytics_new_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     return merge.analytics_new_transactions(t.analytics, t.all_sessions)
 
 
-def merge_analytics(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def merge_analytics(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Merge analytics into the stored clean transactions and sessions.
 
     Returns the session rows that this run appended, keyed after the current maximum.
-    ``model_dir`` holds the stored tables as a commit log (``merge.stored_model`` reads
-    them); it is filled from the hits on the first run. Without it, a fresh folder under
-    the session's checkpoint folder is used.
+    ``clean_dir`` holds the stored model; tables that it lacks are built from the hits first.
+    Without it, a fresh folder under the session's checkpoint folder is used.
     """
     t = raw_tables(spark, tables_dir)
-    model_dir = model_dir or work_dir(spark, "merged-model")
-    if 0 not in increments.committed(spark, model_dir):
-        hits = stage(cleaning.keyed_hits(t.all_sessions), "keyed-hits")
-        merge.store_base(model_dir, cleaning.transactions_from_hits(hits), cleaning.sessions_from_hits(hits))
-    return merge.merge_into(spark, model_dir, t.analytics, t.all_sessions).select(
+    clean_dir = clean_dir or work_dir(spark, "clean-model")
+    pipeline.store_hit_tables(clean_dir, t.all_sessions, ("transactions", "sessions"))
+    batch = stored_model.merge_deliveries(spark, clean_dir, t.all_sessions, analytics=t.analytics)
+    return stored_model.StoredModel(spark, clean_dir).merged("session", batch or 0).select(
         "sessionid", "visitid", "fullvisitorid", "transactionid", "date", "timeonsite")
 
 
-def _stored_model(spark: SparkSession, tables_dir: str, output_dir: str | None) -> cleaning.CleanModel:
-    """Build the merged clean model, write each table once, and read the tables back."""
+def _normalized(spark: SparkSession, tables_dir: str, clean_dir: str | None) -> stored_model.StoredModel:
+    """The merged clean model of ``clean_dir``; what it lacks is built from the raw tables."""
     t = raw_tables(spark, tables_dir)
-    result = pipeline.normalize(t.all_sessions, t.analytics, t.products, t.sales_by_sku,
-                                t.sales_report)
-    return pipeline.store_clean_model(result.model, output_dir or work_dir(spark, "clean-model"))
+    return pipeline.normalize(clean_dir or work_dir(spark, "clean-model"), t.all_sessions, t.analytics, t.products,
+                              t.sales_by_sku, t.sales_report)
 
 
 def validate_clean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key violations of the merged clean model built from the raw tables."""
-    return pipeline.validate_clean_model(_stored_model(spark, tables_dir, None).tables())
+    return pipeline.validate_clean_model(_normalized(spark, tables_dir, None).tables().tables())
 
 
 def validate_stored_model(spark: SparkSession, clean_dir: str) -> DataFrame:
     """Key violations of a clean model already stored by ``normalize_all``."""
-    return pipeline.validate_clean_model(export_merge.stored_model(spark, clean_dir).tables())
+    return pipeline.validate_clean_model(stored_model.StoredModel(spark, clean_dir).tables().tables())
 
 
 def normalize_all(spark: SparkSession, tables_dir: str,
                   output_dir: str | None = None) -> DataFrame:
     """The whole flow; returns rows and key violations per clean table.
 
-    The six tables are written to ``output_dir``, or to a fresh shared folder, and the
-    stored copies are checked.
+    The six tables are stored in ``output_dir``, or in a fresh shared folder, and read with
+    ``stored_model.StoredModel``. After a stop, running it again completes the same folder.
     """
-    return pipeline.model_summary(_stored_model(spark, tables_dir, output_dir))
+    return pipeline.model_summary(_normalized(spark, tables_dir, output_dir).tables())
 
 
 def merge_session_exports(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Bring newly arrived hit exports into the stored clean model.
 
     Returns the visitors that this run touched. ``clean_dir`` holds the tables that
-    ``normalize_all`` stored; without it they are built first, in a fresh shared folder.
+    ``normalize_all`` stored; tables it lacks are built first.
     """
     t = raw_tables(spark, tables_dir)
-    if clean_dir is None:
-        clean_dir = work_dir(spark, "clean-model")
-        _stored_model(spark, tables_dir, clean_dir)
-    return export_merge.merge_exports(spark, clean_dir, t.session_export_lines, t.all_sessions)
+    model_dir = clean_dir or _normalized(spark, tables_dir, None).clean_dir
+    return export_merge.merge_exports(spark, model_dir, t.session_export_lines, t.all_sessions)
+
+
+def refresh_clean_model(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+    """Take new hit exports into the stored clean model and list how its purchases changed.
+
+    Analytics purchases of newly known visitors join, and those on visits that the new hits
+    cover leave. ``clean_dir`` is as in ``merge_session_exports``.
+    """
+    t = raw_tables(spark, tables_dir)
+    model_dir = clean_dir or _normalized(spark, tables_dir, None).clean_dir
+    return export_merge.refresh(spark, model_dir, t.session_export_lines, t.all_sessions)
 
 
 def build_purchase_facts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -455,9 +461,8 @@ def build_purchase_facts(spark: SparkSession, tables_dir: str, output_dir: str |
     It is joined from the clean tables stored in ``clean_dir`` by ``normalize_all``; without
     that folder they are built first.
     """
-    clean = (export_merge.stored_model(spark, clean_dir) if clean_dir
-             else _stored_model(spark, tables_dir, None))
-    return _store(purchases.build_purchase_facts(clean), output_dir, "purchase_facts")
+    clean = stored_model.StoredModel(spark, clean_dir) if clean_dir else _normalized(spark, tables_dir, None)
+    return _store(purchases.build_purchase_facts(clean.tables()), output_dir, "purchase_facts")
 
 
 def combine_visit_sources(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -507,29 +512,23 @@ def link_analytics_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 FILES_PER_BATCH = 256
 
 
-def stream_merge_analytics(spark: SparkSession, tables_dir: str,
-                           state_dir: str | None = None) -> DataFrame:
-    """Merge the analytics table, read as a stream, into the appended transactions.
+def stream_merge_analytics(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                           clean_dir: str | None = None) -> DataFrame:
+    """Merge the analytics table, read as a stream, into the stored clean model.
 
     The stream runs until everything that has arrived is merged, then stops;
-    rerunning with the same ``state_dir`` resumes from its checkpoint. The
-    result is every appended transaction.
+    rerunning with the same ``state_dir`` resumes from its checkpoint. The result is every
+    transaction that analytics brought. ``clean_dir`` is as in ``merge_analytics``, by default
+    a folder under ``state_dir``.
     """
     state = state_dir or work_dir(spark, "stream-merge-analytics")
+    clean_dir = clean_dir or f"{state}/model"
     t = raw_tables(spark, tables_dir)
+    pipeline.store_hit_tables(clean_dir, t.all_sessions, ("transactions", "sessions"))
     source = merge_stream.read_analytics_stream(spark, table_path(tables_dir, "analytics"),
                                                 files_per_batch=FILES_PER_BATCH)
-    first_key = cleaning_first_key(t.all_sessions)
-    query = merge_stream.start_merge_stream(
-        source, t.all_sessions, sink_dir=f"{state}/appended_transactions",
-        checkpoint_location=f"{state}/checkpoint", first_key=first_key)
-    query.awaitTermination()
-    return merge_stream.appended_transactions(spark, f"{state}/appended_transactions")
-
-
-def cleaning_first_key(all_sessions: DataFrame) -> int:
-    """One more than the largest transaction id the hit table's transactions take."""
-    return model.distinct_hits(all_sessions).where(model.is_purchase()).count() + 1
+    merge_stream.start_merge_stream(source, t.all_sessions, clean_dir, f"{state}/checkpoint").awaitTermination()
+    return merge_stream.appended_transactions(spark, clean_dir)
 
 
 def stream_channel_daily_revenue(spark: SparkSession, tables_dir: str,

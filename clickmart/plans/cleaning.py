@@ -2,8 +2,8 @@
 
 Six clean tables come out: ``visitors``, ``sessions``, ``actions``,
 ``transactions``, ``products`` and ``sales``. Each builder is a pure
-DataFrame-to-DataFrame function; ``normalize_all`` runs them in order,
-materializes the shared keyed hit table once, and stores the results.
+DataFrame-to-DataFrame function; ``plans.pipeline`` runs them in order and stores
+the results, with the keyed hit table that they share.
 
 Surrogate keys come from ``operators.keys.number_rows``: dense, unique, and
 stable across reruns because they depend only on row content.
@@ -197,30 +197,6 @@ class CleanModel:
                 "sales": self.sales}
 
 
-def build_clean_model(all_sessions: DataFrame, products: DataFrame, sales_by_sku: DataFrame,
-                      sales_report: DataFrame, checkpoint: bool = True) -> CleanModel:
-    """Every clean table from the raw exports (before the analytics merge).
-
-    The keyed hit table feeds three outputs, so it is stored once in the
-    session's shared checkpoint folder rather than recomputed; so are the
-    sessions, which both the actions and the merge read.
-    """
-    hits = keyed_hits(all_sessions)
-    if checkpoint:
-        hits = stage(hits, "keyed-hits")
-    sessions = sessions_from_hits(hits)
-    if checkpoint:
-        sessions = stage(sessions, "sessions")
-    return CleanModel(
-        visitors=build_visitors(all_sessions),
-        sessions=sessions,
-        actions=actions_from_hits(hits, sessions),
-        transactions=transactions_from_hits(hits),
-        products=build_products(products, all_sessions),
-        sales=build_sales(sales_by_sku, sales_report),
-    )
-
-
 # Reference SQL (DuckDB dialect) for the builders whose output is fully determined.
 
 BUILD_SALES_SQL = """SELECT s.productsku AS sku, s.total_ordered, r.sentimentscore, r.sentimentmagnitude

@@ -1,115 +1,60 @@
-"""Merge newly arrived hit exports into a stored clean model.
-
-The clean tables stay as they were written; each merge adds one batch to a commit log in
-their folder, and ``stored_model`` reads the tables with all batches applied. A batch holds
-its new hits with their transactions, sessions and actions, the visitors and product
-categories they change, and the lines that did not parse. It counts only once it is
-committed, so a stopped run leaves nothing behind. Merging the same lines again finds no
-new hit and commits nothing.
-"""
+"""Bring newly arrived hit exports into a stored clean model, and show what that changed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators.keys import next_key, number_rows
-from clickmart.operators.relational import absent_from
 from clickmart.plans import cleaning, model
-from clickmart.plans.pipeline import read_clean_model
-from clickmart.sources import increments
+from clickmart.plans.stored_model import StoredModel, merge_deliveries
 from clickmart.sources.exports import LOAD_SESSION_EXPORTS_SQL, parse_export_lines
 from clickmart.sources.schemas import ALL_SESSIONS, VISITORS
-from clickmart.sources.tables import stage
-
-RESULT = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in VISITORS.fields)}, " \
-         "is_new boolean, new_hits bigint, new_purchases bigint"
-
-
-def _log_dir(clean_dir: str) -> str:
-    return f"{clean_dir}/export_merges"
 
+TOUCHED = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in VISITORS.fields)}, " \
+          "is_new boolean, new_hits bigint, new_purchases bigint"
 
-def _latest(log: DataFrame, part: str, key: str) -> DataFrame:
-    """The rows of a part that the last batch to touch their key wrote."""
-    rows = log.where(F.col(part).isNotNull())
-    return rows.groupBy(F.col(f"{part}.{key}").alias("key")).agg(
-        F.max_by(part, "batch").alias(part)).select(f"{part}.*")
 
+def _merge_lines(spark: SparkSession, clean_dir: str, lines: DataFrame, all_sessions: DataFrame) -> int | None:
+    parsed = parse_export_lines(lines)
+    return merge_deliveries(spark, clean_dir, all_sessions, hits=parsed.rows, quarantined=parsed.quarantine)
 
-def stored_model(spark: SparkSession, clean_dir: str) -> cleaning.CleanModel:
-    """The clean tables of ``clean_dir`` with every merged export applied."""
-    base = read_clean_model(spark, clean_dir)
-    log = increments.read(spark, _log_dir(clean_dir))
-    if log is None:
-        return base
-    visitors = _latest(log, "visitor", "fullvisitorid").select(*base.visitors.columns)
-    categories = _latest(log, "category", "productsku").select(
-        F.col("productsku").alias("sku"), F.col("productcategory").alias("changed"), F.lit(True).alias("is_changed"))
-    return cleaning.CleanModel(
-        visitors=base.visitors.join(visitors.select("fullvisitorid"), "fullvisitorid", "left_anti").unionByName(visitors),
-        sessions=base.sessions.unionByName(increments.part(log, "session")),
-        actions=base.actions.unionByName(increments.part(log, "action")),
-        transactions=base.transactions.unionByName(increments.part(log, "transaction")),
-        products=base.products.join(categories, "sku", "left").withColumn(
-            "productcategory", F.when(F.col("is_changed"), F.col("changed")).otherwise(F.col("productcategory")))
-        .select(*base.products.columns),
-        sales=base.sales)
 
+def merge_exports(spark: SparkSession, clean_dir: str, lines: DataFrame, all_sessions: DataFrame) -> DataFrame:
+    """Merge export lines into the model of ``clean_dir``; returns the visitors they touch.
 
-def _touched_visitors(hits: DataFrame, known: DataFrame) -> DataFrame:
-    """Visitors with a new hit: their profile over all hits, and what is new about them."""
+    New hits are the distinct good rows that neither the hit table nor an earlier merge
+    holds; bad lines are kept aside in the same batch.
+    """
+    batch = _merge_lines(spark, clean_dir, lines, all_sessions)
+    if batch is None:
+        return spark.createDataFrame([], TOUCHED)
+    stored = StoredModel(spark, clean_dir, until=batch)
+    hits = stored.merged("hit", batch)
+    known = all_sessions.select("fullvisitorid").unionByName(
+        StoredModel(spark, clean_dir, until=batch - 1).merged("hit").select("fullvisitorid"))
     new = hits.where("fullvisitorid IS NOT NULL").groupBy("fullvisitorid").agg(
         F.count(F.lit(1)).alias("new_hits"), F.count_if(model.is_purchase()).alias("new_purchases"))
-    before = known.join(hits.select("fullvisitorid"), "fullvisitorid", "left_semi").select(*hits.columns)
-    seen = before.select("fullvisitorid").distinct().withColumn("seen", F.lit(True))
-    return (model.visitor_profiles(before.unionByName(hits)).join(new, "fullvisitorid")
-            .join(seen, "fullvisitorid", "left")
+    seen = known.join(new.select("fullvisitorid"), "fullvisitorid", "left_semi").distinct().withColumn("seen", F.lit(True))
+    return (stored.merged("visitor", batch).join(new, "fullvisitorid").join(seen, "fullvisitorid", "left")
             .select(*VISITORS.names, F.col("seen").isNull().alias("is_new"), "new_hits", "new_purchases"))
 
 
-def _changed_categories(hits: DataFrame, known: DataFrame, products: DataFrame) -> DataFrame:
-    """(productsku, productcategory) of catalogue products whose category the new hits change."""
-    before = known.join(hits.select("productsku"), "productsku", "left_semi").select(*hits.columns)
-    found = model.sku_categories(before.unionByName(hits))
-    old = products.select("sku", F.col("productcategory").alias("old")).dropDuplicates(["sku"])
-    return found.join(old, found["productsku"] == old["sku"]).where(
-        ~F.col("old").eqNullSafe(F.col("productcategory"))).select("productsku", "productcategory")
+def refresh(spark: SparkSession, clean_dir: str, lines: DataFrame, all_sessions: DataFrame) -> DataFrame:
+    """Merge export lines, and list every purchase that the model held before or holds now.
 
-
-def merge_exports(spark: SparkSession, clean_dir: str, lines: DataFrame, all_sessions: DataFrame) -> DataFrame:
-    """Merge export lines into the model of ``clean_dir``; returns the visitors they touch.
-
-    New hits are the distinct good rows that neither the hit table nor an earlier merge
-    holds. Existing ids stay, new ones follow the current maxima. A new hit on a session
-    row that exists already is linked to it.
+    ``change`` is 'kept', 'added' or 'removed'; ``source`` tells whether hits or analytics
+    brought the purchase.
     """
-    parsed, log = parse_export_lines(lines), increments.read(spark, _log_dir(clean_dir))
-    known, bad = all_sessions, parsed.quarantine.distinct()
-    if log is not None:
-        known, bad = known.unionByName(increments.part(log, "hit")), bad.subtract(increments.part(log, "quarantined"))
-    hits = stage(parsed.rows.select(*ALL_SESSIONS.names).subtract(known), "new-hits")
-    bad = stage(bad, "quarantined-lines")
-    if hits.isEmpty() and bad.isEmpty():
-        return spark.createDataFrame([], RESULT)
-
-    current = stored_model(spark, clean_dir)
-    keyed = cleaning.keyed_hits(hits)
-    for key, table in (("actionid", current.actions), ("transactionid", current.transactions)):
-        keyed = keyed.withColumn(key, F.col(key) + F.lit(next_key(table, key) - 1))
-    keyed = stage(keyed, "keyed-new-hits")
-    session = [*model.SESSION_COLUMNS, "transactionid"]
-    tuples = stage(absent_from(keyed.select(*session).distinct(), current.sessions, session), "new-session-rows")
-    sessions = stage(number_rows(tuples, "sessionid", order_by=session, start=next_key(current.sessions, "sessionid"))
-                     .select(*current.sessions.columns), "new-sessions")
-    increments.append(increments.together({
-        "hit": hits, "quarantined": bad, "session": sessions,
-        "transaction": cleaning.transactions_from_hits(keyed),
-        "action": cleaning.actions_from_hits(keyed, current.sessions.unionByName(sessions)),
-        "visitor": _touched_visitors(hits, known),
-        "category": _changed_categories(hits, known, current.products),
-    }), _log_dir(clean_dir), max(increments.committed(spark, _log_dir(clean_dir)), default=-1) + 1)
-    return increments.part(increments.read(spark, _log_dir(clean_dir), latest_only=True), "visitor")
+    before = StoredModel(spark, clean_dir)
+    _merge_lines(spark, clean_dir, lines, all_sessions)
+    after = StoredModel(spark, clean_dir)
+    rows = before.transactions.withColumn("held", F.lit(1)).unionByName(after.transactions.withColumn("held", F.lit(2)))
+    columns = ["visitid", "fullvisitorid", "sku", "productquantity", "totaltransactionrevenue"]
+    states = rows.groupBy("transactionid").agg(F.sum("held").alias("held"), F.first(F.struct(*columns)).alias("purchase"))
+    from_analytics = after.merged("merged_purchase").select("transactionid", F.lit("analytics").alias("source"))
+    change = F.when(F.col("held") == 1, "removed").when(F.col("held") == 2, "added").otherwise("kept")
+    return states.join(from_analytics, "transactionid", "left").select(
+        change.alias("change"), F.coalesce("source", F.lit("hits")).alias("source"), "purchase.*")
 
 
 # Reference SQL (DuckDB dialect): the visitors that the first merge touches.
@@ -123,3 +68,29 @@ SELECT p.fullvisitorid, p.country, p.city, p.totalviews,
        count(*) AS new_hits, count(*) FILTER ({model.PURCHASE_SQL}) AS new_purchases
 FROM new_hits n JOIN profiles p ON p.fullvisitorid = n.fullvisitorid
 GROUP BY p.fullvisitorid, p.country, p.city, p.totalviews"""
+
+
+def _purchases_sql(hits: str) -> str:
+    """Reference SQL: the purchases of both sources, given the name of the hit table."""
+    tables = model.PURCHASES_CTE_SQL.replace("all_sessions", hits).strip()
+    return f"""WITH {tables}
+SELECT 'hits' AS source, visitid, fullvisitorid, productsku AS sku, productquantity,
+       {model.sql_money('totaltransactionrevenue')} AS totaltransactionrevenue, to_json(h) AS identity
+FROM hits h WHERE {model.PURCHASE_SQL}
+UNION ALL
+SELECT 'analytics', visitid, fullvisitorid, NULL, TRY_CAST(units_sold AS INTEGER),
+       COALESCE({model.sql_money('TRY_CAST(revenue AS DECIMAL(38,0))')},
+                CAST(TRY_CAST(units_sold AS INTEGER) * {model.sql_money('unit_price')} AS DECIMAL(18,2))), to_json(t)
+FROM new_tuples t"""
+
+
+REFRESH_CLEAN_MODEL_SQL = f"""WITH good AS ({LOAD_SESSION_EXPORTS_SQL}),
+every_hit AS (SELECT {_HIT_COLUMNS} FROM all_sessions UNION SELECT {_HIT_COLUMNS} FROM good),
+old AS ({_purchases_sql('all_sessions')}),
+new AS ({_purchases_sql('every_hit')})
+SELECT CASE WHEN old.identity IS NULL THEN 'added' WHEN new.identity IS NULL THEN 'removed' ELSE 'kept' END AS change,
+       COALESCE(old.source, new.source) AS source, COALESCE(old.visitid, new.visitid) AS visitid,
+       COALESCE(old.fullvisitorid, new.fullvisitorid) AS fullvisitorid, COALESCE(old.sku, new.sku) AS sku,
+       COALESCE(old.productquantity, new.productquantity) AS productquantity,
+       COALESCE(old.totaltransactionrevenue, new.totaltransactionrevenue) AS totaltransactionrevenue
+FROM old FULL JOIN new ON old.source = new.source AND old.identity = new.identity"""

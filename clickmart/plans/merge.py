@@ -1,34 +1,16 @@
-"""Merge the analytics export into the clean model.
+"""What the analytics export has to add to the clean model.
 
-Analytics holds many visits the hit table lacks. For visitors the model
-already knows, those visits' purchases become new transactions, and each new
-transaction gets session rows carrying the visit's date and time on site.
-
-The merge is an upsert that is safe to repeat. A purchase is new when its visit
-is absent from the hit table and its raw tuple (visit, revenue, units, price)
-was not merged before, so a purchase that arrives later on a merged visit is
-still added. New keys continue after the current maxima.
-
-The stored model is one commit log: the base tables first, then one batch per
-merge. A batch holds its transactions, sessions and raw tuples together and
-counts only once it is committed, so a run that stops half way leaves nothing
-behind and the next one completes it.
+Analytics holds many visits the hit table lacks. For visitors the model already knows, those
+visits' purchases become new transactions; ``plans.stored_model`` merges them into the stored
+tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.money import integer_text
-from clickmart.operators.keys import next_key, number_rows
-from clickmart.operators.relational import absent_from
 from clickmart.plans import model
-from clickmart.sources import increments
-from clickmart.sources.schemas import ANALYTICS, CLEAN_SCHEMAS, TRANSACTIONS
-from clickmart.sources.tables import stage
 
 
 def analytics_new_visits(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
@@ -49,104 +31,6 @@ def analytics_new_transactions(analytics: DataFrame, all_sessions: DataFrame) ->
         model.new_visit_purchase_tuples(analytics, all_sessions))
 
 
-@dataclass
-class MergeResult:
-    """Rows a merge appends: new transactions and sessions, and the purchases behind them."""
-
-    transactions: DataFrame
-    sessions: DataFrame
-    purchases: DataFrame
-
-
-def merge_analytics(analytics: DataFrame, all_sessions: DataFrame, transactions: DataFrame,
-                    sessions: DataFrame, merged: DataFrame | None = None) -> MergeResult:
-    """New transactions and session rows from analytics, keyed after the current maxima.
-
-    * One transaction per distinct purchase tuple of an analytics visit that the hit
-      table lacks, by a visitor it knows.
-    * One session row per distinct (visit, transaction, date, time on site), where date
-      and time on site come from that visit's analytics rows.
-
-    ``merged`` holds the purchase tuples of earlier merges with their transaction ids.
-    They are not added again; only session rows that their visits still lack are.
-    """
-    tuples = model.new_visit_purchase_tuples(analytics, all_sessions)
-    if merged is not None:
-        tuples = absent_from(tuples, merged, list(model.ANALYTICS_PURCHASE_TUPLE))
-    # Numbering and the session rows both read the new tuples: store them once.
-    numbered = stage(number_rows(stage(tuples, "new-purchase-tuples"), "transactionid",
-                                 start=next_key(transactions, "transactionid"),
-                                 order_by=model.ANALYTICS_PURCHASE_TUPLE), "new-purchases")
-    linked = numbered.select(*model.VISIT, "transactionid")
-    if merged is not None:
-        linked = linked.unionByName(merged.select(*model.VISIT, "transactionid"))
-    # Only visits with a purchase need their dates; that set is small, so the semi-join is
-    # a cheap filter over the analytics scan.
-    visit_days = (analytics.select(*model.VISIT, "date",
-                                   integer_text("timeonsite").alias("timeonsite"))
-                  .join(linked.select(*model.VISIT), model.VISIT, "left_semi")
-                  .distinct())
-    columns = [*model.VISIT, "transactionid", "date", "timeonsite"]
-    session_rows = linked.join(visit_days, model.VISIT).select(*columns).distinct()
-    if merged is not None:
-        session_rows = absent_from(session_rows, sessions, columns)
-    new_sessions = number_rows(stage(session_rows, "new-session-rows"), "sessionid",
-                               start=next_key(sessions, "sessionid"), order_by=columns)
-    return MergeResult(_transactions_from_tuples(numbered),
-                       new_sessions.select("sessionid", *columns), numbered)
-
-
-@dataclass
-class StoredModel:
-    """The clean transactions and sessions as a commit log holds them, and what was merged."""
-
-    transactions: DataFrame
-    sessions: DataFrame
-    merged: DataFrame
-
-
-def _log_rows(transactions: DataFrame, sessions: DataFrame, purchases: DataFrame) -> DataFrame:
-    return increments.together({"transaction": transactions, "session": sessions, "purchase": purchases})
-
-
-def store_base(log_dir: str, transactions: DataFrame, sessions: DataFrame) -> None:
-    """Commit the clean tables as the log's first batch, unless it has one."""
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ANALYTICS.fields
-                        if f.name in model.ANALYTICS_PURCHASE_TUPLE)
-    none = transactions.sparkSession.createDataFrame([], f"{columns}, transactionid long")
-    increments.append(_log_rows(transactions, sessions, none), log_dir, 0)
-
-
-def stored_model(spark: SparkSession, log_dir: str, latest_only: bool = False) -> StoredModel:
-    """The tables of the log, or only what its latest batch added."""
-    log = increments.read(spark, log_dir, latest_only=latest_only)
-    sessions = increments.part(log, "session")
-    return StoredModel(increments.part(log, "transaction"),
-                       sessions.select(*[c for c in CLEAN_SCHEMAS["sessions"].names if c in sessions.columns]),
-                       increments.part(log, "purchase"))
-
-
-def merge_into(spark: SparkSession, log_dir: str, analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
-    """Merge analytics into the stored model; returns the session rows this run appended."""
-    stored = stored_model(spark, log_dir)
-    new = merge_analytics(analytics, all_sessions, stored.transactions, stored.sessions, stored.merged)
-    sessions = new.sessions.select(*[
-        (F.col(f.name) if f.name in new.sessions.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in CLEAN_SCHEMAS["sessions"].fields])
-    batch = max(increments.committed(spark, log_dir)) + 1
-    increments.append(_log_rows(new.transactions, sessions,
-                                new.purchases.select(*model.ANALYTICS_PURCHASE_TUPLE, "transactionid")), log_dir, batch)
-    return stored_model(spark, log_dir, latest_only=True).sessions
-
-
-def _transactions_from_tuples(numbered: DataFrame) -> DataFrame:
-    """Numbered purchase tuples as rows of the clean transactions table."""
-    amounts = model.analytics_purchase_amounts(numbered, keep=["transactionid"])
-    return amounts.select(*[
-        (F.col(f.name) if f.name in amounts.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in TRANSACTIONS.fields])
-
-
 # Reference SQL (DuckDB dialect) for the merge inputs.
 
 ANALYTICS_NEW_VISITS_SQL = """SELECT visitid, fullvisitorid, count(*) AS analytics_rows

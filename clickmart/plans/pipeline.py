@@ -1,23 +1,22 @@
 """The whole cleaning flow: five raw exports in, six validated clean tables out.
 
-``normalize`` builds the clean model, merges analytics into it and validates
-its keys. ``store_clean_model`` writes the tables; ``validate_clean_model``
+``normalize`` stores the clean model and merges analytics into it; ``validate_clean_model``
 reports key violations without dropping rows or failing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators import quality
-from clickmart.operators.edits import append_rows
-from clickmart.plans.cleaning import CleanModel, build_clean_model
-from clickmart.plans.merge import merge_analytics
+from clickmart.plans import cleaning
+from clickmart.plans.stored_model import StoredModel, merge_deliveries
 from clickmart.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
-from clickmart.sources.tables import read_clean, stage, table_path, write_table
+from clickmart.sources.tables import store_once, table_path
 
 
 def validate_clean_model(tables: dict[str, DataFrame]) -> DataFrame:
@@ -33,55 +32,39 @@ def validate_clean_model(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.key_report(checks)
 
 
-@dataclass
-class NormalizedModel:
-    """The merged clean model and the rows the analytics merge appended."""
+def store_hit_tables(clean_dir: str, all_sessions: DataFrame,
+                     tables: Sequence[str] = ("transactions", "sessions", "actions")) -> None:
+    """Build the clean tables that rest on single hits in ``clean_dir``, except those already there.
 
-    model: CleanModel
-    added_transactions: DataFrame
-    added_sessions: DataFrame
+    They share the keyed hits and the sessions, which are steps stored there as well.
+    """
+    spark, path = all_sessions.sparkSession, partial(table_path, clean_dir)
+    hits = lambda: store_once(spark, path("keyed_hits"), lambda: cleaning.keyed_hits(all_sessions))
+    sessions = lambda: store_once(spark, path("sessions"), lambda: cleaning.sessions_from_hits(hits()))
+    builds = {"transactions": lambda: cleaning.transactions_from_hits(hits()), "sessions": sessions,
+              "actions": lambda: cleaning.actions_from_hits(hits(), sessions())}
+    for name in tables:
+        store_once(spark, path(name), builds[name])
 
 
-def normalize(all_sessions: DataFrame, analytics: DataFrame, products: DataFrame,
-              sales_by_sku: DataFrame, sales_report: DataFrame,
-              checkpoint: bool = True) -> NormalizedModel:
-    """Raw exports to the merged clean model.
+def normalize(clean_dir: str, all_sessions: DataFrame, analytics: DataFrame, products: DataFrame,
+              sales_by_sku: DataFrame, sales_report: DataFrame) -> StoredModel:
+    """Turn the five raw exports into the six clean tables of ``clean_dir``, analytics merged in.
 
-    The model built from the hits is merged with analytics; the appended
-    transactions and sessions are stored once so the keys handed out are
-    computed exactly once.
+    Every table is a step that appears once it is complete, and the merge adds what is missing.
+    So running this again after a stop completes the folder, and on a complete one changes nothing.
     """
-    base = build_clean_model(all_sessions, products, sales_by_sku, sales_report,
-                             checkpoint=checkpoint)
-    merged = merge_analytics(analytics, all_sessions, base.transactions, base.sessions)
-    added_tx, added_sessions = merged.transactions, merged.sessions
-    if checkpoint:
-        added_tx = stage(added_tx, "added-transactions")
-        added_sessions = stage(added_sessions, "added-sessions")
-    model = CleanModel(
-        visitors=base.visitors,
-        sessions=append_rows(base.sessions, added_sessions),
-        actions=base.actions,
-        transactions=append_rows(base.transactions, added_tx),
-        products=base.products,
-        sales=base.sales,
-    )
-    return NormalizedModel(model, added_tx, added_sessions)
-
-
-def store_clean_model(model: CleanModel, output_dir: str) -> CleanModel:
-    """Write the six clean tables as new Parquet folders under ``output_dir``; returns them as stored."""
-    for name, df in model.tables().items():
-        write_table(df, table_path(output_dir, name))
-    return read_clean_model(model.visitors.sparkSession, output_dir)
-
-
-def read_clean_model(spark: SparkSession, clean_dir: str) -> CleanModel:
-    """The six clean tables as ``store_clean_model`` wrote them."""
-    return CleanModel(**{f.name: read_clean(spark, clean_dir, f.name) for f in fields(CleanModel)})
-
-
-def model_summary(model: CleanModel) -> DataFrame:
+    spark = all_sessions.sparkSession
+    store_hit_tables(clean_dir, all_sessions)
+    for name, build in {"visitors": lambda: cleaning.build_visitors(all_sessions),
+                        "products": lambda: cleaning.build_products(products, all_sessions),
+                        "sales": lambda: cleaning.build_sales(sales_by_sku, sales_report)}.items():
+        store_once(spark, table_path(clean_dir, name), build)
+    merge_deliveries(spark, clean_dir, all_sessions, analytics=analytics)
+    return StoredModel(spark, clean_dir)
+
+
+def model_summary(model: cleaning.CleanModel) -> DataFrame:
     """Rows and key violations per clean table."""
     counts = quality.count_each(model.tables())
     rows = counts.select(F.explode(F.array(*[

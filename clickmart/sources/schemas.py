@@ -58,6 +58,7 @@ SALES_REPORT = _schema(
     "sentimentscore score, sentimentmagnitude score"
 )
 SESSION_EXPORT_LINES = _schema("file_name string, line_no bigint, line string")
+QUARANTINED_LINES = _schema("file_name string, line_no bigint, line string, reason string")
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "all_sessions": ALL_SESSIONS,
@@ -100,6 +101,8 @@ CLEAN_PRODUCTS = _schema(
 )
 SALES = _schema("sku string, total_ordered int, sentimentscore score, sentimentmagnitude score")
 
+SKU_CATEGORIES = _schema("productsku string, productcategory string")
+
 CLEAN_SCHEMAS: dict[str, T.StructType] = {
     "visitors": VISITORS,
     "sessions": SESSIONS,

@@ -9,11 +9,14 @@ reading from.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.session import fresh_name, work_dir
+from clickmart.sources import increments
+from clickmart.sources.files import file_system
 from clickmart.sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 
 
@@ -56,18 +59,44 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built first if it is not there.
+
+    The folder appears in one move once it is complete. So a run that stopped half way is
+    continued by running it again, and finished tables are not built twice.
+    """
+    fs, hadoop_path = file_system(spark, path)
+    if not fs.exists(hadoop_path(path)):
+        folder, name = os.path.split(path)
+        whole = os.path.join(folder, fresh_name(f"unfinished-{name}"))
+        build().write.parquet(whole)
+        fs.rename(hadoop_path(whole), hadoop_path(path))
+    return spark.read.parquet(path)
+
+
 def replace_table(df: DataFrame, name: str, tables_dir: str) -> DataFrame:
-    """Store the next version of table ``name`` and bind the name to it.
+    """Store the next version of table ``name``; readers get it from then on.
 
-    The query may read the current version: the new version goes to a fresh
-    folder, nothing is overwritten, and the temporary view ``name`` then
-    points at the new folder.
+    The query may read the current version, since every version has a folder of its own. Of
+    two writers that replace the same version, the second fails.
     """
-    path = os.path.join(tables_dir, fresh_name(name))
-    df.write.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    spark, log_dir = df.sparkSession, _versions(name, tables_dir)
+    version = max(increments.committed(spark, log_dir), default=0) + 1
+    if not increments.append(df, log_dir, version):
+        raise RuntimeError(f"table {name} was replaced by another writer meanwhile")
+    return latest_table(spark, name, tables_dir)
+
+
+def latest_table(spark: SparkSession, name: str, tables_dir: str) -> DataFrame:
+    """The last version of a table that ``replace_table`` stored, in any session."""
+    stored = increments.read(spark, _versions(name, tables_dir), latest_only=True)
+    if stored is None:
+        raise FileNotFoundError(f"no version of table {name} in {tables_dir}")
+    return stored.drop("batch")
+
+
+def _versions(name: str, tables_dir: str) -> str:
+    return os.path.join(tables_dir, f"{name}.versions")
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -91,11 +120,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def stored_bytes(df: DataFrame) -> int:
     """Total size of the files a DataFrame reads, asked of the cluster's file system."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     total = 0
     for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        fs, path = file_system(df.sparkSession, name)
+        total += fs.getFileStatus(path(name)).getLen()
     return total

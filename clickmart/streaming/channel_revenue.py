@@ -22,12 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.money import micros_to_currency
 from clickmart.plans import model
+from clickmart.session import use_rocksdb_state
 from clickmart.sources import increments
 from clickmart.sources.schemas import MONEY
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-
 
 def channel_daily_totals(analytics: DataFrame) -> DataFrame:
     """Distinct rows, purchase rows and revenue per (date, channel); batch or stream."""
@@ -39,13 +37,6 @@ def channel_daily_totals(analytics: DataFrame) -> DataFrame:
     )
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a store."""
-    current = spark.conf.get(_PROVIDER_KEY, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
-
-
 def start_channel_revenue_stream(analytics_stream: DataFrame, result_dir: str,
                                  checkpoint_location: str,
                                  available_now: bool = True) -> StreamingQuery:

@@ -1,81 +1,42 @@
-"""Merge analytics into the clean model continuously, as it arrives.
-
-Each micro-batch turns its analytics rows into purchase tuples of new visits
-by known visitors (the hit table is a static side input), drops tuples an
-earlier batch already appended, numbers the rest after the largest key so
-far, and writes them as the batch's own increment of the appended
-transactions table.
-
-Progress lives in the stream checkpoint and an append-only increment log
-(``sources.increments``):
-
-* a replayed batch that already committed is skipped, and each batch reads
-  only earlier increments, so a restart after a stop neither duplicates nor
-  loses rows, and nothing is ever overwritten;
-* there is no watermark: a row arriving days late is still merged, because
-  "already appended" is decided against the stored increments, not against
-  in-memory state that would have to expire.
-
-The final set of appended rows does not depend on batch boundaries or
-arrival order; only which increment holds a row, and so its key, does.
+"""Merge analytics into the stored clean model continuously, as it arrives.
+
+A stream first drops rows that it has seen before: what a merge needs of them, purchase and
+visit day, is the key of the stream's state. Most of the export repeats itself, so a batch
+brings little to the merge, which is the same one that batch runs use
+(``plans.stored_model``). Batch runs, streams and hit exports can therefore take turns on one
+model, or work on it at once.
+
+Progress lives in the stream checkpoint. A batch that is run again after a stop finds its rows
+merged already. There is no watermark: a row that arrives days late is merged like any other.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmart.operators.keys import number_rows
-from clickmart.operators.relational import null_safe_join_condition
 from clickmart.plans import merge, model
+from clickmart.plans.stored_model import StoredModel, merge_deliveries
+from clickmart.session import use_rocksdb_state
+from clickmart.sources.files import file_system
 from clickmart.sources.schemas import ANALYTICS
-from clickmart.sources import increments
 from clickmart.sources.tables import stage
 
-def merge_batch(batch: DataFrame, batch_id: int, visitors: DataFrame, visits: DataFrame,
-                sink_dir: str, first_key: int = 1) -> None:
-    """Append one micro-batch's new purchase tuples to the increment log at ``sink_dir``.
 
-    ``visitors`` and ``visits`` are the hit table's distinct visitor ids and
-    (visitid, fullvisitorid) pairs, computed once for the whole stream.
-    """
-    spark = batch.sparkSession
-    if batch_id in increments.committed(spark, sink_dir):
-        return
-    tuples = model.rows_of_new_visits(model.purchase_tuples(batch), visitors, visits)
-    earlier = increments.read(spark, sink_dir, before=batch_id)
-    start = first_key
-    if earlier is not None:
-        seen = earlier.select(*[F.col(c).alias(f"seen_{c}") for c in model.ANALYTICS_PURCHASE_TUPLE])
-        cond = null_safe_join_condition(
-            tuples, seen, [(c, f"seen_{c}") for c in model.ANALYTICS_PURCHASE_TUPLE])
-        tuples = tuples.join(seen, cond, "left_anti")
-        last = earlier.agg(F.max("transactionid")).first()[0]
-        start = max(first_key, int(last or 0) + 1)
-    numbered = number_rows(tuples, "transactionid", start=start,
-                           order_by=model.ANALYTICS_PURCHASE_TUPLE)
-    rows = model.analytics_purchase_amounts(
-        numbered, keep=["transactionid", "revenue", "units_sold", "unit_price"])
-    increments.append(rows, sink_dir, batch_id)
-
-
-def start_merge_stream(analytics_stream: DataFrame, all_sessions: DataFrame, sink_dir: str,
-                       checkpoint_location: str, first_key: int = 1,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start merging a stream of analytics rows into the appended-transactions table.
-
-    ``first_key`` is one more than the clean transactions table's largest id.
-    The hit table's visitor ids and visits are stored once, so micro-batches
-    only join against them instead of re-reading the hit table. With
-    ``available_now`` the query processes what has arrived and stops.
+def start_merge_stream(analytics_stream: DataFrame, all_sessions: DataFrame, clean_dir: str,
+                       checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
+    """Start merging a stream of analytics rows into the model stored in ``clean_dir``.
+
+    With ``available_now`` the query processes what has arrived and stops.
     """
-    visitors = stage(model.known_visitors(all_sessions), "known-visitors")
-    visits = stage(model.known_visits(all_sessions), "known-visits")
-    writer = (analytics_stream.writeStream
-              .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, visitors, visits,
-                                                             sink_dir, first_key))
-              .option("checkpointLocation", checkpoint_location))
+    spark = analytics_stream.sparkSession
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        merge_deliveries(spark, clean_dir, all_sessions, analytics=stage(batch, "arrived-analytics"))
+
+    use_rocksdb_state(spark)
+    new = analytics_stream.select(*model.ANALYTICS_PURCHASE_TUPLE, "date", "timeonsite").dropDuplicates()
+    writer = new.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
@@ -98,23 +59,17 @@ def read_analytics_stream(spark: SparkSession, source: str,
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
-
+    fs, hadoop_path = file_system(spark, path)
+    return fs.getFileStatus(hadoop_path(path)).isDirectory()
 
-def appended_transactions(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The appended transactions so far, as clean-table columns."""
-    stored = increments.read(spark, sink_dir)
-    if stored is None:
-        return spark.createDataFrame([], _APPENDED)
-    return stored.select("visitid", "fullvisitorid", "totaltransactionrevenue",
-                         "productquantity", "productprice")
 
+def appended_transactions(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The stored transactions that analytics brought, without their ids."""
+    stored = StoredModel(spark, clean_dir)
+    brought = stored.merged("merged_purchase").select("transactionid")
+    return stored.current("transaction").join(brought, "transactionid", "left_semi").select(
+        "visitid", "fullvisitorid", "totaltransactionrevenue", "productquantity", "productprice")
 
-_APPENDED = ("visitid bigint, fullvisitorid string, totaltransactionrevenue decimal(18,2), "
-             "productquantity int, productprice decimal(18,2)")
 
 # Reference SQL (DuckDB dialect): once the whole table has streamed through,
 # the appended transactions are exactly the batch merge's new transactions.

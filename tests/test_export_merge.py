@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import shutil
 import tempfile
 
 import pytest
 
 from clickmart import jobs
-from clickmart.plans import cleaning, export_merge, model
+from clickmart.plans import cleaning, model
+from clickmart.plans.stored_model import StoredModel
 from clickmart.sources.exports import parse_export_lines
 from clickmart.sources.tables import raw_tables
 
@@ -26,19 +26,21 @@ def _rows(df):
 
 
 def _tables(spark, folder):
-    return {name: _rows(df) for name, df in export_merge.stored_model(spark, folder).tables().items()}
+    return {name: _rows(df) for name, df in StoredModel(spark, folder).tables().tables().items()}
 
 
 def test_merge_updates_every_table_and_a_second_run_changes_nothing(spark, medium_dir, clean_dir):
     t = raw_tables(spark, medium_dir)
     before = _tables(spark, clean_dir)
     touched = jobs.merge_session_exports(spark, medium_dir, clean_dir).collect()
-    stored = export_merge.stored_model(spark, clean_dir)
+    stored = StoredModel(spark, clean_dir)
     after = _tables(spark, clean_dir)
-    for name in ("sessions", "actions", "transactions"):
-        assert set(before[name]) <= set(after[name])
+    # Only what analytics brought can go, where hits now cover its visit.
+    base = {name: set(_rows(stored.base(name))) for name in ("sessions", "actions", "transactions")}
+    for name, rows in base.items():
+        assert rows <= set(after[name])
     assert len(after["actions"]) - len(before["actions"]) > 0
-    assert len(after["transactions"]) - len(before["transactions"]) == sum(r.new_purchases for r in touched)
+    assert stored.merged("hit").where(model.is_purchase()).count() == sum(r.new_purchases for r in touched)
     assert not jobs.validate_stored_model(spark, clean_dir).where("kind = 'primary' AND violations > 0").count()
     assert not stored.actions.join(stored.sessions, "sessionid", "left_anti").count()
 
@@ -52,10 +54,9 @@ def test_merge_updates_every_table_and_a_second_run_changes_nothing(spark, mediu
     assert jobs.merge_session_exports(spark, medium_dir, clean_dir).count() == 0
     assert _tables(spark, clean_dir) == after
 
-    # A run that stopped before its commit: its files are there, the marker is not.
+    # A run that stopped before its commit: the rows are there, the commit is not.
     stopped = tempfile.mkdtemp(prefix="clickmart-test-")
-    for name in os.listdir(clean_dir):
-        shutil.copytree(f"{clean_dir}/{name}", f"{stopped}/{name}", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    shutil.copytree(clean_dir, stopped, dirs_exist_ok=True, ignore=shutil.ignore_patterns("000000000002"))
     assert _tables(spark, stopped) == before
     jobs.merge_session_exports(spark, medium_dir, stopped)
     assert _tables(spark, stopped) == after

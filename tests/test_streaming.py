@@ -7,8 +7,9 @@ import shutil
 
 import pyarrow.parquet as pq
 
-from clickmart.plans import merge, model
-from clickmart.sources import increments
+from clickmart import jobs
+from clickmart.plans import merge, pipeline
+from clickmart.plans.stored_model import StoredModel
 from clickmart.sources.tables import raw_tables
 from clickmart.streaming import channel_revenue, merge_stream
 
@@ -34,55 +35,35 @@ def _arrive(paths: list[str], source_dir: str) -> None:
         shutil.copy(p, os.path.join(source_dir, os.path.basename(p)))
 
 
+def _same_rows(got, want):
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_stream_merge_survives_restart_and_matches_batch(spark, medium_dir, scratch):
     chunks = _split_in_arrival_order(medium_dir, os.path.join(scratch, "chunks"), 5)
-    source = os.path.join(scratch, "source")
-    sink = os.path.join(scratch, "appended")
-    ckpt = os.path.join(scratch, "checkpoint")
-    all_sessions = raw_tables(spark, medium_dir).all_sessions
+    source, clean, ckpt = (os.path.join(scratch, name) for name in ("source", "model", "checkpoint"))
+    t = raw_tables(spark, medium_dir)
+    pipeline.store_hit_tables(clean, t.all_sessions, ("transactions", "sessions"))
 
-    def run():
+    def run(checkpoint=ckpt):
         stream = merge_stream.read_analytics_stream(spark, source, files_per_batch=1)
-        merge_stream.start_merge_stream(stream, all_sessions, sink, ckpt,
-                                        first_key=1000).awaitTermination()
+        merge_stream.start_merge_stream(stream, t.all_sessions, clean, checkpoint).awaitTermination()
+        return StoredModel(spark, clean)
 
     _arrive(chunks[:3], source)
-    run()
-    first = merge_stream.appended_transactions(spark, sink).count()
+    first = run()
+    assert first.version == 3  # one commit per file
     _arrive(chunks[3:], source)
-    run()
-    run()
-    stored = increments.read(spark, sink)
-    # One committed increment per micro-batch: five files, one file per batch.
-    assert sorted(increments.committed(spark, sink)) == [0, 1, 2, 3, 4]
-    ids = [r.transactionid for r in stored.collect()]
-    assert len(ids) == len(set(ids)) and min(ids) >= 1000
-    assert first <= len(ids)
-    t = raw_tables(spark, medium_dir)
+    second = run()
+    assert run().version == second.version == 5
+    ids = [r.transactionid for r in second.transactions.collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
     batch = merge.analytics_new_transactions(t.analytics, t.all_sessions)
-    got = merge_stream.appended_transactions(spark, sink)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    _same_rows(merge_stream.appended_transactions(spark, clean), batch)
 
-
-def test_replayed_batch_is_skipped_and_a_failed_attempt_ignored(spark, medium_dir, scratch):
-    t = raw_tables(spark, medium_dir)
-    visitors, visits = model.known_visitors(t.all_sessions), model.known_visits(t.all_sessions)
-    sink = os.path.join(scratch, "appended")
-    # An attempt that died before its commit marker: a folder with rows but no _SUCCESS.
-    dead = os.path.join(sink, "batch-000000000000-deadbeef0000")
-    t.analytics.limit(5).write.parquet(dead)
-    os.remove(os.path.join(dead, "_SUCCESS"))
-    merge_stream.merge_batch(t.analytics, 0, visitors, visits, sink)
-    merge_stream.merge_batch(t.analytics, 1, visitors, visits, sink)
-    once = sorted(map(tuple, increments.read(spark, sink).collect()), key=str)
-    merge_stream.merge_batch(t.analytics, 0, visitors, visits, sink)
-    merge_stream.merge_batch(t.analytics, 1, visitors, visits, sink)
-    assert sorted(map(tuple, increments.read(spark, sink).collect()), key=str) == once
-    # The second batch saw the same rows again and appended nothing.
-    assert increments.read(spark, sink).where("batch = 1").count() == 0
-    batch = merge.analytics_new_transactions(t.analytics, t.all_sessions)
-    got = merge_stream.appended_transactions(spark, sink)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    # A stream that lost its progress sees every row again, and a batch merge does too.
+    assert run(os.path.join(scratch, "new-checkpoint")).version == 5
+    assert jobs.merge_analytics(spark, medium_dir, clean).count() == 0
 
 
 def test_channel_revenue_stream_counts_resent_rows_once(spark, medium_dir, scratch):
