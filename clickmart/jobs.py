@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.plans import cleaning, export_merge, merge, pipeline, profiling, purchases, reports, stored_model, visits
+from clickmart.plans import (
+    attribution, cleaning, discovery, export_merge, merge, pipeline, product_matching, profiling, purchases, reports,
+    stored_model, visitor_repair, visits)
 from clickmart.session import work_dir
 from clickmart.sources import exports
 from clickmart.sources.tables import raw_tables, table_path, write_table
@@ -310,6 +312,37 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          t.sales_by_sku, t.sales_report)
 
 
+def discover_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every minimal key of up to four columns of the five raw tables."""
+    t = raw_tables(spark, tables_dir)
+    return discovery.discover_keys({name: getattr(t, name) for name in (
+        "all_sessions", "analytics", "products", "sales_by_sku", "sales_report")})
+
+
+def discover_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How nearly each column of the visit sources fixes each other one."""
+    t = raw_tables(spark, tables_dir)
+    return discovery.column_dependencies(t.all_sessions, "all_sessions").unionByName(
+        discovery.column_dependencies(t.analytics, "analytics"))
+
+
+def recover_misspelt_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products whose names are close to those of SKUs the catalogue lacks."""
+    t = raw_tables(spark, tables_dir)
+    return product_matching.recover_misspelt_orphans(t.all_sessions, t.old_price_list, t.products)
+
+
+def repair_visitor_ids(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Damaged visitor ids with the intact id that they stand for, where it is certain.
+
+    The hit table with the recovered ids is written to ``output_dir``.
+    """
+    t = raw_tables(spark, tables_dir)
+    repairs = _store(visitor_repair.repair_visitor_ids(t.all_sessions, t.analytics), None, "visitor_repairs")
+    _store(visitor_repair.with_repaired_ids(t.all_sessions, repairs), output_dir, "all_sessions")
+    return repairs
+
+
 # ---------------------------------------------------------------- loading and cleaning
 
 def load_session_exports(spark: SparkSession, tables_dir: str,
@@ -506,6 +539,29 @@ def link_analytics_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.link_analytics_products(t.analytics, t.all_sessions)
 
 
+def allocate_analytics_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each product is for a purchase, by its price and what visitors looked at."""
+    t = raw_tables(spark, tables_dir)
+    return product_matching.allocate_analytics_purchases(t.analytics, t.all_sessions)
+
+
+def attribute_revenue_to_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue per channel, shared among all visits that led to each purchase."""
+    t = raw_tables(spark, tables_dir)
+    return attribution.attribute_revenue_to_channels(t.all_sessions, t.analytics)
+
+
+def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in the cart, and the value lost."""
+    return attribution.cart_abandonment(raw_tables(spark, tables_dir).all_sessions)
+
+
+def explain_city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a city's revenue comes from many buyers or from a few large ones."""
+    t = raw_tables(spark, tables_dir)
+    return attribution.explain_city_revenue(t.all_sessions, t.analytics)
+
+
 # ---------------------------------------------------------------- streams
 
 # Files one micro-batch takes at most, so a backlog is merged in bounded steps.

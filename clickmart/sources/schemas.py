@@ -58,6 +58,7 @@ SALES_REPORT = _schema(
     "sentimentscore score, sentimentmagnitude score"
 )
 SESSION_EXPORT_LINES = _schema("file_name string, line_no bigint, line string")
+OLD_PRICE_LIST = _schema("entry_id bigint, sku string, name string, unit_price bigint")
 QUARANTINED_LINES = _schema("file_name string, line_no bigint, line string, reason string")
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
@@ -67,6 +68,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "sales_by_sku": SALES_BY_SKU,
     "sales_report": SALES_REPORT,
     "session_export_lines": SESSION_EXPORT_LINES,
+    "old_price_list": OLD_PRICE_LIST,
 }
 
 # Header of a raw hit export: the all_sessions columns in export spelling, same order.

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW_TABLES = ("all_sessions", "analytics", "products", "sales_by_sku", "sales_report",
-              "session_export_lines")
+              "session_export_lines", "old_price_list")
 
 
 def _norm(v):

@@ -9,7 +9,9 @@ from __future__ import annotations
 import pytest
 
 from clickmart import jobs
-from clickmart.plans import cleaning, export_merge, merge, pipeline, profiling, purchases, reports, visits
+from clickmart.plans import (
+    attribution, cleaning, discovery, export_merge, merge, pipeline, product_matching, profiling, purchases, reports,
+    visitor_repair, visits)
 from clickmart.sources import exports
 from clickmart.streaming import channel_revenue, merge_stream
 
@@ -47,6 +49,12 @@ CASES = [
     (jobs.page_dwell_time, visits.PAGE_DWELL_TIME_SQL),
     (jobs.fill_missing_revenue, purchases.FILL_MISSING_REVENUE_SQL),
     (jobs.link_analytics_products, purchases.LINK_ANALYTICS_PRODUCTS_SQL),
+    (jobs.attribute_revenue_to_channels, attribution.ATTRIBUTE_REVENUE_TO_CHANNELS_SQL),
+    (jobs.cart_abandonment, attribution.CART_ABANDONMENT_SQL),
+    (jobs.explain_city_revenue, attribution.EXPLAIN_CITY_REVENUE_SQL),
+    (jobs.repair_visitor_ids, visitor_repair.REPAIR_VISITOR_IDS_SQL),
+    (jobs.discover_dependencies, discovery.DISCOVER_DEPENDENCIES_SQL),
+    (jobs.recover_misspelt_orphans, product_matching.RECOVER_MISSPELT_ORPHANS_SQL),
     (jobs.merge_session_exports, export_merge.MERGE_SESSION_EXPORTS_SQL),
     (jobs.build_sales, cleaning.BUILD_SALES_SQL),
     (jobs.build_products, cleaning.BUILD_PRODUCTS_SQL),
