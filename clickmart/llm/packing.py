@@ -50,12 +50,15 @@ def encode(text: str, folder: str, name: str = TOKENIZER) -> np.ndarray:
     """Token ids of a text as the tokenizer file gives them, without added tokens.
 
     The fast form knows no special tokens, so a text that spells one out goes to the full
-    tokenizer.
+    tokenizer. So does one that the fast form refuses, as it does very long runs of spaces.
     """
     fast, full, special = _encoders(folder, name)
-    if any(s in text for s in special):
-        return np.array(full.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-    return fast.encode_to_numpy(text, disallowed_special=()).astype(np.uint32, copy=False)
+    if not any(s in text for s in special):
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=()).astype(np.uint32, copy=False)
+        except ValueError:
+            pass
+    return np.array(full.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def cut_documents(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

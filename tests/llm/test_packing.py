@@ -102,3 +102,9 @@ def test_documents_are_cut_and_placed(spark, tokenizer_dir):
         assert sum(r.length for r in pieces) == len(ids)
     assert len([r for r in got if r.doc_id is None]) == 2
     assert packing.pack_documents(rows.limit(0), tokenizer_dir).count() == 0
+
+
+def test_texts_that_the_fast_encoder_refuses(tokenizer_dir):
+    text = "a" + " " * 1_000_000 + "b"
+    full = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    assert packing.encode(text, tokenizer_dir).tolist() == full.encode(text, add_special_tokens=False).ids
