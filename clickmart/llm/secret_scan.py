@@ -119,28 +119,46 @@ def find_candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]])
                  .where("held = needed").groupBy("place").agg(F.collect_set("kind").alias("rules")))
 
 
-def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """All matches of a rule, leftmost first and not overlapping, as (begin, order, kind, end).
+_STRETCHES = "array<struct<gap:int,length:int,kept:boolean>>"
+_SPANS = "array<struct<begin:int,order:int,kind:string,end:int>>"
+# Matches whose places are worked out in one go. Adding to an array copies it, so all of a
+# text's matches in one array would take time with the square of their number.
+STRETCHES_AT_ONCE = 256
 
-    The stretches between matches and the matches themselves add up to the positions.
-    """
+
+def _stretches(text: Column, rule: Rule) -> Column:
+    """All matches of a rule, leftmost first and not overlapping: their lengths and the gaps before them."""
     between = F.split(text, rule.pattern, -1)
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     held = found if rule.group == 0 else F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     parts = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("match"), held.alias("held"))
-    none = "array<struct<begin:int,order:int,kind:string,end:int>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(none).alias("spans"))
+    lengths = F.transform(parts, lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("length"),
+                                                    (F.length(p["held"]) >= rule.least).alias("kept")))
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), lengths).otherwise(F.array().cast(_STRETCHES))
+
+
+def _spans(stretches: str, rule: Rule, order: int) -> Column:
+    """The kept matches among the stretches of a column, as (begin, order, kind, end)."""
+    every, none = F.col(stretches), F.array()
+    firsts = F.filter(F.sequence(F.lit(1), F.size(every) + 1, F.lit(STRETCHES_AT_ONCE)), lambda k: k <= F.size(every))
+    chunks = F.transform(firsts, lambda k: F.slice(every, k, F.lit(STRETCHES_AT_ONCE)))
+
+    def with_start(state: Column, chunk: Column) -> Column:
+        after = F.aggregate(chunk, state["at"], lambda at, s: at + s["gap"] + s["length"])
+        return F.struct(after.alias("at"), F.concat(state["chunks"], F.array(
+            F.struct(state["at"].alias("at"), chunk.alias("own")))).alias("chunks"))
 
-    def add(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.length(part["match"])
+    def add(state: Column, stretch: Column) -> Column:
+        begin = state["at"] + stretch["gap"]
+        end = begin + stretch["length"]
         span = F.struct(begin.alias("begin"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        long_enough = F.length(part["held"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], F.array(span)))
+        return F.struct(end.alias("at"), F.when(stretch["kept"], F.concat(state["spans"], F.array(span)))
                                           .otherwise(state["spans"]).alias("spans"))
 
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), F.aggregate(parts, start, add, lambda s: s["spans"])) \
-            .otherwise(F.array().cast(none))
+    started = F.aggregate(chunks, F.struct(F.lit(0).alias("at"), none.cast(f"array<struct<at:int,own:{_STRETCHES}>>").alias("chunks")),
+                          with_start, lambda state: state["chunks"])
+    return F.flatten(F.transform(started, lambda chunk: F.aggregate(
+        chunk["own"], F.struct(chunk["at"].alias("at"), none.cast(_SPANS).alias("spans")), add, lambda state: state["spans"])))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -158,11 +176,12 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MO
         texts = texts.join(find_candidates(index, queries), "place", "left")
     else:
         texts = texts.withColumn("rules", F.lit(None).cast("array<string>"))
-    text, none = F.coalesce("text", F.lit("")), "array<struct<begin:int,order:int,kind:string,end:int>>"
-    found = [_spans(text, rule, k) if not queries[rule.kind] else
-             F.when(F.array_contains("rules", rule.kind), _spans(text, rule, k)).otherwise(F.array().cast(none))
-             for k, rule in enumerate(rules)]
-    return texts.select("doc_id", F.array_sort(F.concat(*found)).alias("spans"))
+    text = F.coalesce("text", F.lit(""))
+    asked = lambda rule: F.array_contains("rules", rule.kind) if queries[rule.kind] else F.lit(True)
+    found = texts.select("doc_id", *[F.when(asked(rule), _stretches(text, rule)).otherwise(F.array().cast(_STRETCHES)).alias(f"found_{k}")
+                                     for k, rule in enumerate(rules)])
+    spans = F.concat(*[_spans(f"found_{k}", rule, k) for k, rule in enumerate(rules)])
+    return found.select("doc_id", F.array_sort(spans).alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:

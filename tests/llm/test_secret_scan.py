@@ -43,3 +43,9 @@ def test_rules_without_trigrams_alone(spark):
     rows = spark.createDataFrame([(None, "a1b22"), (None, "a1b22")], "doc_id long, text string")
     found = find_secrets(rows, (Rule("digits", "[0-9]+", 0, 2),)).collect()
     assert [[tuple(s) for s in r.spans] for r in found] == [[(3, 0, "digits", 5)]] * 2
+
+
+def test_very_many_matches_in_one_text(spark):
+    text = "".join(f"token={'short' if k % 3 == 0 else 'longenough'}{k % 10} é" for k in range(100_000))
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert [tuple(s) for s in found] == search(text)
