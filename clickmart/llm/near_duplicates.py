@@ -65,7 +65,7 @@ def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(documents: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(doc_id, high, low, bands): a digest of each document's shingle set, and its band hashes.
+    """(doc_id, text_key, high, low, bands): a digest of each document's shingle set, and its band hashes.
 
     Texts without a word have digest 0 and no bands.
     """
@@ -92,12 +92,12 @@ def signatures(documents: DataFrame, bands: int, rows: int) -> DataFrame:
                 some[full] = True
                 found += [row if has else None for row, has in zip(table.view(np.int64), some)]
             join = lambda parts: pa.array(np.concatenate([*parts, np.zeros(0, dtype=np.uint64)]).view(np.int64))
-            yield pa.record_batch([batch.column("doc_id"), join(high), join(low), pa.array(found, pa.list_(pa.int64()))],
-                                  names=["doc_id", "high", "low", "bands"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), join(high), join(low), pa.array(found, pa.list_(pa.int64()))],
+                                  names=["doc_id", "text_key", "high", "low", "bands"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, high long, low long, bands array<long>")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        sign, f"doc_id {kind}, text_key long, high long, low long, bands array<long>")
 
 
 def link_members(texts: pa.Array, bands: np.ndarray, band: int, copies: np.ndarray, side: np.ndarray,
@@ -154,8 +154,9 @@ def join_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
     n_bands, rows = choose_bands(similarity)
     signed = stage(signatures(documents, n_bands, rows), "signatures")
     classes = stage(signed.where("doc_id is not null").groupBy("high", "low").agg(
-        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")), "copies")
-    places = classes.select("node", "copies", "bands", F.posexplode("bands").alias("band", "hash"))
+        F.min(F.struct("doc_id", "text_key")).alias("of"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+        .select("high", "low", F.col("of.doc_id").alias("node"), "of.text_key", "copies", "bands"), "copies")
+    places = classes.select("node", "text_key", "copies", "bands", F.posexplode("bands").alias("band", "hash"))
     members = places.select("node", "band", "hash")
     buckets = members.groupBy("band", "hash").agg(
         F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("mark"), F.min("node").alias("least"))
@@ -167,13 +168,15 @@ def join_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
     met = (places.join(stage(buckets, "buckets"), ["band", "hash"]).withColumn("blocks", blocks)
                  .withColumn("own", own)
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                 .select("node", "copies", "bands", "band", "hash", F.least("own", "other").alias("one"),
+                 .select("node", "text_key", "copies", "bands", "band", "hash", F.least("own", "other").alias("one"),
                          F.greatest("own", "other").alias("two"), "own"))
-    texts = documents.select(F.col("doc_id").alias("node"), "text")
-    groups = met.join(texts, "node")
+    texts = documents.select(F.col("doc_id").alias("node"), F.xxhash64("text").alias("text_key"), "text")
+    groups = met.join(texts, ["node", "text_key"])
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        # Repeated rows bring the same member several times; its copies are counted already.
+        table = table.take(table.select(["node", "text_key"]).append_column("at", pa.array(range(len(table)))).group_by(
+            ["node", "text_key"]).aggregate([("at", "min")])["at_min"]).combine_chunks()
         one, two = table["one"][0].as_py(), table["two"][0].as_py()
         own = table["own"].to_numpy()
         side = (own == two).astype(int) if one != two else np.zeros(len(own), dtype=int)

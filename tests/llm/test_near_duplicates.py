@@ -81,3 +81,13 @@ def test_components_of_chains(spark):
     edges = [(k, k + 1) for k in range(100, 140)] + [(7, 3), (3, 9), (9, 9), (50, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {k: 100 for k in range(101, 141)} | {7: 3, 9: 3, 50: 3}
+
+
+def test_repeated_rows_with_near_copies(spark):
+    texts = make_texts(9)[10:60]
+    ids = [*range(len(texts)), 3, 3, 20]
+    rows = spark.createDataFrame([(k, texts[k]) for k in ids], "doc_id long, text string")
+    links = [n for _, n in all_pairs([texts[k] for k in ids])]
+    assert max(links) > 5
+    got = sorted((r.doc_id, r.n_links) for r in join_near_duplicates(rows.repartition(3)).collect())
+    assert got == sorted(zip(ids, links))
