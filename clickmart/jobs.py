@@ -498,6 +498,16 @@ def build_purchase_facts(spark: SparkSession, tables_dir: str, output_dir: str |
     return _store(purchases.build_purchase_facts(clean.tables()), output_dir, "purchase_facts")
 
 
+def publish_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    clean_dir: str | None = None) -> DataFrame:
+    """The location, channel and visitor reports as one stored table of figures.
+
+    They read the clean tables of ``clean_dir``; without that folder they are built first.
+    """
+    clean = stored_model.StoredModel(spark, clean_dir) if clean_dir else _normalized(spark, tables_dir, None)
+    return _store(purchases.publish_reports(clean.tables()), output_dir, "report_figures")
+
+
 def combine_visit_sources(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One central table of all visits of both sources, contradictions reconciled."""
     t = raw_tables(spark, tables_dir)

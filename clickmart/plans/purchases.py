@@ -7,11 +7,12 @@ it read only that table and return what the reports over the raw exports return.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.money import micros_to_currency
+from clickmart.functions.money import micros_to_currency, percent, round_ratio
 from clickmart.operators.relational import top_per_group
 from clickmart.plans import model, reports
 from clickmart.plans.cleaning import CleanModel
@@ -58,6 +59,50 @@ def revenue_share_by_geo(facts: DataFrame, geo: str) -> DataFrame:
     return reports.revenue_share_of_totals(_geo_totals(facts, geo), geo)
 
 
+def avg_session_quantity_by_geo(clean: CleanModel, geo: str) -> DataFrame:
+    """Mean quantity per purchase or session row without one, the latter counting as zero."""
+    bought = clean.transactions.select("fullvisitorid", F.coalesce("productquantity", F.lit(0)).alias("quantity"))
+    idle = clean.sessions.where("transactionid IS NULL").select("fullvisitorid", F.lit(0).alias("quantity"))
+    terms = bought.unionByName(idle).groupBy("fullvisitorid").agg(
+        F.count(F.lit(1)).alias("terms"), F.sum("quantity").alias("quantity"))
+    return terms.join(clean.visitors, "fullvisitorid").groupBy(geo).agg(
+        round_ratio(F.sum("quantity"), F.sum("terms"), 2).alias("average"))
+
+
+def channel_conversion(clean: CleanModel) -> DataFrame:
+    """Percent of each channel's actions whose session row has a purchase; others are left out."""
+    linked = clean.actions.join(clean.sessions.select("sessionid", "transactionid"), "sessionid", "left")
+    per_channel = linked.groupBy("channelgrouping").agg(
+        F.count(F.lit(1)).alias("actions"), F.count("transactionid").alias("converting"))
+    rate = F.when(F.col("channelgrouping").isNotNull(), percent(F.col("converting"), F.col("actions"), 2))
+    return per_channel.where("converting > 0").select("channelgrouping", rate.alias("percentconverted"))
+
+
+def buyer_pageview_lift(clean: CleanModel) -> DataFrame:
+    """Mean page views of buyers, once per purchase, and their lift over all visitors."""
+    bought = clean.transactions.groupBy("fullvisitorid").agg(F.count(F.lit(1)).alias("purchases"))
+    return reports.pageview_lift(clean.visitors.join(bought, "fullvisitorid", "left"))
+
+
+def publish_reports(clean: CleanModel) -> DataFrame:
+    """(report, item, value): the location, channel and visitor reports as one table of figures.
+
+    All of them read the stored clean tables; the purchases are joined once and stored.
+    """
+    facts = stage(build_purchase_facts(clean), "purchase-facts")
+    per_geo = {"revenue": lambda geo: revenue_by_geo(facts, geo), "revenue_share": lambda geo: revenue_share_by_geo(facts, geo),
+               "avg_quantity": lambda geo: avg_quantity_by_geo(facts, geo),
+               "avg_session_quantity": lambda geo: avg_session_quantity_by_geo(clean, geo)}
+    found = {f"{name}_by_{geo}": report(geo) for name, report in per_geo.items() for geo in reports.GEOS}
+    found["channel_conversion"] = channel_conversion(clean)
+    figures = [df.select(F.lit(name).alias("report"), F.col(df.columns[0]).alias("item"),
+                         F.col(df.columns[1]).cast("double").alias("value")) for name, df in found.items()]
+    lift = buyer_pageview_lift(clean)
+    figures.append(lift.select(F.lit("buyer_pageview_lift").alias("report"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in lift.columns]))))
+    return reduce(DataFrame.unionByName, figures)
+
+
 def categories_by_geo(facts: DataFrame, geo: str) -> DataFrame:
     """(location, category) of every purchase of a catalogue product where both are known, sorted."""
     return (facts.where(F.col(geo).isNotNull() & F.col("productcategory").isNotNull())
@@ -172,3 +217,18 @@ SELECT visitid, fullvisitorid, date, channelgrouping, country, city, b.sku, name
 FROM bought b LEFT JOIN visitor_geo USING (fullvisitorid)
 LEFT JOIN products p ON p.sku = b.sku
 LEFT JOIN sku_category c ON c.productsku = p.sku"""
+
+_FIGURES_SQL = {
+    **{f"revenue_by_{geo}": sql for geo, sql in (("city", reports.REVENUE_BY_CITY_SQL), ("country", reports.REVENUE_BY_COUNTRY_SQL))},
+    **{f"revenue_share_by_{geo}": sql for geo, sql in (
+        ("city", reports.REVENUE_SHARE_BY_CITY_SQL), ("country", reports.REVENUE_SHARE_BY_COUNTRY_SQL))},
+    **{f"avg_quantity_by_{geo}": sql for geo, sql in (
+        ("city", reports.AVG_QUANTITY_BY_CITY_SQL), ("country", reports.AVG_QUANTITY_BY_COUNTRY_SQL))},
+    **{f"avg_session_quantity_by_{geo}": sql for geo, sql in (
+        ("city", reports.AVG_SESSION_QUANTITY_BY_CITY_SQL), ("country", reports.AVG_SESSION_QUANTITY_BY_COUNTRY_SQL))},
+    "channel_conversion": reports.CHANNEL_CONVERSION_SQL,
+}
+PUBLISH_REPORTS_SQL = "\nUNION ALL ".join([
+    *(f"SELECT '{name}' AS report, item, CAST(value AS DOUBLE) AS value FROM ({sql}) AS t(item, value)" for name, sql in _FIGURES_SQL.items()),
+    *(f"SELECT 'buyer_pageview_lift', '{column}', {column} FROM ({reports.BUYER_PAGEVIEW_LIFT_SQL})"
+      for column in ("aveviewsconversion", "compare_to_overall"))])

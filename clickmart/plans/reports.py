@@ -193,7 +193,11 @@ def buyer_pageview_lift(all_sessions: DataFrame, analytics: DataFrame) -> DataFr
     """Mean page-view total of buyers (once per purchase) and its lift over all visitors."""
     views = model.visitor_profiles(all_sessions).select("fullvisitorid", "totalviews")
     per_visitor = model.purchases_by_visitor(model.all_purchases(all_sessions, analytics))
-    weighted = per_visitor.join(views, "fullvisitorid", "right")
+    return pageview_lift(per_visitor.join(views, "fullvisitorid", "right"))
+
+
+def pageview_lift(weighted: DataFrame) -> DataFrame:
+    """``buyer_pageview_lift`` from one row per visitor with their purchases and page views."""
     summary = weighted.agg(
         F.sum(F.col("purchases") * F.col("totalviews")).alias("buyer_views"),
         F.sum(F.when(F.col("totalviews").isNotNull(), F.col("purchases"))).alias("buyer_n"),

@@ -31,3 +31,7 @@ def test_reports_equal_those_on_the_raw_exports(spark, facts, medium_dir, geo):
     for name in ("categories_by_geo", "product_counts_by_geo", "top_product_by_geo"):
         assert rows(getattr(purchases, name)(facts, geo)) == rows(
             getattr(reports, name)(t.all_sessions, t.products, geo)), name
+
+
+def test_published_figures_equal_the_reports_on_the_raw_exports(spark, medium_dir):
+    assert_same_rows(jobs.publish_reports(spark, medium_dir), medium_dir, purchases.PUBLISH_REPORTS_SQL)
