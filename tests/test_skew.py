@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickmart import jobs
 from clickmart.plans import cleaning, merge, pipeline, profiling, reports
 from clickmart.session import work_dir
-from clickmart.sources.schemas import ALL_SESSIONS, ANALYTICS, PRODUCTS, SALES_BY_SKU, SALES_REPORT
+from clickmart.sources.schemas import ALL_SESSIONS, ANALYTICS, OLD_PRICE_LIST, PRODUCTS, SALES_BY_SKU, SALES_REPORT
 from clickmart.sources.tables import raw_tables, stage, table_path
 
 from oracle import assert_same_rows
@@ -72,6 +72,7 @@ def skewed_dir(spark, tmp_path_factory):
     spark.createDataFrame([], SALES_REPORT).write.parquet(table_path(folder, "sales_report"))
     spark.createDataFrame([], "file_name string, line_no long, line string").write.parquet(
         table_path(folder, "session_export_lines"))
+    spark.createDataFrame([], OLD_PRICE_LIST).write.parquet(table_path(folder, "old_price_list"))
     return folder
 
 
