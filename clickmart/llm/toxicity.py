@@ -29,8 +29,8 @@ from clickmart.sources.tables import stage
 TOKEN_BITS = 20
 STEM_LETTERS = (4, 5)
 PRIOR_DOCUMENTS = 2.0
-CONFIDENCE = 2.5
-LEAST_SCORE = 0.5
+CONFIDENCE = 2.0
+LEAST_SCORE = 1.0
 GAP_COST = 0.05
 MOST_SURPRISE = 12.0
 
@@ -70,10 +70,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           names=["token", "toxic", "clean", "every"])
 
 
-def _count_bound(count: Column, deviations: float) -> Column:
-    """Wilson's bound on a Poisson mean, so many standard deviations off the count."""
-    half = deviations * deviations / 2
-    return count + half + deviations * F.sqrt(count + half / 2)
+def _least_odds(yes: Column, no: Column, deviations: float) -> Column:
+    """Odds of yes against no at the lower end of Wilson's interval, so many deviations wide."""
+    seen, square = yes + no, deviations * deviations
+    middle, half = yes + square / 2, deviations * F.sqrt(yes * no / seen + square / 4)
+    return (middle - half) / (seen + square - middle + half)
 
 
 def token_scores(documents: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -94,9 +95,9 @@ def token_scores(documents: DataFrame, labels: DataFrame) -> np.ndarray:
         return scores
     total = documents.count()
     prior = F.lit(PRIOR_DOCUMENTS) * (F.col("every") + 1) / F.lit(total + 1)
-    few = _count_bound(F.col("toxic") + prior, -CONFIDENCE) / F.lit(toxic + PRIOR_DOCUMENTS)
-    many = _count_bound(F.col("clean") + prior, CONFIDENCE) / F.lit(clean + PRIOR_DOCUMENTS)
-    found = (counts.select("token", F.log(few / many).alias("score"))
+    odds = _least_odds(F.col("toxic") + prior, F.col("clean") + prior, CONFIDENCE)
+    usual = F.lit((toxic + PRIOR_DOCUMENTS) / (clean + PRIOR_DOCUMENTS))
+    found = (counts.select("token", F.log(odds / usual).alias("score"))
                    .where(F.col("score") > LEAST_SCORE).toPandas())
     scores[found.token] = found.score
     return scores

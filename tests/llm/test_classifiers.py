@@ -5,17 +5,21 @@ The texts and the insults in them are made up.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickmart.llm import jobs
 from clickmart.llm.labels import fit_curve, training_labels
 from clickmart.llm.quality_classifier import descend, fit_quality, score_quality
-from clickmart.llm.toxicity import maximal_segments, score_toxicity
+from clickmart.llm.textarrays import text_blocks
+from clickmart.llm.toxicity import (CONFIDENCE, LEAST_SCORE, PRIOR_DOCUMENTS, _tokens, maximal_segments, score_toxicity,
+                                    token_scores)
 
 
 def accuracy(spark, tables_dir: str, job, label: str) -> float:
@@ -27,7 +31,31 @@ def accuracy(spark, tables_dir: str, job, label: str) -> float:
 def test_held_out_accuracy(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.1")
     assert accuracy(spark, tables_dir, jobs.score_quality, "quality") > 0.98
-    assert accuracy(spark, tables_dir, jobs.score_toxicity, "toxic") > 0.93
+    labels = spark.read.parquet(os.path.join(tables_dir, "labels.parquet"))
+    toxic = jobs.score_toxicity(spark, tables_dir).where("held_out").join(labels, "doc_id")
+    flagged = {r.toxic: r.share for r in toxic.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert flagged[1] > 0.75 and flagged[0] < 0.01
+
+
+def test_token_scores_equal_a_direct_count(spark):
+    """Scores of whole words, on made-up documents of distinct three-letter words."""
+    rng = random.Random(5)
+    words = ["bad", "vil", "sun", "sea", "sky", "oak"]
+    labels = [int(k % 3 == 0) for k in range(300)]
+    sets = [{w for w in words if rng.random() < ((0.8 if y else 0.05) if w in words[:2] else 0.4)} for y in labels]
+    docs = spark.createDataFrame([(k, " ".join(s)) for k, s in enumerate(sets)], "doc_id long, text string")
+    scores = token_scores(docs.repartition(3), spark.createDataFrame(list(enumerate(labels)), "doc_id long, label int"))
+    for word in words:
+        held = [y for s, y in zip(sets, labels) if word in s]
+        prior = PRIOR_DOCUMENTS * (len(held) + 1) / (len(sets) + 1)
+        yes, no = held.count(1) + prior, held.count(0) + prior
+        seen, z = yes + no, CONFIDENCE
+        share = (yes / seen + z * z / 2 / seen - z * math.sqrt(yes * no / seen ** 3 + z * z / 4 / seen ** 2)) / (1 + z * z / seen)
+        usual = (labels.count(1) + PRIOR_DOCUMENTS) / (labels.count(0) + PRIOR_DOCUMENTS)
+        score = math.log(share / (1 - share) / usual)
+        block = next(text_blocks(pa.array([word])))[2]
+        assert scores[_tokens(block)[1][0, 0]] == pytest.approx(score if score > LEAST_SCORE else 0, abs=1e-5)
+    assert np.count_nonzero(scores) == 2
 
 
 def test_segments_are_maximal():
