@@ -40,8 +40,8 @@ def count_text(block: TextBlock) -> np.ndarray:
     lines = block.lines()
     in_words = np.concatenate([[0], np.cumsum(in_word)])
     written = in_words[lines.end] > in_words[lines.begin]
-    _, again = repeated_in_rows(block.hashes(lines.begin[written], lines.end[written]), lines.row[written])
-    windows, at = ngrams(block.hashes(words.begin, words.end), words.row, WINDOW_WORDS)
+    _, again = repeated_in_rows(block.sound_hashes(lines.begin[written], lines.end[written]), lines.row[written])
+    windows, at = ngrams(block.sound_hashes(words.begin, words.end), words.row, WINDOW_WORDS)
     several, _ = repeated_in_rows(windows, words.row[at])
     cover = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(cover, at[several], 1)

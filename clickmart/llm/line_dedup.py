@@ -35,7 +35,7 @@ def line_windows(documents: DataFrame) -> DataFrame:
                 lines = block.lines()
                 words = np.concatenate([[0], np.cumsum(~ASCII_SPACE[block.data])])
                 written = np.flatnonzero(words[lines.end] > words[lines.begin])
-                hashes, row = block.hashes(lines.begin[written], lines.end[written]), lines.row[written]
+                hashes, row = block.sound_hashes(lines.begin[written], lines.end[written]), lines.row[written]
                 high, at = ngrams(hashes, row, WINDOW_LINES)
                 low, _ = ngrams(hashes, row, WINDOW_LINES, _SECOND_STEP)
                 number = written - np.searchsorted(lines.row, np.arange(block.rows))[row]

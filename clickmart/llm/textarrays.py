@@ -5,7 +5,9 @@ megabytes (a longer text is a block of its own), and everything in a block is co
 over its UTF-8 bytes at once, so memory follows the block and not the batch.
 
 Span hashes are 64-bit polynomial hashes taken from one running sum, finished with a
-bit mixer. Equal bytes have equal hashes wherever they stand.
+bit mixer. Equal bytes have equal hashes wherever they stand. Long strings of a regular
+pattern can be made to share such a hash, so what decides whether lines or words are equal
+takes ``sound_hashes``, which reads each long span by itself.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 1024 * 1024
+LONG_SPAN = 128
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _STEP = 0xD6E8FEB86659FD93
@@ -96,6 +100,14 @@ class TextBlock:
         down = _power_table("down", _BASE_INVERSE, len(self.data) + 1)
         return mix((self._sums[end] - self._sums[begin]) * down[begin])
 
+    def sound_hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """One hash per byte range, also for long ranges that were written to collide."""
+        found = self.hashes(begin, end)
+        long = np.flatnonzero(end - begin > LONG_SPAN)
+        view = memoryview(self.data)
+        found[long] = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(begin[long].tolist(), end[long].tolist())]
+        return found
+
     def per_row(self, flags: np.ndarray) -> np.ndarray:
         """How many bytes of each text are flagged."""
         sums = np.zeros(len(flags) + 1, dtype=np.int64)

@@ -26,7 +26,11 @@ def count(text: str | None) -> tuple[int, ...]:
 def test_counts_equal_plain_python(spark):
     rng = random.Random(6)
     parts = ["a", "b", "ñé", "🙂", "#", "<|>", " ", " ", "  ", "\n", "\t", "\x0b", "\x1f", "\r\n"]
-    texts = [None, "", " \n ", "a b c d e " * 9, *("".join(rng.choice(parts) for _ in range(rng.randint(0, 90))) for _ in range(300))]
+    # Two Thue-Morse patterns, which share any polynomial hash modulo a power of two.
+    pattern = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    other = pattern.translate(str.maketrans("ab", "ba"))
+    texts = [None, "", " \n ", "a b c d e " * 9, f"{pattern}\n{other}\n{pattern}", f"{pattern} a b c d {other} a b c d",
+             *("".join(rng.choice(parts) for _ in range(rng.randint(0, 90))) for _ in range(300))]
     rows = spark.createDataFrame([(k, t, None, 1) for k, t in enumerate(texts)], "doc_id long, text string, source string, host int")
     got = {r.doc_id: r for r in judge_documents(rows.repartition(3)).collect()}
     for k, text in enumerate(texts):

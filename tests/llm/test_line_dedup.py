@@ -38,3 +38,12 @@ def test_equal_rows_stay_alike(spark):
     rows = spark.createDataFrame([(None, "a\nb\nc")] * 2 + [(3, "a\nb\nc")], "doc_id long, text string")
     assert sorted(r.text for r in drop_repeated_lines(rows).collect()) == ["", "a\nb\nc", "a\nb\nc"]
     assert drop_repeated_lines(rows.limit(0)).count() == 0
+
+
+def test_lines_written_to_collide_both_stay(spark):
+    """Thue-Morse patterns share any polynomial hash modulo a power of two."""
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    texts = [f"x\n{one}\ny", f"x\n{other}\ny"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(rows).orderBy("doc_id").collect()] == texts
