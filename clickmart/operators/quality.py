@@ -116,6 +116,12 @@ def find_duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "ke
     return keyed.join(counts, list(keys)).select(*df.columns, count_col)
 
 
+def count_duplicate_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: how many rows ``find_duplicate_keys`` would return, from key counts alone."""
+    counts = df.where(_all_set(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where("__n >= 2").agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"))
+
+
 def find_dependency_violations(df: DataFrame, key: str, dependent: str) -> DataFrame:
     """Pairs (key, dependent) of keys that map to two or more non-NULL dependents.
 
@@ -129,10 +135,14 @@ def find_dependency_violations(df: DataFrame, key: str, dependent: str) -> DataF
     return pairs.join(per_key, key)
 
 
-def find_orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Distinct non-NULL child keys absent from the parent, with their child row counts."""
+def find_orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
+                 rows: Column | None = None) -> DataFrame:
+    """Distinct non-NULL child keys absent from the parent, with their child row counts.
+
+    ``rows`` says how many rows each row of ``child`` stands for, if that is not one.
+    """
     counts = (child.where(F.col(child_key).isNotNull())
-                   .groupBy(child_key).agg(F.count(F.lit(1)).alias("child_rows")))
+                   .groupBy(child_key).agg(F.sum(F.lit(1) if rows is None else rows).cast("long").alias("child_rows")))
     parents = parent.select(F.col(parent_key).alias("__parent")).where("__parent IS NOT NULL")
     return counts.join(parents, F.col(child_key) == F.col("__parent"), "left_anti")
 
@@ -146,10 +156,10 @@ def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
 
 
 def foreign_key_violations(child: DataFrame, child_key: str, parent: DataFrame,
-                           parent_key: str) -> DataFrame:
+                           parent_key: str, rows: Column | None = None) -> DataFrame:
     """One row: child rows (repeats included) whose non-NULL key is absent from
-    the parent, and the number of distinct such keys."""
-    orphans = find_orphans(child, child_key, parent, parent_key)
+    the parent, and the number of distinct such keys. ``rows`` is as in ``find_orphans``."""
+    orphans = find_orphans(child, child_key, parent, parent_key, rows)
     return orphans.agg(
         F.coalesce(F.sum("child_rows"), F.lit(0)).cast("long").alias("violations"),
         F.count(F.lit(1)).alias("missing_keys"))

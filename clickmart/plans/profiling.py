@@ -8,7 +8,7 @@ returns a small findings table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.ids import is_damaged_id, normalize_visitor_id
@@ -16,6 +16,7 @@ from clickmart.functions.money import integer_text
 from clickmart.functions.text import ALL_PLACEHOLDERS, delete_chars, slash_depth, strip_first_word, truncate
 from clickmart.operators import quality
 from clickmart.plans import model
+from clickmart.sources.tables import stage
 
 # Column sets that might key the hit table, labelled as they are reported.
 HIT_KEY_CANDIDATES = {
@@ -190,8 +191,11 @@ def match_orphans_by_name(all_sessions: DataFrame, products: DataFrame) -> DataF
 
 
 def check_raw_keys(products: DataFrame, sales_by_sku: DataFrame, sales_report: DataFrame,
-                   all_sessions: DataFrame) -> DataFrame:
-    """Declared keys of the raw catalogue and sales tables and their references."""
+                   all_sessions: DataFrame, hit_rows: Column | None = None) -> DataFrame:
+    """Declared keys of the raw catalogue and sales tables and their references.
+
+    ``hit_rows`` says how many hits a row of ``all_sessions`` stands for, if they are grouped.
+    """
     def primary(df: DataFrame, key: str) -> DataFrame:
         return quality.primary_key_violations(df, key).withColumn("missing_keys", F.lit(0).cast("long"))
 
@@ -204,7 +208,7 @@ def check_raw_keys(products: DataFrame, sales_by_sku: DataFrame, sales_report: D
         ("foreign", "sales_report.productsku->sales_by_sku.productsku",
          quality.foreign_key_violations(sales_report, "productsku", sales_by_sku, "productsku")),
         ("foreign", "all_sessions.productsku->products.sku",
-         quality.foreign_key_violations(all_sessions, "productsku", products, "sku")),
+         quality.foreign_key_violations(all_sessions, "productsku", products, "sku", hit_rows)),
     ])
 
 
@@ -303,7 +307,16 @@ def data_quality_report(all_sessions: DataFrame, analytics: DataFrame, products:
 
     Columns: check, subject, metric, value. Subjects name the column, key,
     pair or table a finding is about.
+
+    Checks that only ask which visits, visitors or products occur share three stored
+    summaries (visits of each source, and products as the hits show them), so the visit
+    tables are not read again for each of them.
     """
+    visit = [*model.VISIT, "date"]
+    hit_visits = stage(all_sessions.select(*visit).distinct(), "visits-of-hits")
+    analytics_visits = stage(analytics.select(*visit).distinct(), "visits-of-logs")
+    hit_products = stage(all_sessions.groupBy("productsku", "v2productname", "v2productcategory").agg(
+        F.count(F.lit(1)).alias("hit_rows")), "products-of-hits")
     f = quality.findings
     parts = [
         f(source_profile_counts(all_sessions, analytics), "source_profile", F.col("source"),
@@ -315,32 +328,32 @@ def data_quality_report(all_sessions: DataFrame, analytics: DataFrame, products:
         f(profile_redundant_columns(all_sessions, analytics), "redundant_columns",
           F.concat_ws(".", "table_name", F.concat_ws("~", "column_a", "column_b")),
           ["both_set", "within_tolerance", "only_a", "only_b"]),
-        f(find_duplicate_keys(all_sessions).agg(F.count(F.lit(1)).alias("rows")),
+        f(quality.count_duplicate_key_rows(all_sessions, HIT_KEY),
           "duplicate_hit_keys", F.lit("all_sessions"), ["rows"]),
-        f(visits_with_several_visitors(all_sessions).agg(
+        f(visits_with_several_visitors(hit_visits).agg(
             F.count_distinct("visitid").alias("visit_ids")),
           "visits_with_several_visitors", F.lit("all_sessions"), ["visit_ids"]),
-        f(visitor_overlap(all_sessions, analytics), "visitor_overlap", F.lit("sources"),
+        f(visitor_overlap(hit_visits, analytics_visits), "visitor_overlap", F.lit("sources"),
           ["hits_visitors", "analytics_visitors", "shared_visitors", "all_visitors",
            "shared_visits"]),
         f(column_disagreement(all_sessions, analytics), "column_disagreement",
           F.col("column_name"), ["keys_compared", "keys_differing"]),
-        f(check_date_drift(all_sessions, analytics).agg(F.count(F.lit(1)).alias("rows")),
+        f(check_date_drift(hit_visits, analytics_visits).agg(F.count(F.lit(1)).alias("rows")),
           "date_drift", F.lit("visits"), ["rows"]),
-        f(check_raw_keys(products, sales_by_sku, sales_report, all_sessions), "raw_keys",
+        f(check_raw_keys(products, sales_by_sku, sales_report, hit_products, F.col("hit_rows")), "raw_keys",
           F.concat_ws(":", "kind", "relation"), ["violations", "missing_keys"]),
         f(sales_row_agreement(sales_report, products), "sales_row_agreement",
           F.lit("sales_report"), ["shared_skus", "identical_rows", "report_only_skus"]),
-        f(match_orphans_by_name(all_sessions, products), "orphan_skus", F.lit("all_sessions"),
+        f(match_orphans_by_name(hit_products, products), "orphan_skus", F.lit("all_sessions"),
           ["orphan_skus", "stripped_names", "matched_names", "matched_catalogue_skus"]),
         f(check_ranges(all_sessions, analytics), "ranges",
           F.concat_ws(".", "table_name", "column_name"),
           ["min_value", "max_value", "below", "above", "nulls"]),
-        f(id_prefix_overlap(all_sessions, analytics), "id_prefix_overlap",
+        f(id_prefix_overlap(hit_visits, analytics_visits), "id_prefix_overlap",
           F.col("prefix_length"), ["hits_prefixes", "analytics_prefixes", "shared_prefixes"]),
-        f(check_join_fanout(products, all_sessions), "category_join_fanout", F.lit("products"),
+        f(check_join_fanout(products, hit_products), "category_join_fanout", F.lit("products"),
           ["left_rows", "joined_rows", "matched_rows", "multiplied_keys"]),
-        f(normalize_visitor_ids(all_sessions).agg(
+        f(normalize_visitor_ids(hit_visits).agg(
             F.count_if("damaged").alias("damaged_ids"),
             F.count_if(F.col("damaged") & F.col("normalized_id").isNull()).alias("unreadable_ids")),
           "visitor_ids", F.lit("all_sessions"), ["damaged_ids", "unreadable_ids"]),

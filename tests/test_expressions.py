@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.ids import is_damaged_id, normalize_visitor_id
 from clickmart.functions.money import micros_to_currency, percent, round_ratio
 from clickmart.functions.text import delete_chars, leaf_category, strip_first_word, truncate
+from clickmart.operators import quality
 from clickmart.operators.edits import delete_where, update_where
 from clickmart.operators.relational import anti_join_not_in, count_distinct_tuples, top_per_group
 
@@ -120,3 +121,18 @@ def test_preview_and_intersect(spark):
     assert sorted(tuple(r) for r in intersect_distinct(a, b).collect()) == [(1, "x"), (3, None)]
     assert union_distinct(a, b).count() == 3
     assert empty_table(spark, "sessions").columns[0] == "sessionid"
+
+
+def test_duplicate_key_rows_are_counted_as_listed(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (None, "a"), (3, "c"), (3, "c"), (3, "c")]
+    df = spark.createDataFrame(rows, "k int, v string")
+    listed = quality.find_duplicate_keys(df, ["k", "v"]).count()
+    assert quality.count_duplicate_key_rows(df, ["k", "v"]).first().rows == listed == 5
+    assert quality.count_duplicate_key_rows(df.limit(0), ["k", "v"]).first().rows == 0
+
+
+def test_orphans_of_grouped_rows_count_what_they_stand_for(spark):
+    child = spark.createDataFrame([("a", "x", 2), ("a", "y", 3), ("b", "x", 4), (None, "x", 5)], "k string, n string, times long")
+    parent = spark.createDataFrame([("b",), (None,)], "k string")
+    assert quality.foreign_key_violations(child, "k", parent, "k", F.col("times")).first() == (5, 1)
+    assert quality.foreign_key_violations(child, "k", parent, "k").first() == (2, 1)

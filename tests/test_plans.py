@@ -51,3 +51,10 @@ def test_approximate_visitors_within_five_percent(spark, medium_dir):
     assert set(got) == {c for c, _ in exact}
     for channel, n in exact:
         assert abs(got[channel] - n) <= 0.05 * n, (channel, got[channel], n)
+
+
+def test_quality_report_shares_its_scans(spark, small_dir):
+    """Most checks read stored summaries of visits and products, not the visit tables."""
+    scans = [line for line in _plan(jobs.data_quality_report(spark, small_dir)).splitlines() if "Scan parquet" in line]
+    assert 0 < sum("/all_sessions.parquet" in line for line in scans) <= 9
+    assert 0 < sum("/analytics.parquet" in line for line in scans) <= 7
