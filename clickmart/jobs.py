@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.plans import (
-    attribution, cleaning, discovery, export_merge, merge, pipeline, product_matching, profiling, purchases, reports,
-    stored_model, visitor_repair, visits)
+    action_merge, attribution, cleaning, discovery, export_merge, merge, pipeline, product_matching, profiling, purchases,
+    reports, stored_model, visitor_repair, visits)
 from clickmart.session import work_dir
 from clickmart.sources import exports
 from clickmart.sources.tables import raw_tables, table_path, write_table
@@ -438,6 +438,17 @@ def merge_analytics(spark: SparkSession, tables_dir: str, clean_dir: str | None
         "sessionid", "visitid", "fullvisitorid", "transactionid", "date", "timeonsite")
 
 
+def merge_analytics_actions(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+    """Add the new visits of analytics to the stored clean actions, with the sessions they need.
+
+    Returns the actions that this run appended. ``clean_dir`` is as in ``merge_analytics``.
+    """
+    t = raw_tables(spark, tables_dir)
+    clean_dir = clean_dir or work_dir(spark, "clean-model")
+    pipeline.store_hit_tables(clean_dir, t.all_sessions)
+    return action_merge.merge_actions(spark, clean_dir, t.all_sessions, t.analytics)
+
+
 def _normalized(spark: SparkSession, tables_dir: str, clean_dir: str | None) -> stored_model.StoredModel:
     """The merged clean model of ``clean_dir``; what it lacks is built from the raw tables."""
     t = raw_tables(spark, tables_dir)

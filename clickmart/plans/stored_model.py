@@ -52,7 +52,7 @@ PARTS = {
     "session": SESSIONS,
     "action": ACTIONS,
     "merged_purchase": StructType(_TUPLE + _columns(TRANSACTIONS, "transactionid")),
-    "merged_impression": StructType([*IMPRESSION.fields, ACTIONS["actionid"]]),
+    "merged_impression": StructType([*IMPRESSION.fields, *_columns(ACTIONS, "actionid", "sessionid")]),
     "covered": StructType(_VISIT),
     "visitor": VISITORS,
     "category": SKU_CATEGORIES,
