@@ -29,13 +29,16 @@ LENGTH = 400
 ANCHOR_BYTES = 128
 RUN_WINDOWS = 16
 SCAN_BYTES = 256 * 1024  # searched at once; every byte needs some 200 bytes of memory
-PIECE = "core long, whole long, place long, anchor int, begin int, end int"
+PIECE = "core long, whole long, place struct<key:long,check:int>, anchor int, begin int, end int"
 _NAMES = ["core", "whole", "place", "anchor", "begin", "end"]
 
 
 def _text_place() -> Column:
-    """Names a text: rows equal in doc_id and text share it, and count as two places."""
-    return F.xxhash64("doc_id", "text")
+    """Names a text: rows equal in doc_id and text share it, and count as two places.
+
+    96 bits, so that even among billions of texts no two others share a name.
+    """
+    return F.struct(F.xxhash64("doc_id", "text").alias("key"), F.hash("doc_id", "text").alias("check"))
 
 
 def _piece_batch(core, whole, place, anchor, begin, end) -> pa.RecordBatch:
@@ -43,6 +46,19 @@ def _piece_batch(core, whole, place, anchor, begin, end) -> pa.RecordBatch:
                             *(pa.array(x.astype(np.int32)) for x in (anchor, begin, end))], names=_NAMES)
 
 
+def _stretches(block: TextBlock) -> Iterator[tuple[int, TextBlock]]:
+    """A block, or the parts of a longer text, each with where it begins.
+
+    Every window lies whole in one part, so memory does not follow the length of a text.
+    """
+    if len(block.data) <= SCAN_BYTES:
+        yield 0, block
+        return
+    for begin in range(0, len(block.data) - LENGTH + 1, SCAN_BYTES):
+        part = block.data[begin:begin + SCAN_BYTES + LENGTH - 1]
+        yield begin, TextBlock(part, np.array([0, len(part)]))
+
+
 def window_anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Regions of a block: anchor position, first window, window after the last, and row."""
     none = np.zeros(0, dtype=np.int64)
@@ -72,12 +88,13 @@ def window_anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, _, block in text_blocks(batch.column("text"), SCAN_BYTES):
-            anchor, begin, end, row = window_anchors(block)
-            start = block.starts[row]
-            yield _piece_batch(block.hashes(anchor, anchor + ANCHOR_BYTES), block.hashes(begin, end + LENGTH - 1),
-                               batch.column("place").take(pa.array(row + first)),
-                               anchor - start, begin - start, end - start)
+        for first, _, texts in text_blocks(batch.column("text"), SCAN_BYTES):
+            for shift, block in _stretches(texts):
+                anchor, begin, end, row = window_anchors(block)
+                start = block.starts[row] - shift
+                yield _piece_batch(block.hashes(anchor, anchor + ANCHOR_BYTES), block.hashes(begin, end + LENGTH - 1),
+                                   batch.column("place").take(pa.array(row + first)),
+                                   anchor - start, begin - start, end - start)
 
 
 def _cut(run: int):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from clickmart.llm.substring_dedup import LENGTH, drop_repeated_strings
+from clickmart.llm.substring_dedup import LENGTH, SCAN_BYTES, drop_repeated_strings
 
 LETTERS = "abcdefgh é\n"
 
@@ -65,3 +65,12 @@ def test_equal_rows_repeat_each_other_and_empty_tables_pass(spark):
     rows = spark.createDataFrame([row, row], "doc_id long, text string, kept string")
     assert [bytes(r.kept) for r in drop_repeated_strings(rows).collect()] == [b"", b""]
     assert drop_repeated_strings(rows.limit(0)).count() == 0
+
+
+def test_passages_across_the_parts_of_a_long_text(spark):
+    rng = random.Random(11)
+    text = _prose(rng, 3 * SCAN_BYTES).replace("é", "e")
+    cuts = [(SCAN_BYTES - 5000, SCAN_BYTES + 700), (2 * SCAN_BYTES - 399, 2 * SCAN_BYTES + 1), (2 * SCAN_BYTES + 9000, 2 * SCAN_BYTES + 9399)]
+    rows = spark.createDataFrame([(0, text), *((k, text[a:b]) for k, (a, b) in enumerate(cuts, 1))], "doc_id long, text string")
+    got = {r.doc_id: [(s.begin, s.end) for s in r.removed] for r in drop_repeated_strings(rows).collect()}
+    assert got == {0: cuts[:2], 1: [(0, 5700)], 2: [(0, 400)], 3: []}
