@@ -29,21 +29,20 @@ LENGTH = 400
 ANCHOR_BYTES = 128
 RUN_WINDOWS = 16
 SCAN_BYTES = 256 * 1024  # searched at once; every byte needs some 200 bytes of memory
-PIECE = "core long, whole long, place struct<key:long,check:int>, anchor int, begin int, end int"
-_NAMES = ["core", "whole", "place", "anchor", "begin", "end"]
+# Names a text in 96 bits, so that even among billions of texts no two others share a name.
+PLACE = ["place", "place_more"]
+PIECE = "core long, whole long, place long, place_more int, anchor int, begin int, end int"
+_NAMES = ["core", "whole", *PLACE, "anchor", "begin", "end"]
 
 
-def _text_place() -> Column:
-    """Names a text: rows equal in doc_id and text share it, and count as two places.
-
-    96 bits, so that even among billions of texts no two others share a name.
-    """
-    return F.struct(F.xxhash64("doc_id", "text").alias("key"), F.hash("doc_id", "text").alias("check"))
+def _text_place() -> list[Column]:
+    """The name of a text: rows equal in doc_id and text share it, and count as two places."""
+    return [F.xxhash64("doc_id", "text").alias("place"), F.hash("doc_id", "text").alias("place_more")]
 
 
-def _piece_batch(core, whole, place, anchor, begin, end) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), place,
-                            *(pa.array(x.astype(np.int32)) for x in (anchor, begin, end))], names=_NAMES)
+def _piece_batch(core, whole, texts: pa.RecordBatch, row, anchor, begin, end) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)),
+                            *(texts.column(c).take(pa.array(row)) for c in PLACE), *(pa.array(x.astype(np.int32)) for x in (anchor, begin, end))], names=_NAMES)
 
 
 def _stretches(block: TextBlock) -> Iterator[tuple[int, TextBlock]]:
@@ -93,8 +92,7 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 anchor, begin, end, row = window_anchors(block)
                 start = block.starts[row] - shift
                 yield _piece_batch(block.hashes(anchor, anchor + ANCHOR_BYTES), block.hashes(begin, end + LENGTH - 1),
-                                   batch.column("place").take(pa.array(row + first)),
-                                   anchor - start, begin - start, end - start)
+                                   batch, row + first, anchor - start, begin - start, end - start)
 
 
 def _cut(run: int):
@@ -118,8 +116,7 @@ def _cut(run: int):
                 if run == 1:
                     core = block.hashes(begin + shift, begin + LENGTH // 2 + shift)
                 salt = mix(number.astype(np.uint64))
-                yield _piece_batch(core ^ salt, whole ^ salt, batch.column("place").take(pa.array(row + first)),
-                                   anchor[row], begin, end)
+                yield _piece_batch(core ^ salt, whole ^ salt, batch, row + first, anchor[row], begin, end)
     return cut
 
 
@@ -127,34 +124,34 @@ def _settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Byte ranges of repeated pieces, and one piece of each kind that is alike only in its core."""
     kinds = stage(pieces.groupBy("core", "whole").agg(
         F.count(F.lit(1)).alias("places"),
-        F.min(F.struct("place", "anchor", "begin", "end")).alias("one")), "piece-kinds")
+        F.min(F.struct(*PLACE, "anchor", "begin", "end")).alias("one")), "piece-kinds")
     repeated = kinds.where("places > 1").select("core", "whole")
     covered = pieces.join(repeated, ["core", "whole"]).select(
-        "place", "begin", (F.col("end") + LENGTH - 1).alias("end"))
+        *PLACE, "begin", (F.col("end") + LENGTH - 1).alias("end"))
     alike = stage(kinds.groupBy("core").count().where("count > 1").select("core"), "shared-cores")
     return covered, kinds.join(alike, "core").select("one.*")
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
-    """(place, ranges): byte ranges of each text that are covered by repeated strings."""
-    texts = documents.select(_text_place().alias("place"), "text").where(F.octet_length("text") >= LENGTH)
+    """(place, place_more, ranges): byte ranges of each text that are covered by repeated strings."""
+    texts = documents.select(*_text_place(), "text").where(F.octet_length("text") >= LENGTH)
     regions = stage(texts.mapInArrow(_regions, PIECE), "regions")
     covered, unclear = _settle(regions)
     found = [covered]
     # A text may stand in several rows; its bytes are the same in all of them.
-    shared = texts.join(stage(unclear, "unclear-regions"), "place").select(
-        "place", "anchor", "begin", "end", F.col("begin").alias("base"),
+    shared = texts.join(stage(unclear, "unclear-regions"), PLACE).select(
+        *PLACE, "anchor", "begin", "end", F.col("begin").alias("base"),
         F.expr(f"substring(encode(text, 'utf-8'), begin + 1, end - begin + {LENGTH - 1})").alias("bytes"))
-    shared = stage(shared.dropDuplicates(["place", "anchor", "begin"]), "unclear-texts")
+    shared = stage(shared.dropDuplicates([*PLACE, "anchor", "begin"]), "unclear-texts")
     covered, unclear = _settle(stage(shared.mapInArrow(_cut(RUN_WINDOWS), PIECE), "runs"))
     found.append(covered)
-    runs = (shared.select("place", "anchor", "base", "bytes").join(unclear, ["place", "anchor"])
+    runs = (shared.select(*PLACE, "anchor", "base", "bytes").join(unclear, [*PLACE, "anchor"])
                   .where("begin >= base and end - base + {0} <= length(bytes)".format(LENGTH - 1)))
-    windows = stage(runs.select("place", "anchor", "begin", "end", "base", "bytes")
+    windows = stage(runs.select(*PLACE, "anchor", "begin", "end", "base", "bytes")
                         .mapInArrow(_cut(1), PIECE), "windows")
     found.append(_settle(windows)[0])
     every = found[0].unionByName(found[1]).unionByName(found[2])
-    return every.groupBy("place").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    return every.groupBy(*PLACE).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +184,6 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     rows repeat each other.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", "text", _text_place().alias("place"))
-    return (texts.join(repeated_ranges(documents), "place", "left").select("doc_id", "text", "ranges")
+    texts = documents.select("doc_id", "text", *_text_place())
+    return (texts.join(repeated_ranges(documents), PLACE, "left").select("doc_id", "text", "ranges")
                  .mapInArrow(_remove, f"doc_id {kind}, kept binary, removed array<struct<begin:int,end:int>>"))
