@@ -25,7 +25,8 @@ def combine_visit_sources(all_sessions: DataFrame, analytics: DataFrame) -> Data
     The hit table's smallest value wins over the analytics one; ``conflicts`` counts the
     columns that show several values. Purchases are the hit table's where it has the visit.
     Every source row, purchases included, goes through one aggregate per visit, so no join
-    is needed and no visit can get lost.
+    is needed and no visit can get lost. Rows that say the same of a visit are merged first:
+    hashing does that, while the smallest channel takes a sort of all rows that are left.
     """
     def part(df, source, purchases=False):
         values = [F.lit(None) if purchases else integer_text(c) if c == "timeonsite" else F.col(c)
@@ -37,7 +38,7 @@ def combine_visit_sources(all_sessions: DataFrame, analytics: DataFrame) -> Data
             *[F.lit(source == name).alias(f"in_{name}") for name in ("hits", "analytics")],
             *[F.lit(int(purchases and source == name)).alias(f"{name}_purchases") for name in ("hits", "analytics")])
 
-    rows = (part(all_sessions, "hits").unionByName(part(analytics, "analytics"))
+    rows = (part(all_sessions, "hits").distinct().unionByName(part(analytics, "analytics").distinct())
             .unionByName(part(all_sessions.where(model.is_purchase()).distinct(), "hits", purchases=True))
             .unionByName(part(model.purchase_tuples(analytics), "analytics", purchases=True)))
     sides = [f"{name}_{c}" for name in ("hits", "analytics") for c in SHARED_COLUMNS]

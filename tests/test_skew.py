@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart import jobs
-from clickmart.plans import cleaning, merge, pipeline, profiling, reports
+from clickmart.plans import cleaning, merge, pipeline, profiling, reports, visits
 from clickmart.session import work_dir
 from clickmart.sources.schemas import ALL_SESSIONS, ANALYTICS, OLD_PRICE_LIST, PRODUCTS, SALES_BY_SKU, SALES_REPORT
 from clickmart.sources.tables import raw_tables, stage, table_path
@@ -143,3 +143,10 @@ def test_adaptive_execution_splits_hot_joins(spark, skewed_dir, split_small_part
     for df in (cleaning.actions_from_hits(hits, sessions), cleaning.prune_analytics(analytics, t.all_sessions),
                merge.analytics_new_visits(analytics, t.all_sessions)):
         assert "skew=true" in _final_plan(df)
+
+
+def test_repeated_rows_are_merged_before_visits_are_sorted(spark, skewed_dir):
+    t = raw_tables(spark, skewed_dir)
+    plan = visits.combine_visit_sources(t.all_sessions, t.analytics)._jdf.queryExecution().optimizedPlan().toString()
+    # Rows and purchases of either source, then the visits.
+    assert plan.count("Aggregate [") == 5
