@@ -179,6 +179,16 @@ def _from_hits(stored: StoredModel, hits: DataFrame, known: DataFrame) -> dict[s
             "visitor": _touched_visitors(hits, known), "category": _changed_categories(hits, known, stored.products)}
 
 
+def session_rows(purchases: DataFrame, days: DataFrame) -> DataFrame:
+    """What makes up the sessions of these purchases: one row per purchase and day of its visit.
+
+    Days are looked up by visit and never gathered by visitor: a crawler has a large share of
+    them, which one task would have to hold.
+    """
+    columns = [*model.VISIT, "transactionid", "date", "timeonsite"]
+    return purchases.select(*model.VISIT, "transactionid").join(days, model.VISIT).select(*columns).distinct()
+
+
 def _from_analytics(stored: StoredModel, bought: DataFrame, days: DataFrame, hits: DataFrame, visitors: DataFrame,
                     before: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Transactions and sessions of analytics purchases that the model lacks, for these visitors.
@@ -188,18 +198,17 @@ def _from_analytics(stored: StoredModel, bought: DataFrame, days: DataFrame, hit
     """
     of_touched = lambda df: df.join(visitors, "fullvisitorid", "left_semi")
     tuple_ = model.ANALYTICS_PURCHASE_TUPLE
-    visits = stage(of_touched(hits.select(*model.VISIT)).distinct(), "known-visits")
-    wanted = model.rows_of_new_visits(of_touched(bought).select(*tuple_).distinct(), visits, visits)
+    visits = stage(of_touched(hits.select(*model.VISIT).distinct()), "known-visits")
+    wanted = model.rows_of_new_visits(bought.select(*tuple_).distinct(), visits, visits)
     held = of_touched(stored.merged("merged_purchase")).join(visits, model.VISIT, "left_anti")
     held = stage(held.select(*tuple_, "transactionid"), "merged-purchases")
     start = {key: next_key(before[part], key) if part in before and not before[part].isEmpty() else
              stored.next_id(f"{part}s", part, key) for part, key in (("transaction", "transactionid"), ("session", "sessionid"))}
     added = stage(number_rows(stage(absent_from(wanted, held, tuple_), "new-purchase-tuples"), "transactionid",
                               start=start["transactionid"], order_by=tuple_), "new-purchases")
-    linked = held.unionByName(added).select(*model.VISIT, "transactionid")
-    columns = [*model.VISIT, "transactionid", "date", "timeonsite"]
-    rows = linked.join(of_touched(days).distinct(), model.VISIT).select(*columns).distinct()
-    rows = absent_from(rows, of_touched(stored.merged("session").where("transactionid IS NOT NULL")), columns)
+    rows = session_rows(held.unionByName(added), days)
+    columns = rows.columns
+    rows = absent_from(rows, stored.merged("session").where("transactionid IS NOT NULL"), columns)
     sessions = number_rows(stage(rows, "new-session-rows"), "sessionid", start=start["sessionid"], order_by=columns)
     return {"merged_purchase": added, "session": sessions,
             "transaction": model.analytics_purchase_amounts(added, keep=["transactionid"])}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart import jobs
-from clickmart.plans import cleaning, merge, pipeline, profiling, reports, visits
+from clickmart.plans import cleaning, merge, pipeline, profiling, reports, stored_model, visits
 from clickmart.session import work_dir
 from clickmart.sources.schemas import ALL_SESSIONS, ANALYTICS, OLD_PRICE_LIST, PRODUCTS, SALES_BY_SKU, SALES_REPORT
 from clickmart.sources.tables import raw_tables, stage, table_path
@@ -145,6 +145,20 @@ def test_adaptive_execution_splits_hot_joins(spark, skewed_dir, split_small_part
         assert "skew=true" in _final_plan(df)
 
 
+def test_merge_never_gathers_visit_days_by_visitor(spark, skewed_dir, split_small_partitions, monkeypatch):
+    """Else one task holds all days of a crawler."""
+    plans = {}
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, label)
+
+    monkeypatch.setattr(stored_model, "stage", watched)
+    jobs.merge_analytics(spark, skewed_dir)
+    assert "hashpartitioning(visitid" in plans["new-session-rows"]
+    assert "hashpartitioning(fullvisitorid" not in plans["new-session-rows"]
+
+
 def test_repeated_rows_are_merged_before_visits_are_sorted(spark, skewed_dir):
     t = raw_tables(spark, skewed_dir)
     plan = visits.combine_visit_sources(t.all_sessions, t.analytics)._jdf.queryExecution().optimizedPlan().toString()
