@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql.types import DecimalType
 
 from clickmart.plans import cleaning, model, reports
-from clickmart.sources.schemas import ALL_SESSIONS, ANALYTICS, PRODUCTS, SALES_BY_SKU, SALES_REPORT
+from clickmart.sources.schemas import ALL_SESSIONS, ANALYTICS, OLD_PRICE_LIST, PRODUCTS, SALES_BY_SKU, SALES_REPORT
 
 def _typed(value, field):
     if value is not None and isinstance(field.dataType, DecimalType):
@@ -201,7 +201,8 @@ def test_visitor_id_repair_matches_reference_sql_on_edge_ids(spark, scratch):
     df = hits(spark, [{"fullvisitorid": i} for i in ids])
     df.write.parquet(table_path(scratch, "all_sessions"))
     for name, schema in (("analytics", ANALYTICS), ("products", PRODUCTS),
-                         ("sales_by_sku", SALES_BY_SKU), ("sales_report", SALES_REPORT)):
+                         ("sales_by_sku", SALES_BY_SKU), ("sales_report", SALES_REPORT),
+                         ("old_price_list", OLD_PRICE_LIST)):
         spark.createDataFrame([], schema).write.parquet(table_path(scratch, name))
     spark.createDataFrame([], "file_name string, line_no long, line string").write.parquet(
         table_path(scratch, "session_export_lines"))
