@@ -17,8 +17,6 @@ it starts again on what is there now, so nothing gets lost or counted twice.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -57,7 +55,6 @@ PARTS = {
     "visitor": VISITORS,
     "category": SKU_CATEGORIES,
 }
-_LOG = StructType([*(StructField(name, schema) for name, schema in PARTS.items()), StructField("batch", LongType())])
 
 
 class StoredModel:
@@ -67,20 +64,26 @@ class StoredModel:
         self.spark, self.clean_dir, self.log_dir = spark, clean_dir, f"{clean_dir}/merges"
         self.version = max((b for b in increments.committed(spark, self.log_dir) if until is None or b <= until), default=0)
 
-    @cached_property
-    def _log(self) -> DataFrame:
-        log = increments.read(self.spark, self.log_dir, until=self.version, schema=_LOG)
-        return self.spark.createDataFrame([], _LOG) if log is None else log
+    def _log(self, part: str) -> DataFrame:
+        """Rows of one part in all batches: a struct column named like the part, and ``batch``.
+
+        No other part is declared. Spark takes the files' size times the share of the declared
+        columns that a query reads for the size of a table; beside the columns of all parts, one
+        with millions of rows would look small enough to be sent whole through the driver.
+        """
+        schema = StructType([StructField(part, PARTS[part]), StructField("batch", LongType())])
+        log = increments.read(self.spark, self.log_dir, until=self.version, schema=schema)
+        return self.spark.createDataFrame([], schema) if log is None else log.where(F.col(part).isNotNull())
 
     def merged(self, part: str, batch: int | None = None) -> DataFrame:
         """Rows of one part in all batches, or in one."""
-        log = self._log if batch is None else self._log.where(F.col("batch") == batch)
-        return log.where(F.col(part).isNotNull()).select(f"{part}.*")
+        log = self._log(part)
+        return (log if batch is None else log.where(F.col("batch") == batch)).select(f"{part}.*")
 
     def current(self, part: str) -> DataFrame:
         """Merged rows of a part with a visit, without those that gave way to hits in a later batch."""
-        rows = self._log.where(F.col(part).isNotNull()).select(f"{part}.*", "batch")
-        covered = self._log.where("covered IS NOT NULL").select(
+        rows = self._log(part).select(f"{part}.*", "batch")
+        covered = self._log("covered").select(
             *[F.col(f"covered.{c}").alias(f"covered_{c}") for c in model.VISIT], F.col("batch").alias("covered_in"))
         gone = ((rows["visitid"] == F.col("covered_visitid")) & (rows["fullvisitorid"] == F.col("covered_fullvisitorid"))
                 & (rows["batch"] < F.col("covered_in")))
@@ -88,8 +91,7 @@ class StoredModel:
 
     def _latest(self, part: str, key: str) -> DataFrame:
         """The rows of a part that the last batch to touch their key wrote."""
-        rows = self._log.where(F.col(part).isNotNull())
-        return rows.groupBy(F.col(f"{part}.{key}").alias("key")).agg(F.max_by(part, "batch").alias(part)).select(f"{part}.*")
+        return self._log(part).groupBy(F.col(f"{part}.{key}").alias("key")).agg(F.max_by(part, "batch").alias(part)).select(f"{part}.*")
 
     def base(self, name: str) -> DataFrame:
         """A clean table as it was first written."""

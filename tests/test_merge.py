@@ -14,7 +14,7 @@ from clickmart.plans.stored_model import StoredModel, merge_deliveries
 from clickmart.sources import increments
 from clickmart.sources.exports import parse_export_lines
 from clickmart.sources.schemas import ALL_SESSIONS
-from clickmart.sources.tables import raw_tables
+from clickmart.sources.tables import raw_tables, stored_bytes
 
 from oracle import assert_same_rows
 
@@ -160,3 +160,19 @@ def test_refresh_lists_every_purchase_and_what_became_of_it(spark, odd_dir, scra
     assert len(after.keys() & before.keys()) == changes.where("change = 'kept'").count()
     again = jobs.refresh_clean_model(spark, folder, scratch)
     assert again.where("change <> 'kept'").count() == 0 and again.count() == len(after)
+
+
+def test_merged_rows_are_planned_by_their_real_size(spark, scratch):
+    days = spark.range(20_000).select(
+        F.col("id").alias("visitid"), F.sha2(F.col("id").cast("string"), 256).alias("fullvisitorid"),
+        F.lit("2017-01-01").cast("date").alias("date"), F.lit(60).alias("timeonsite"))
+    stored_model.StoredModel(spark, scratch).commit({"visit_day": days})
+    merged = StoredModel(spark, scratch).merged("visit_day")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", stored_bytes(merged) // 2)
+    try:
+        plan = days.join(merged, model.VISIT, "left_anti")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Broadcast" not in plan
+    assert merged.count() == 20_000
