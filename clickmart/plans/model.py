@@ -72,10 +72,14 @@ def new_visit_rows(analytics: DataFrame, all_sessions: DataFrame) -> DataFrame:
 
 
 def rows_of_new_visits(analytics: DataFrame, visitors: DataFrame, visits: DataFrame) -> DataFrame:
-    """``new_visit_rows`` against given known visitors and visits (for reuse across batches)."""
+    """``new_visit_rows`` against given known visitors and visits (for reuse across batches).
+
+    A task keeps what is known in a hash table and lets the rows of analytics pass. To sort them,
+    it would have to hold all rows of a crawler.
+    """
     return (analytics.where("visitid IS NOT NULL AND fullvisitorid IS NOT NULL")
-            .join(visitors, "fullvisitorid", "left_semi")
-            .join(visits, VISIT, "left_anti"))
+            .join(visitors.hint("shuffle_hash"), "fullvisitorid", "left_semi")
+            .join(visits.hint("shuffle_hash"), VISIT, "left_anti"))
 
 
 def purchase_tuples(analytics: DataFrame) -> DataFrame:

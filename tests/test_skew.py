@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart import jobs
-from clickmart.plans import cleaning, merge, pipeline, profiling, reports, stored_model, visits
+from clickmart.plans import cleaning, merge, model, pipeline, profiling, reports, stored_model, visits
 from clickmart.session import work_dir
 from clickmart.sources.schemas import ALL_SESSIONS, ANALYTICS, OLD_PRICE_LIST, PRODUCTS, SALES_BY_SKU, SALES_REPORT
 from clickmart.sources.tables import raw_tables, stage, table_path
@@ -159,6 +159,14 @@ def test_merge_never_gathers_visit_days_by_visitor(spark, skewed_dir, split_smal
     assert "hashpartitioning(fullvisitorid" not in plans["new-session-rows"]
 
 
+def test_rows_of_new_visits_are_found_without_sorting(spark, skewed_dir, split_small_partitions):
+    """Else one task holds all rows of a crawler."""
+    t = raw_tables(spark, skewed_dir)
+    plan = _final_plan(model.new_visit_rows(t.analytics, t.all_sessions))
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan
+
+
 def test_repeated_rows_are_merged_before_visits_are_sorted(spark, skewed_dir):
     t = raw_tables(spark, skewed_dir)
     plan = visits.combine_visit_sources(t.all_sessions, t.analytics)._jdf.queryExecution().optimizedPlan().toString()
